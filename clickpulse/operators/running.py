@@ -7,17 +7,17 @@ count per sensor, the previous reading of a sensor, and so on.  A plain
 the whole table -- into one task, which does not survive a hot key or a
 global order at scale.
 
-Here the order column is cut into fixed-width chunks.  Level one reduces each
-``(key, chunk)`` to one summary row and takes a prefix over the chunks of a
-key (a table with one row per chunk, small next to the data).  Level two runs
-the window inside each ``(key, chunk)`` and adds the carried-in prefix.  As the
-order column is unique, a chunk holds at most ``chunk_width`` rows, so no task
-grows with the data or with a key's share of it.
+Here the order is cut into chunks.  Level one reduces each ``(key, chunk)``
+to one summary row and takes a prefix over the chunks of a key (a table with
+one row per chunk, small next to the data).  Level two runs the window inside
+each ``(key, chunk)`` and adds the carried-in prefix.  When the order column
+is unique, a chunk of width ``w`` holds at most ``w`` rows, so no task grows
+with the data or with a key's share of it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,40 +36,47 @@ class Agg:
 
     ``kind`` is ``sum``, ``count`` (non-null values), ``max``, ``min`` or
     ``last`` (the value of the latest row in order, nulls included).
+    ``inclusive`` overrides the call's choice of counting the current row.
     """
 
     name: str
     kind: str
     column: str | Column
+    inclusive: bool | None = None
 
     def col(self) -> Column:
         return F.col(self.column) if isinstance(self.column, str) else self.column
 
 
-def chunk_of(order_col: str, width: int) -> Column:
+def chunk_of(order_col: str | Column, width: int) -> Column:
     """Chunk index of an integral order column (exact for any long)."""
-    c = F.col(order_col)
+    c = F.col(order_col) if isinstance(order_col, str) else order_col
     return ((c - F.pmod(c, F.lit(width))) / F.lit(width)).cast("long")
 
 
-def running(df: DataFrame, order: str, aggs: Sequence[Agg], by: Sequence[str] = (),
-            inclusive: bool = True, chunk_width: int = DEFAULT_CHUNK_WIDTH) -> DataFrame:
+def running(df: DataFrame, order: str | Sequence[str], aggs: Sequence[Agg], by: Sequence[str] = (),
+            inclusive: bool = True, chunk_width: int = DEFAULT_CHUNK_WIDTH,
+            chunk: Column | None = None) -> DataFrame:
     """Add running aggregates over rows of the same ``by`` key in ``order``.
 
-    With ``inclusive`` the current row counts, otherwise only earlier rows
-    do (the first row of a key then gets null, or 0 for ``count``/``sum``
-    of nothing is still null for ``sum``).  ``order`` must be an integral
-    column, unique within a key; rows with a null ``by`` key are not kept.
+    ``order`` is one column or a list of columns that together are unique
+    within a key.  Chunks come from ``chunk`` -- any expression that does not
+    decrease along ``order`` -- or else from the first order column cut into
+    ``chunk_width`` wide ranges.  With ``inclusive`` the current row counts,
+    otherwise only earlier rows do (the first row of a key then gets null, or
+    0 for ``count``).  Rows with a null ``by`` key are not kept.
     """
     for a in aggs:
         if a.kind not in _KINDS:
             raise ValueError(f"unknown running aggregate {a.kind!r}")
+    order = [order] if isinstance(order, str) else list(order)
     by = list(by)
-    chunk = "__chunk"
+    ck = "__chunk"
     tmp = {a.name: f"__v_{i}" for i, a in enumerate(aggs)}
-    base = df.withColumn(chunk, chunk_of(order, chunk_width))
+    base = df.withColumn(ck, chunk if chunk is not None else chunk_of(order[0], chunk_width))
     for a in aggs:
         base = base.withColumn(tmp[a.name], a.col())
+    order_key = F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
 
     # Level one: one summary row per (key, chunk), then a prefix over chunks.
     summary_exprs = []
@@ -85,9 +92,9 @@ def running(df: DataFrame, order: str, aggs: Sequence[Agg], by: Sequence[str] =
         elif a.kind == "min":
             summary_exprs.append(F.min(v).alias(s))
         else:
-            summary_exprs.append(F.max_by(v, F.col(order)).alias(s))
-    summary = base.groupBy(*by, chunk).agg(*summary_exprs)
-    wc = Window.partitionBy(*by).orderBy(chunk) if by else Window.orderBy(chunk)
+            summary_exprs.append(F.max_by(v, order_key).alias(s))
+    summary = base.groupBy(*by, ck).agg(*summary_exprs)
+    wc = Window.partitionBy(*by).orderBy(ck) if by else Window.orderBy(ck)
     before = wc.rowsBetween(Window.unboundedPreceding, -1)
     carried = []
     for a in aggs:
@@ -101,14 +108,15 @@ def running(df: DataFrame, order: str, aggs: Sequence[Agg], by: Sequence[str] =
             carried.append(F.min(s).over(before).alias(p))
         else:
             carried.append(F.lag(s, 1).over(wc).alias(p))
-    prefix = summary.select(*by, chunk, *carried)
+    prefix = summary.select(*by, ck, *carried)
 
     # Level two: the window inside each chunk, plus what was carried in.
-    joined = base.join(prefix, on=[*by, chunk], how="inner")
-    wl = Window.partitionBy(*by, chunk).orderBy(order)
-    frame = wl.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    joined = base.join(prefix, on=[*by, ck], how="inner")
+    wl = Window.partitionBy(*by, ck).orderBy(*order)
     out = joined
     for a in aggs:
+        inc = inclusive if a.inclusive is None else a.inclusive
+        frame = wl.rowsBetween(Window.unboundedPreceding, 0 if inc else -1)
         v = F.col(tmp[a.name])
         p = F.col(f"__p_{a.name}")
         if a.kind == "sum":
@@ -120,14 +128,13 @@ def running(df: DataFrame, order: str, aggs: Sequence[Agg], by: Sequence[str] =
             value = F.greatest(F.max(v).over(frame), p)
         elif a.kind == "min":
             value = F.least(F.min(v).over(frame), p)
+        elif inc:
+            value = v
         else:
-            if inclusive:
-                value = v
-            else:
-                first = F.row_number().over(wl) == 1
-                value = F.when(first, p).otherwise(F.lag(v, 1).over(wl))
+            first = F.row_number().over(wl) == 1
+            value = F.when(first, p).otherwise(F.lag(v, 1).over(wl))
         out = out.withColumn(a.name, value)
-    drop = [chunk, *tmp.values(), *(f"__p_{a.name}" for a in aggs)]
+    drop = [ck, *tmp.values(), *(f"__p_{a.name}" for a in aggs)]
     return out.drop(*drop)
 
 
@@ -139,3 +146,35 @@ def prior_max(df: DataFrame, value: str | Column, order: str = "seq", name: str
     row and for rows that only follow rows without a value.
     """
     return running(df, order, [Agg(name, "max", value)], inclusive=False, chunk_width=chunk_width)
+
+
+def preceding_frame(df: DataFrame, by: Sequence[str], order: Sequence[str], k: int,
+                    aggs: Callable[[Window], Sequence[Column]], chunk: Column) -> DataFrame:
+    """Aggregate each row with the ``k`` rows before it, without a task per key.
+
+    ``aggs(frame)`` returns the aggregate columns (aliased) over a window
+    frame of this row and up to ``k`` before it in ``order`` within ``by``.
+    Rows are cut into chunks by ``chunk`` (not decreasing along ``order``).
+    The ``k`` rows before a chunk lie within the ``k`` non-empty chunks before
+    it, so each chunk carries in the last ``k`` rows of those -- at most
+    ``k * k`` small rows -- and the frame is evaluated inside the chunk.
+    """
+    by, order = list(by), list(order)
+    ck, carry = "__chunk", "__carry"
+    base = df.withColumn(ck, chunk).withColumn(carry, F.lit(False))
+    cols = [c for c in base.columns if c not in (ck, carry)]
+    desc = Window.partitionBy(*by, ck).orderBy(*[F.col(c).desc() for c in order])
+    tails = (base.withColumn("__r", F.row_number().over(desc)).where(F.col("__r") <= k)
+                 .groupBy(*by, ck).agg(F.collect_list(F.struct(*cols)).alias("__tail")))
+    wc = Window.partitionBy(*by).orderBy(ck).rowsBetween(-k, -1)
+    sort_key = [F.col(c) for c in order]
+    carried = (tails.withColumn("__prev", F.flatten(F.collect_list("__tail").over(wc)))
+                    .select(*by, ck, F.explode("__prev").alias("__row"))
+                    .select(ck, "__row.*"))
+    # Keep only the k latest carried rows per chunk.
+    latest = Window.partitionBy(*by, ck).orderBy(*[c.desc() for c in sort_key])
+    carried = (carried.withColumn("__r", F.row_number().over(latest)).where(F.col("__r") <= k)
+                      .drop("__r").withColumn(carry, F.lit(True)))
+    rows = base.unionByName(carried.select(*base.columns))
+    frame = Window.partitionBy(*by, ck).orderBy(*order).rowsBetween(-k, 0)
+    return (rows.select(*cols, carry, *aggs(frame)).where(~F.col(carry)).drop(carry))

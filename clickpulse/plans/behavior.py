@@ -48,6 +48,39 @@ def hot_items(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     return ranked.select("item_id", "window_end", "cnt", "row_num")
 
 
+def hot_items_sql(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
+    """The hot-items ranking as one SQL query over a declared view.
+
+    The view declares the computed event-time column ``event_time`` and the
+    watermark base ``bound`` (highest earlier event time); the SQL expands
+    rows to their sliding windows with ``window()``, counts, and ranks with
+    ``ROW_NUMBER``.  It returns the same rows as :func:`hot_items`.
+    """
+    log = read_table(spark, tables_dir, "user_behavior").select(
+        "seq", "item_id", "behavior", (F.col("ts") * F.lit(1000)).alias("t"))
+    log = prior_max(log, "t", order="seq", name="bound")
+    log.select("item_id", "behavior", "bound", F.timestamp_millis("t").alias("event_time")) \
+       .createOrReplaceTempView("user_behavior_events")
+    return spark.sql(HOT_ITEMS_SQL, args={"n": n, "behavior": PAGE_VIEW})
+
+
+HOT_ITEMS_SQL = """
+SELECT item_id, window_end, cnt, row_num FROM (
+    SELECT item_id, window_end, cnt,
+           ROW_NUMBER() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id ASC) AS row_num
+    FROM (
+        SELECT item_id, unix_millis(w.end) AS window_end, count(*) AS cnt
+        FROM (SELECT item_id, bound, window(event_time, '1 hour', '5 minutes') AS w
+              FROM user_behavior_events
+              WHERE behavior = :behavior AND event_time IS NOT NULL) expanded
+        WHERE bound IS NULL OR unix_millis(w.end) > bound
+        GROUP BY item_id, unix_millis(w.end)
+    ) counts
+) ranked
+WHERE row_num <= :n
+"""
+
+
 def hot_items_report(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """Printable ranking text of the hottest items, one row per window."""
     return ranking_report(hot_items(spark, tables_dir, n), key="item_id", label="item_id")
