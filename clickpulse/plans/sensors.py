@@ -22,6 +22,8 @@ HIGH, LOW = "high", "low"
 FIVE_SECONDS = 5_000
 #: Width of the event-time chunks used to split a sensor's rows (about 70 minutes).
 TIME_CHUNK_MS = 1 << 22
+#: Type for sums that must not depend on summation order (temperatures have few decimals).
+EXACT_SUM = "decimal(30,8)"
 
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,15 +242,17 @@ def group_stats_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     the row emits a retraction of the previous result (unless it is the
     sensor's first) and the new result.
     """
-    rows = known_sensor(readings(spark, tables_dir)).select("seq", "id", "temperature")
-    aggs = [Agg("cnt", "count", F.lit(1)), Agg("s", "sum", "temperature"), Agg("n", "count", "temperature"),
-            Agg("p_cnt", "count", F.lit(1), inclusive=False), Agg("p_s", "sum", "temperature", inclusive=False),
+    # Sums are exact decimals, so chunked partial sums equal a sequential sum.
+    rows = known_sensor(readings(spark, tables_dir)).select(
+        "seq", "id", "temperature", F.col("temperature").cast(EXACT_SUM).alias("__t"))
+    aggs = [Agg("cnt", "count", F.lit(1)), Agg("s", "sum", "__t"), Agg("n", "count", "temperature"),
+            Agg("p_cnt", "count", F.lit(1), inclusive=False), Agg("p_s", "sum", "__t", inclusive=False),
             Agg("p_n", "count", "temperature", inclusive=False)]
     stats = running(rows, "seq", aggs, by=["id"])
     new = F.struct(F.lit(True).alias("is_add"), F.col("cnt").cast("long").alias("cnt"),
-                   (F.col("s") / F.nullif(F.col("n"), F.lit(0))).alias("avg_temp"))
+                   (F.col("s").cast("double") / F.nullif(F.col("n"), F.lit(0))).alias("avg_temp"))
     old = F.struct(F.lit(False).alias("is_add"), F.col("p_cnt").cast("long").alias("cnt"),
-                   (F.col("p_s") / F.nullif(F.col("p_n"), F.lit(0))).alias("avg_temp"))
+                   (F.col("p_s").cast("double") / F.nullif(F.col("p_n"), F.lit(0))).alias("avg_temp"))
     changes = F.when(F.col("p_cnt") > 0, F.array(old, new)).otherwise(F.array(new))
     return (stats.select("seq", "id", F.explode(changes).alias("c"))
                  .select("seq", "c.is_add", "id", "c.cnt", "c.avg_temp"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -59,11 +60,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared checkpoint folder.
 
     Used for tables the jobs write to cut lineage or to hold a stream's
-    checkpoint. Raises when the session names no shared folder.
+    checkpoint.  On a cluster the session must name ``spark.checkpoint.dir``;
+    only a single-machine ``local`` master, which has no other machine to
+    share with, falls back to a new folder under the system temp folder.
     """
     base = checkpoint_dir(spark)
     if not base:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        base = tempfile.mkdtemp(prefix="clickpulse-")
+        spark.conf.set("spark.checkpoint.dir", base)
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
 
 
