@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickpulse.functions.hashing import bitmap_slot
 from clickpulse.operators.aggregates import salted_count
 from clickpulse.operators.ranking import ranking_report, top_n
-from clickpulse.operators.running import Agg, prior_max, running
+from clickpulse.operators.running import Agg, chunk_of, prior_max, running
 from clickpulse.operators.windows import sliding_counts, tumbling_end
 from clickpulse.sources.tables import read_table
 
@@ -81,6 +81,50 @@ WHERE row_num <= :n
 """
 
 
+def hot_items_retract_stream(spark: SparkSession, tables_dir: str, n: int = 5,
+                             batch_width: int = 1 << 20) -> DataFrame:
+    """Changelog of the top-``n`` ranking per sliding hour as arrivals are processed.
+
+    Arrivals are taken in micro-batches of ``batch_width`` consecutive
+    ``seq`` values.  After each batch, every window that received counted
+    pairs is ranked again over its counts so far; where the row at a rank
+    changed, the old row is retracted (``is_add = false``) and the new one
+    inserted.  Replaying the log per window and rank ends in :func:`hot_items`.
+
+    Counts per (item, window, batch) come from the change-point sliding count;
+    the ranking after a batch joins each touched window with the items' counts
+    valid at that batch and keeps ``n`` per window with a group limit.
+    """
+    views = page_view_rows(spark, tables_dir, columns=("item_id",)).withColumn(
+        "batch", chunk_of("seq", batch_width))
+    per_batch = sliding_counts(views, ["item_id", "batch"], "t", HOUR, FIVE_MINUTES, bound="bound")
+    w_item = Window.partitionBy("item_id", "window_end").orderBy("batch")
+    states = (per_batch
+              .withColumn("cnt", F.sum("cnt").over(w_item.rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("valid_to", F.lead("batch", 1).over(w_item))
+              .withColumnRenamed("batch", "valid_from"))
+    touched = per_batch.select("window_end", "batch").distinct()
+    at_batch = touched.join(states, "window_end").where(
+        (F.col("valid_from") <= F.col("batch")) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("batch"))))
+    ranked = top_n(at_batch, ["window_end", "batch"], [F.col("cnt").desc(), F.col("item_id").asc()], n)
+    ranked = ranked.select("window_end", "batch", "row_num", "item_id", "cnt")
+    w_touch = Window.partitionBy("window_end").orderBy("batch")
+    steps = touched.withColumn("prev_batch", F.lag("batch", 1).over(w_touch))
+    previous = (steps.join(ranked.withColumnRenamed("batch", "prev_batch"), ["window_end", "prev_batch"])
+                     .select("window_end", "batch", "row_num", F.col("item_id").alias("old_item"),
+                             F.col("cnt").alias("old_cnt")))
+    both = ranked.join(previous, ["window_end", "batch", "row_num"], "full_outer")
+    changed = (F.col("item_id").isNull() | F.col("old_item").isNull() | (F.col("item_id") != F.col("old_item"))
+               | (F.col("cnt") != F.col("old_cnt")))
+    diffs = both.where(changed)
+    retract = diffs.where(F.col("old_item").isNotNull()).select(
+        "window_end", "batch", F.lit(False).alias("is_add"), "row_num",
+        F.col("old_item").alias("item_id"), F.col("old_cnt").alias("cnt"))
+    insert = diffs.where(F.col("item_id").isNotNull()).select(
+        "window_end", "batch", F.lit(True).alias("is_add"), "row_num", "item_id", "cnt")
+    return retract.unionByName(insert)
+
+
 def hot_items_report(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """Printable ranking text of the hottest items, one row per window."""
     return ranking_report(hot_items(spark, tables_dir, n), key="item_id", label="item_id")

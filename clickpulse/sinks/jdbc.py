@@ -9,19 +9,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Columns are quoted as Spark's JDBC writer creates them (case kept).  SQL
+#: string equality ignores trailing blanks, so lengths are compared too: keys
+#: match exactly, as everywhere else in the library.
 MERGE_SQL = """
-MERGE INTO {target} t USING {staging} s ON t.{key} = s.{key}
-WHEN MATCHED THEN UPDATE SET {value} = s.{value}
-WHEN NOT MATCHED THEN INSERT ({key}, {value}) VALUES (s.{key}, s.{value})
+MERGE INTO {target} t USING {staging} s
+ON t."{key}" = s."{key}" AND LENGTH(t."{key}") = LENGTH(s."{key}")
+WHEN MATCHED THEN UPDATE SET "{value}" = s."{value}"
+WHEN NOT MATCHED THEN INSERT ("{key}", "{value}") VALUES (s."{key}", s."{value}")
 """
 
 
 def jdbc_upsert(spark: SparkSession, rows: DataFrame, url: str, target: str, key: str, value: str,
-                staging: str | None = None, properties: dict[str, str] | None = None) -> None:
-    """Upsert ``rows`` (one per ``key``) into ``target`` through a staging table."""
+                staging: str | None = None, properties: dict[str, str] | None = None,
+                column_types: str | None = None) -> None:
+    """Upsert ``rows`` (one per ``key``) into ``target`` through a staging table.
+
+    ``column_types`` (for example ``"sensor_id VARCHAR(64)"``) sets the
+    staging table's column types, so the key compares with the target's.
+    """
     staging = staging or f"{target}_staging"
     props = dict(properties or {})
-    rows.select(key, value).write.mode("overwrite").jdbc(url, staging, properties=props)
+    writer = rows.select(key, value).write.mode("overwrite")
+    if column_types:
+        writer = writer.option("createTableColumnTypes", column_types)
+    writer.jdbc(url, staging, properties=props)
     jvm = spark.sparkContext._jvm
     conn = jvm.java.sql.DriverManager.getConnection(url)
     try:
