@@ -23,10 +23,14 @@ def ingest_sensor_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_sensor_lines(read_table(spark, tables_dir, "sensor_lines"))[0]
 
 
+def sensor_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw sensor lines that do not parse, with their ``seq`` and text."""
+    return parse_sensor_lines(read_table(spark, tables_dir, "sensor_lines"))[1]
+
+
 def write_sensor_lines(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Write typed readings and the quarantined lines as two Parquet tables."""
-    readings, rejects = parse_sensor_lines(spark.read.schema("seq long, line string").parquet(
-        f"{tables_dir}/sensor_lines.parquet"))
+    readings, rejects = parse_sensor_lines(read_table(spark, tables_dir, "sensor_lines"))
     paths = {"readings": f"{out_dir}/readings", "quarantine": f"{out_dir}/quarantine"}
     readings.write.mode("overwrite").parquet(paths["readings"])
     rejects.write.mode("overwrite").parquet(paths["quarantine"])

@@ -29,6 +29,11 @@ def parse_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split_lines(read_table(spark, tables_dir, "access_log"))[0]
 
 
+def access_log_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that do not parse, with their ``seq`` and text, for inspection."""
+    return split_lines(read_table(spark, tables_dir, "access_log"))[1]
+
+
 def ingest_access_log(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Write parsed requests and quarantined lines as two Parquet tables under ``out_dir``."""
     requests, rejects = split_lines(read_table(spark, tables_dir, "access_log"))

@@ -390,6 +390,11 @@ def tumbling_max_by(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tumbling_max_by_outputs(spark, tables_dir)[0]
 
 
+def tumbling_max_by_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Side output of :func:`tumbling_max_by`: readings too late for their window."""
+    return tumbling_max_by_outputs(spark, tables_dir)[1]
+
+
 def tumbling_stats(spark: SparkSession, tables_dir: str, delay_ms: int = 5_000) -> DataFrame:
     """Count and mean per sensor and 5 s window, written in SQL over a declared view.
 
