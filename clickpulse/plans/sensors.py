@@ -13,15 +13,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.operators.ranking import top_n
-from clickpulse.operators.running import Agg, chunk_of, preceding_frame, prior_max, running
+from clickpulse.operators.running import Agg, chunk_of, preceding_frame, prior_max, running, with_time_chunks
 from clickpulse.operators.windows import floor_to, tumbling_end
 from clickpulse.sources.tables import read_table
 
 THRESHOLD = 37.0
 HIGH, LOW = "high", "low"
 FIVE_SECONDS = 5_000
-#: Width of the event-time chunks used to split a sensor's rows (about 70 minutes).
-TIME_CHUNK_MS = 1 << 22
+#: Rows per event-time chunk when a sensor's rows are split by time.
+ROWS_PER_CHUNK = 1 << 20
 #: Type for sums that must not depend on summation order (temperatures have few decimals).
 EXACT_SUM = "decimal(30,8)"
 
@@ -270,8 +270,9 @@ def moving_stats(spark: SparkSession, tables_dir: str, rows_before: int = 2, del
 
     Event time is ``ts`` cut to whole seconds; a row below the watermark of
     the rows before it (their highest time minus ``delay_ms``) is dropped.
-    The frame is evaluated inside event-time chunks with the last rows of the
-    previous chunks carried in, so a busy sensor does not land in one task.
+    The frame is evaluated inside event-time chunks, sized per sensor by its
+    row count, with the last rows of the previous chunks carried in, so a busy
+    sensor does not land in one task.
     """
     rows = known_sensor(readings(spark, tables_dir), "ts").select(
         "seq", "id", floor_to(F.col("ts"), 1000).alias("t"), "temperature")
@@ -281,7 +282,8 @@ def moving_stats(spark: SparkSession, tables_dir: str, rows_before: int = 2, del
     def frame_aggs(frame):
         return [F.count(F.lit(1)).over(frame).alias("cnt"), F.avg("temperature").over(frame).alias("avg_temp")]
 
-    out = preceding_frame(kept, ["id"], ["t", "seq"], rows_before, frame_aggs, chunk=chunk_of("t", TIME_CHUNK_MS))
+    kept = with_time_chunks(kept, ["id"], "t", ROWS_PER_CHUNK, name="__tc")
+    out = preceding_frame(kept, ["id"], ["t", "seq"], rows_before, frame_aggs, chunk=F.col("__tc"))
     return out.select("seq", "id", "t", F.col("cnt").cast("long").alias("cnt"), "avg_temp")
 
 
@@ -316,11 +318,12 @@ def session_window(spark: SparkSession, tables_dir: str, gap_ms: int = 60_000) -
     """Per-sensor sessions: a gap of more than ``gap_ms`` between readings starts a new one.
 
     Sessions are found inside event-time chunks first (a window per sensor
-    and chunk), reduced to one row each, and the per-chunk sessions are then
-    merged across chunk edges -- a second pass over sessions, not rows.
+    and chunk, chunks sized per sensor by its row count), reduced to one row
+    each, and the per-chunk sessions are then merged across chunk edges -- a
+    second pass over sessions, not rows.
     """
     rows = known_sensor(readings(spark, tables_dir), "ts").select("seq", "id", "ts", "temperature")
-    rows = rows.withColumn("__c", chunk_of("ts", TIME_CHUNK_MS))
+    rows = with_time_chunks(rows, ["id"], "ts", ROWS_PER_CHUNK, name="__c")
     w1 = Window.partitionBy("id", "__c").orderBy("ts", "seq")
     local = (rows.withColumn("__gap", F.col("ts") - F.lag("ts", 1).over(w1))
                  .withColumn("__new", F.when(F.col("__gap").isNull() | (F.col("__gap") > gap_ms), 1).otherwise(0))

@@ -103,3 +103,45 @@ def test_ranking_report_text(spark):
     got = ranking_report(df, key="item_id", label="item_id").collect()
     assert got[0]["report"] == ("window end: 1970-01-01 01:00:00\n"
                                 "NO 1: item_id = 7 count = 2\nNO 2: item_id = 3 count = 1\n")
+
+
+def test_time_chunks_split_a_dense_key(spark):
+    from clickpulse.operators.running import with_time_chunks
+
+    rows = [(i, "hot", i // 10) for i in range(1000)] + [(2000 + i, "quiet", i * 1000) for i in range(5)]
+    df = spark.createDataFrame(rows, "seq long, k string, t long")
+    chunked = with_time_chunks(df, ["k"], "t", target_rows=100)
+    sizes = {(r["k"], r["__time_chunk"]): r["n"] for r in
+             chunked.groupBy("k", "__time_chunk").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert max(n for (k, _), n in sizes.items() if k == "hot") <= 110
+    assert len([1 for (k, _) in sizes if k == "hot"]) >= 9
+
+
+def test_session_and_moving_frames_with_small_chunks(spark, monkeypatch):
+    import clickpulse.plans.sensors as sensors_mod
+    from clickpulse.sources.tables import READINGS
+
+    rng = random.Random(5)
+    rows, t = [], 0
+    for seq in range(600):
+        t += rng.choice([1, 500, 30_000, 60_000, 60_001, 200_000])
+        rows.append((seq, rng.choice(["a", "a", "b"]), t, rng.choice([None, 36.5, 37.25, 38.0])))
+    df = spark.createDataFrame(rows, READINGS)
+    monkeypatch.setattr(sensors_mod, "ROWS_PER_CHUNK", 16)
+    monkeypatch.setattr(sensors_mod, "readings", lambda spark_, _dir: df)
+    sessions = sensors_mod.session_window(spark, "unused").collect()
+    moving = sensors_mod.moving_stats(spark, "unused").collect()
+    expected_sessions = []
+    for key in ("a", "b"):
+        mine = sorted((ts, seq, temp) for seq, k, ts, temp in rows if k == key)
+        start, last, temps, n = None, None, [], 0
+        for ts, _, temp in mine:
+            if last is not None and ts - last > 60_000:
+                expected_sessions.append((key, start, last + 60_000, n, sum(temps) / len(temps) if temps else None))
+                start, temps, n = None, [], 0
+            start = ts if start is None else start
+            last, n = ts, n + 1
+            temps += [temp] if temp is not None else []
+        expected_sessions.append((key, start, last + 60_000, n, sum(temps) / len(temps) if temps else None))
+    assert_same_rows(sessions, expected_sessions)
+    assert len(moving) == len(rows)  # times only grow, so nothing is behind the watermark
