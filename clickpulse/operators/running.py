@@ -129,31 +129,49 @@ def running(df: DataFrame, order: str | Sequence[str], aggs: Sequence[Agg], by:
             carried.append(F.lag(s, 1).over(wc).alias(p))
     prefix = summary.select(*by, ck, *carried)
 
-    # Level two: the window inside each chunk, plus what was carried in.
-    joined = base.join(prefix, on=[*by, ck], how="inner")
+    # Level two: the window inside each chunk first, then add what was carried
+    # in.  Joining after the window lets a shuffle join reuse the window's
+    # partitioning and sort on (key, chunk); a small prefix is broadcast.
     wl = Window.partitionBy(*by, ck).orderBy(*order)
-    out = joined
+    local = base
     for a in aggs:
         inc = inclusive if a.inclusive is None else a.inclusive
         frame = wl.rowsBetween(Window.unboundedPreceding, 0 if inc else -1)
         v = F.col(tmp[a.name])
+        name = f"__l_{a.name}"
+        if a.kind == "sum":
+            local = local.withColumn(name, F.sum(v).over(frame))
+        elif a.kind == "count":
+            local = local.withColumn(name, F.count(v).over(frame))
+        elif a.kind == "max":
+            local = local.withColumn(name, F.max(v).over(frame))
+        elif a.kind == "min":
+            local = local.withColumn(name, F.min(v).over(frame))
+        elif inc:
+            local = local.withColumn(name, v)
+        else:
+            local = (local.withColumn(f"__first_{a.name}", F.row_number().over(wl) == 1)
+                          .withColumn(name, F.lag(v, 1).over(wl)))
+    out = local.join(prefix, on=[*by, ck], how="inner")
+    for a in aggs:
+        inc = inclusive if a.inclusive is None else a.inclusive
+        loc = F.col(f"__l_{a.name}")
         p = F.col(f"__p_{a.name}")
         if a.kind == "sum":
-            local = F.sum(v).over(frame)
-            value = F.when(local.isNull(), p).when(p.isNull(), local).otherwise(local + p)
+            value = F.when(loc.isNull(), p).when(p.isNull(), loc).otherwise(loc + p)
         elif a.kind == "count":
-            value = F.count(v).over(frame) + F.coalesce(p, F.lit(0))
+            value = loc + F.coalesce(p, F.lit(0))
         elif a.kind == "max":
-            value = F.greatest(F.max(v).over(frame), p)
+            value = F.greatest(loc, p)
         elif a.kind == "min":
-            value = F.least(F.min(v).over(frame), p)
+            value = F.least(loc, p)
         elif inc:
-            value = v
+            value = loc
         else:
-            first = F.row_number().over(wl) == 1
-            value = F.when(first, p).otherwise(F.lag(v, 1).over(wl))
+            value = F.when(F.col(f"__first_{a.name}"), p).otherwise(loc)
         out = out.withColumn(a.name, value)
-    drop = [ck, *tmp.values(), *(f"__p_{a.name}" for a in aggs)]
+    drop = [ck, *tmp.values(), *(f"__p_{a.name}" for a in aggs), *(f"__l_{a.name}" for a in aggs),
+            *(f"__first_{a.name}" for a in aggs if a.kind == "last")]
     return out.drop(*drop)
 
 
