@@ -163,3 +163,55 @@ def timer_followups_stream(stream: DataFrame, delay_ms: int = 10, watermark_dela
     return (events.groupBy("id").applyInPandasWithState(
         func, "id string, fire_ts long, id_length int", "pending array<long>", "append",
         GroupStateTimeout.EventTimeTimeout))
+
+
+def pending_timer_followups(spark, checkpoint: str) -> DataFrame:
+    """Timers still pending in a stopped follow-up stream: they fire when the input ends."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(F.col("key.id").alias("id"), F.explode("value.groupState.pending").alias("fire_ts")) \
+                .withColumn("id_length", F.char_length("id").cast("int"))
+
+
+def rising_alert_stream(stream: DataFrame, interval_ms: int = 10_000, watermark_delay: str = "1 second") -> DataFrame:
+    """Alerts when a sensor keeps rising for ``interval_ms`` of event time, with event-time timers.
+
+    The first rise after a fall arms a timer at ``ts + interval_ms``; a fall
+    at or before that time cancels it, a later fall or the watermark passing
+    it fires the alert, once per run.  Compare with
+    :func:`clickpulse.plans.sensors.rising_alert`: rows behind the watermark
+    are dropped here, so on out-of-order input the stream can miss a fall.
+    """
+    events = (stream.where(F.col("id").isNotNull() & F.col("ts").isNotNull() & F.col("temperature").isNotNull())
+                    .withColumn("event_time", F.timestamp_millis("ts"))
+                    .withWatermark("event_time", watermark_delay))
+
+    def func(k: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        last, arm_seq, alert_ts, fired = state.get if state.exists else (None, None, None, False)
+        alerts = []
+        for pdf in batches:
+            for seq, ts, temp in pdf.sort_values("seq")[["seq", "ts", "temperature"]].itertuples(index=False):
+                if last is not None and temp < last:
+                    if arm_seq is not None and not fired and ts > alert_ts:
+                        alerts.append((arm_seq, alert_ts))
+                    arm_seq, alert_ts, fired = None, None, False
+                elif last is not None and temp > last and arm_seq is None:
+                    arm_seq, alert_ts = int(seq), int(ts) + interval_ms
+                last = float(temp)
+        if arm_seq is not None and not fired and alert_ts <= state.getCurrentWatermarkMs():
+            alerts.append((arm_seq, alert_ts))
+            fired = True
+        state.update((last, arm_seq, alert_ts, fired))
+        if arm_seq is not None and not fired:
+            state.setTimeoutTimestamp(alert_ts)
+        yield pd.DataFrame({"id": [k[0]] * len(alerts), "arm_seq": [a[0] for a in alerts],
+                            "alert_ts": [a[1] for a in alerts]})
+
+    return (events.groupBy("id").applyInPandasWithState(
+        func, "id string, arm_seq long, alert_ts long", "last double, arm_seq long, alert_ts long, fired boolean",
+        "append", GroupStateTimeout.EventTimeTimeout))
+
+
+def pending_rising_alerts(spark, checkpoint: str) -> DataFrame:
+    """Armed alerts of a stopped rising-alert stream that fire when the input ends."""
+    state = spark.read.format("statestore").load(checkpoint).select("key.id", "value.groupState.*")
+    return state.where(F.col("arm_seq").isNotNull() & ~F.col("fired")).select("id", "arm_seq", "alert_ts")

@@ -64,3 +64,37 @@ def test_timer_followups_fire_once_per_time(spark, arrivals, scratch):
     expected = {(r["id"], r["fire_ts"]) for r in sensors.keyed_timer_followups(spark, folder).collect()}
     assert set(keys) <= expected
     assert all(r["id_length"] == len(r["id"]) for r in got)
+
+
+def test_rising_alerts_stream_with_end_of_input_flush(spark, scratch, monkeypatch):
+    import random
+
+    rng = random.Random(9)
+    rows, ts = [], 1_000_000
+    for seq in range(400):
+        ts += rng.choice([1_000, 3_000, 6_000])
+        rows.append((seq, rng.choice(["s1", "s2"]), ts, rng.choice([36.0, 36.5, 37.0, 37.5, 38.0])))
+    df = spark.createDataFrame(rows, READINGS)
+    src = f"{scratch}/src"
+    for k in range(4):
+        df.where((F.col("seq") >= 100 * k) & (F.col("seq") < 100 * (k + 1))).coalesce(1).write.mode("append").parquet(src)
+        time.sleep(0.05)
+    stream = spark.readStream.schema(READINGS).option("maxFilesPerTrigger", 1).parquet(src)
+    fired = _run(spark, keyed_state.rising_alert_stream(stream), scratch)
+    flushed = keyed_state.pending_rising_alerts(spark, f"{scratch}/ckpt")
+    got = fired.unionByName(flushed)
+    monkeypatch.setattr(sensors, "readings", lambda spark_, _dir: df)
+    expected = sensors.rising_alert(spark, "unused")
+    assert_same_rows(got.collect(), expected.collect())
+
+
+def test_pending_timers_complete_the_followups(spark, scratch):
+    rows = [(i, "s" + str(i % 3), 1_000_000 + 400 * i, 36.0) for i in range(60)]
+    df = spark.createDataFrame(rows, READINGS)
+    src = f"{scratch}/src"
+    df.coalesce(1).write.parquet(src)
+    stream = spark.readStream.schema(READINGS).parquet(src)
+    fired = _run(spark, keyed_state.timer_followups_stream(stream), scratch)
+    pending = keyed_state.pending_timer_followups(spark, f"{scratch}/ckpt")
+    got = fired.unionByName(pending).collect()
+    assert_same_rows(got, [(f"s{i % 3}", 1_000_010 + 400 * i, 2) for i in range(60)])
