@@ -83,3 +83,64 @@ def latest_per_key(spark, path: str, key: str) -> DataFrame:
     value_cols = [c for c in written.columns if c not in (key, "batch_id")]
     latest = written.groupBy(key).agg(F.max_by(F.struct(*value_cols), "batch_id").alias("v"))
     return latest.select(key, "v.*")
+
+
+def page_views_stream(log: DataFrame) -> DataFrame:
+    """Page views per one-hour tumbling window with a zero-delay watermark (append mode)."""
+    views = page_view_events(log)
+    counts = views.groupBy(F.window("event_time", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("cnt"))
+    return counts.select(F.lit("pv").alias("label"), F.unix_millis(F.col("w.end")).alias("window_end"), "cnt")
+
+
+def window_counts_with_lateness_stream(readings: DataFrame, delay: str = "1 second",
+                                       lateness: str = "500 milliseconds") -> DataFrame:
+    """Per-sensor 5 s window counts that late rows keep updating (``update`` mode).
+
+    Spark keeps a window's state until the watermark passes its end plus the
+    threshold, so the threshold is the out-of-order delay plus the allowed
+    lateness; every late row within it re-emits its window's count.
+    """
+    events = (readings.where(F.col("id").isNotNull() & F.col("ts").isNotNull())
+                      .withColumn("event_time", F.timestamp_millis("ts"))
+                      .withWatermark("event_time", f"{_ms(delay) + _ms(lateness)} milliseconds"))
+    counts = events.groupBy("id", F.window("event_time", "5 seconds").alias("w")).agg(F.count(F.lit(1)).alias("cnt"))
+    return counts.select("id", F.unix_millis(F.col("w.end")).alias("window_end"), "cnt")
+
+
+def _ms(interval: str) -> int:
+    amount, unit = interval.split()
+    scale = {"millisecond": 1, "milliseconds": 1, "second": 1000, "seconds": 1000, "minute": 60_000, "minutes": 60_000}
+    return int(float(amount) * scale[unit])
+
+
+def tumbling_stats_stream(readings: DataFrame, view: str = "readings_events") -> DataFrame:
+    """Per-sensor 5 s window count and mean, in SQL over a view with event time and a 5 s watermark."""
+    events = (readings.where(F.col("id").isNotNull() & F.col("ts").isNotNull())
+                      .withColumn("event_time", F.timestamp_millis(F.col("ts") - F.pmod(F.col("ts"), F.lit(1000))))
+                      .withWatermark("event_time", "5 seconds"))
+    events.createOrReplaceTempView(view)
+    return readings.sparkSession.sql(f"""
+        SELECT id, unix_millis(window.end) AS window_end, count(*) AS cnt, avg(temperature) AS avg_temp
+        FROM {view} GROUP BY id, window(event_time, '5 seconds')
+    """)
+
+
+def kafka_sensor_ingest(spark, bootstrap_servers: str, topic: str = "sensor") -> tuple[DataFrame, DataFrame]:
+    """Typed readings and rejected messages from a live topic, subscribed from the earliest offset."""
+    from clickpulse.sources.messages import decode_sensor_messages, kafka_source
+
+    return decode_sensor_messages(kafka_source(spark, bootstrap_servers, topic, streaming=True), topic)
+
+
+def kafka_sensor_relay(spark, bootstrap_servers: str, checkpoint: str, sensor: str = "1009",
+                       source_topic: str = "sensor", target_topic: str = "sensor-relay"):
+    """Forward one sensor's readings as JSON to a separate topic (never the one it reads)."""
+    from clickpulse.functions.jsonio import to_json_object
+    from clickpulse.sinks.messaging import publish_kafka
+
+    if source_topic == target_topic:
+        raise ValueError("the relay must publish to a topic other than the one it reads")
+    accepted, _ = kafka_sensor_ingest(spark, bootstrap_servers, source_topic)
+    payload = accepted.where(F.col("id") == F.lit(sensor)).select(
+        F.col("id").alias("key"), to_json_object("id", "temperature").alias("value"))
+    return publish_kafka(payload, bootstrap_servers, target_topic, checkpoint)

@@ -55,3 +55,53 @@ def test_resumable_counts_survive_restarts(spark, data_root):
     expected = [(r["id"], r["cnt"]) for r in sensors.group_count_avg(spark, folder).collect()]
     got = resumable.resumable_sensor_counts(spark, folder, parts=3).collect()
     assert_same_rows(got, expected)
+
+
+def _ordered_files(spark, df, path, parts=4):
+    bounds = df.agg(F.min("seq"), F.max("seq")).first()
+    step = (bounds[1] - bounds[0]) // parts + 1
+    for k in range(parts):
+        lo = bounds[0] + k * step
+        df.where((F.col("seq") >= lo) & (F.col("seq") < lo + step)).coalesce(1).write.mode("append").parquet(path)
+        time.sleep(0.05)
+
+
+def test_page_views_stream_counts_in_order_log(spark, scratch):
+    # An in-order log made up for the test, closed by a far-future row.
+    base = 1_709_510_400
+    rows = [(i, 1, i % 5, 1, "pv" if i % 3 else "cart", base + 29 * i) for i in range(500)]
+    rows.append((10_000, 1, 1, 1, "pv", base + 86_400 * 3))
+    log = spark.createDataFrame(rows, USER_BEHAVIOR)
+    src = f"{scratch}/src"
+    _ordered_files(spark, log, src)
+    stream = spark.readStream.schema(USER_BEHAVIOR).option("maxFilesPerTrigger", 1).parquet(src)
+    out = f"{scratch}/out"
+    (jobs.page_views_stream(stream).writeStream.outputMode("append").format("parquet").option("path", out)
+         .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start().awaitTermination())
+    got = spark.read.parquet(out).collect()
+    expected = {}
+    for _, _, _, _, b, ts in rows[:-1]:
+        if b == "pv":
+            end = (ts * 1000 // 3_600_000 + 1) * 3_600_000
+            expected[end] = expected.get(end, 0) + 1
+    assert_same_rows(got, [("pv", e, c) for e, c in expected.items()])
+
+
+def test_tumbling_stats_stream_sql(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    readings = spark.read.parquet(f"{folder}/readings.parquet")
+    src = f"{scratch}/src"
+    _ordered_files(spark, readings, src)
+    stream = spark.readStream.schema(READINGS).option("maxFilesPerTrigger", 1).parquet(src)
+    out = f"{scratch}/out"
+    (jobs.tumbling_stats_stream(stream).writeStream.outputMode("update")
+         .option("checkpointLocation", f"{scratch}/ckpt").foreachBatch(jobs.idempotent_batch_writer(out))
+         .trigger(availableNow=True).start().awaitTermination())
+    got = spark.read.parquet(out)
+    assert got.count() > 0
+    batch = {(r["id"], r["window_end"]): r["cnt"] for r in sensors.tumbling_stats(spark, folder).collect()}
+    # The stream's watermark trails the highest time seen by up to a micro-batch, so it drops a
+    # subset of the rows the per-row rule drops: every batch window appears with at least its count.
+    stream_counts = {(r["id"], r["window_end"]): r["cnt"]
+                     for r in got.groupBy("id", "window_end").agg(F.max("cnt").alias("cnt")).collect()}
+    assert all(stream_counts.get(k, 0) >= c for k, c in batch.items())
