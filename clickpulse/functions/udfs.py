@@ -62,3 +62,15 @@ def register_average_aggregate(spark: SparkSession, name: str = "average_of_accu
     """
     spark.udf.register(name, _average_of_accumulators)
     return name
+
+
+def register_scalar(spark: SparkSession, name: str, fn, return_type) -> str:
+    """Register a user's vectorised scalar function (``pd.Series -> pd.Series``) by name for SQL."""
+    spark.udf.register(name, F.pandas_udf(fn, return_type))
+    return name
+
+
+def register_table_function(spark: SparkSession, name: str, cls) -> str:
+    """Register a user's Python table function class (``eval`` yielding rows) by name for SQL."""
+    spark.udtf.register(name, cls)
+    return name

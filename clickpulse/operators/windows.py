@@ -106,3 +106,17 @@ def sliding_counts(df: DataFrame, keys: Sequence[str], t: str, size: int, slide:
             .select(*keys, F.explode(F.sequence(F.col("point"), F.col("next_point") - F.lit(slide),
                                                 F.lit(slide).cast("long"))).alias("window_end"),
                     F.col("level").cast("long").alias(name)))
+
+
+def window_aggregate(df: DataFrame, keys: Sequence[str], t: str, size: int, slide: int,
+                     aggs: Sequence[Column], finish: Sequence[Column] = (), bound: str | None = None) -> DataFrame:
+    """Caller-supplied aggregates per ``keys`` and sliding window, then finishing columns.
+
+    ``aggs`` are aggregate columns (for example ``F.sum("v").alias("s")``);
+    ``finish`` are columns computed from them and from ``window_end``.  Rows
+    are expanded to their counted windows, so keep ``size / slide`` small or
+    prefer :func:`sliding_counts` for plain counts.
+    """
+    pairs = window_pairs(df, t, size, slide, bound)
+    out = pairs.groupBy(*keys, "window_end").agg(*aggs)
+    return out.select("*", *finish) if finish else out
