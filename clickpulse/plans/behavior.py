@@ -16,6 +16,7 @@ from clickpulse.operators.aggregates import salted_count
 from clickpulse.operators.ranking import ranking_report, top_n
 from clickpulse.operators.running import Agg, chunk_of, prior_max, running
 from clickpulse.operators.windows import sliding_counts, tumbling_end
+from clickpulse.session import materialize
 from clickpulse.sources.tables import read_table
 
 HOUR = 3_600_000
@@ -97,7 +98,7 @@ def hot_items_retract_stream(spark: SparkSession, tables_dir: str, n: int = 5,
     """
     views = page_view_rows(spark, tables_dir, columns=("item_id",)).withColumn(
         "batch", chunk_of("seq", batch_width))
-    per_batch = sliding_counts(views, ["item_id", "batch"], "t", HOUR, FIVE_MINUTES, bound="bound")
+    per_batch = materialize(sliding_counts(views, ["item_id", "batch"], "t", HOUR, FIVE_MINUTES, bound="bound"))
     w_item = Window.partitionBy("item_id", "window_end").orderBy("batch")
     states = (per_batch
               .withColumn("cnt", F.sum("cnt").over(w_item.rowsBetween(Window.unboundedPreceding, 0)))
@@ -177,7 +178,7 @@ def unique_visitors_cumulative(spark: SparkSession, tables_dir: str) -> DataFram
     First views per user are a grouped minimum; the count up to ``s`` is a
     running count over those first views, in two levels along ``seq``.
     """
-    counted = _counted_hourly(spark, tables_dir)
+    counted = materialize(_counted_hourly(spark, tables_dir).select("seq", "user_id", "window_end"))
     last_seq = counted.groupBy("window_end").agg(F.max("seq").alias("s"))
     first_seen = counted.groupBy("user_id").agg(F.min("seq").alias("seq"))
     marks = (first_seen.select("seq", F.lit(1).alias("new_user"), F.lit(None).cast("long").alias("window_end"))
@@ -218,10 +219,10 @@ def unique_visitors_per_event(spark: SparkSession, tables_dir: str) -> DataFrame
     that window; the figure is the running sum of those marks per window
     along ``seq``, computed in two levels so a busy hour is split.
     """
-    counted = _counted_hourly(spark, tables_dir)
+    counted = materialize(_counted_hourly(spark, tables_dir).select("seq", "user_id", "window_end"))
     first = counted.groupBy("window_end", "user_id").agg(F.min("seq").alias("__first"))
-    marked = (counted.join(first, ["window_end", "user_id"])
-                     .withColumn("__new", (F.col("seq") == F.col("__first")).cast("int")))
+    marked = materialize(counted.join(first, ["window_end", "user_id"])
+                                .select("seq", "window_end", (F.col("seq") == F.col("__first")).cast("int").alias("__new")))
     totals = running(marked, "seq", [Agg("visitors", "sum", "__new")], by=["window_end"])
     return totals.select("seq", "window_end", F.col("visitors").cast("long").alias("visitors"))
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clickpulse.operators.ranking import top_n
 from clickpulse.operators.running import Agg, chunk_of, preceding_frame, prior_max, running, with_time_chunks
 from clickpulse.operators.windows import floor_to, tumbling_end
+from clickpulse.session import materialize
 from clickpulse.sources.tables import read_table
 
 THRESHOLD = 37.0
@@ -193,7 +194,7 @@ def rising_alert(spark: SparkSession, tables_dir: str, interval_ms: int = 10_000
     running count of falls, so each run is a grouped aggregate.
     """
     rows = known_sensor(readings(spark, tables_dir), "ts", "temperature").select("seq", "id", "ts", "temperature")
-    prev = with_previous_temperature(rows)
+    prev = materialize(with_previous_temperature(rows))
     flagged = (prev.withColumn("rise", F.col("temperature") > F.col("prev_temperature"))
                    .withColumn("fall", F.col("temperature") < F.col("prev_temperature")))
     runs = running(flagged, "seq", [Agg("run", "sum", F.col("fall").cast("long"))], by=["id"], inclusive=False)
@@ -282,7 +283,7 @@ def moving_stats(spark: SparkSession, tables_dir: str, rows_before: int = 2, del
     def frame_aggs(frame):
         return [F.count(F.lit(1)).over(frame).alias("cnt"), F.avg("temperature").over(frame).alias("avg_temp")]
 
-    kept = with_time_chunks(kept, ["id"], "t", ROWS_PER_CHUNK, name="__tc")
+    kept = materialize(with_time_chunks(kept, ["id"], "t", ROWS_PER_CHUNK, name="__tc"))
     out = preceding_frame(kept, ["id"], ["t", "seq"], rows_before, frame_aggs, chunk=F.col("__tc"))
     return out.select("seq", "id", "t", F.col("cnt").cast("long").alias("cnt"), "avg_temp")
 
@@ -300,7 +301,7 @@ def sliding_count_window(spark: SparkSession, tables_dir: str, size: int = 10, s
     def frame_aggs(frame):
         return [F.avg("temperature").over(frame).alias("avg_temp")]
 
-    avg = preceding_frame(rows, ["id"], ["seq"], size - 1, frame_aggs, chunk=chunk_of("seq", 1 << 22))
+    avg = materialize(preceding_frame(rows, ["id"], ["seq"], size - 1, frame_aggs, chunk=chunk_of("seq", 1 << 22)))
     return (numbered(avg).where(F.pmod(F.col("n"), F.lit(slide)) == 0)
                          .select("id", "seq", "n", "avg_temp"))
 

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC session time, AQE for runtime re-planning
 #: and skew splitting, and local merging of session windows before the shuffle.
@@ -19,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -80,3 +81,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str | None:
     if base and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(base)
     return base
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it from there.
+
+    Two-level operators read their input twice; when that input is itself an
+    expensive plan (another two-level operator), nesting them would evaluate
+    it again and again.  A reliable checkpoint cuts the lineage there, and it
+    survives executor loss, unlike a local checkpoint.
+    """
+    spark = df.sparkSession
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        base = checkpoint_dir(spark) or os.path.dirname(scratch_path(spark, "checkpoints"))
+        sc.setCheckpointDir(base)
+    return df.checkpoint(eager=True)
