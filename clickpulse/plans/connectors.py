@@ -73,12 +73,25 @@ def sensor_upsert_documents(spark: SparkSession, tables_dir: str, sensor: str =
     return kept.groupBy(F.col("id").alias("doc_id")).agg(F.max_by("temperature", order).alias("temperature"))
 
 
+def decimal_text(x):
+    """Shortest plain decimal of a double that reads back the same, with a digit after the point.
+
+    Spark writes doubles like Java (``36.0``, ``-273.15``) but switches to
+    exponent form below 0.001 and from 10^7; those are re-written as plain
+    decimals from the same shortest digits.
+    """
+    text = x.cast("string")
+    plain = F.regexp_replace(x.try_cast("decimal(38,19)").cast("string"), "0+$", "")
+    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+    return F.when(text.contains("E") & plain.isNotNull(), plain).otherwise(text)
+
+
 def reading_text(id_col, ts_col, temp_col):
     """``SensorReading{id='…', timestamp=…, temperature=…}`` with nulls written as ``null``."""
     def text(c):
-        return F.coalesce(c.cast("string"), F.lit("null"))
-    return F.concat(F.lit("SensorReading{id='"), text(id_col), F.lit("', timestamp="), text(ts_col),
-                    F.lit(", temperature="), text(temp_col), F.lit("}"))
+        return F.coalesce(c, F.lit("null"))
+    return F.concat(F.lit("SensorReading{id='"), text(id_col), F.lit("', timestamp="), text(ts_col.cast("string")),
+                    F.lit(", temperature="), text(decimal_text(temp_col)), F.lit("}"))
 
 
 def sensor_text_messages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,3 +97,19 @@ def test_string_map_round_trip(spark):
     got = {r["seq"]: r for r in back.collect()}
     assert got[2]["m"] == {}
     assert [(r["seq"], r["id"], r["ts"], r["temperature"]) for r in sorted(got.values())] == rows
+
+
+def test_reading_text_uses_plain_decimals(spark):
+    from clickpulse.plans.connectors import reading_text
+
+    rows = [("1001", 5, 36.0), ("1001", 5, 36.49), (" 7", None, -273.15), (None, 1, 1e7), ("x", 2, 0.00001),
+            ("y", 3, None), ("z", 4, 123456789.125)]
+    df = spark.createDataFrame(rows, "id string, ts long, temperature double")
+    got = [r[0] for r in df.select(reading_text(F.col("id"), F.col("ts"), F.col("temperature"))).collect()]
+    assert got == ["SensorReading{id='1001', timestamp=5, temperature=36.0}",
+                   "SensorReading{id='1001', timestamp=5, temperature=36.49}",
+                   "SensorReading{id=' 7', timestamp=null, temperature=-273.15}",
+                   "SensorReading{id='null', timestamp=1, temperature=10000000.0}",
+                   "SensorReading{id='x', timestamp=2, temperature=0.00001}",
+                   "SensorReading{id='y', timestamp=3, temperature=null}",
+                   "SensorReading{id='z', timestamp=4, temperature=123456789.125}"]
