@@ -215,3 +215,54 @@ def pending_rising_alerts(spark, checkpoint: str) -> DataFrame:
     """Armed alerts of a stopped rising-alert stream that fire when the input ends."""
     state = spark.read.format("statestore").load(checkpoint).select("key.id", "value.groupState.*")
     return state.where(F.col("arm_seq").isNotNull() & ~F.col("fired")).select("id", "arm_seq", "alert_ts")
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keyed_state_profile_stream(stream: DataFrame, recent: int = 5, threshold: float = 37.0) -> DataFrame:
+    """Per-sensor profile kept in value, list and map state (``update`` output).
+
+    ``cnt`` is a value state, the last ``recent`` temperatures a list state and
+    the last temperature per ``high``/``low`` tag a map state, all bounded per
+    sensor.  ``transformWithStateInPandas`` needs the RocksDB state store,
+    which this sets for the session.
+    """
+    from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+    class Profile(StatefulProcessor):
+        def init(self, handle) -> None:
+            self.count = handle.getValueState("count", "cnt long")
+            self.recent = handle.getListState("recent", "seq long, temperature double")
+            self.last_by_tag = handle.getMapState("last_by_tag", "tag string", "seq long, temperature double")
+
+        def handleInputRows(self, key, rows, timerValues):
+            n = self.count.get()[0] if self.count.exists() else 0
+            kept = [(int(a), float(b)) for a, b in self.recent.get()] if self.recent.exists() else []
+            for pdf in rows:
+                n += len(pdf)
+                with_temp = pdf[pdf["temperature"].notna()].sort_values("seq")
+                kept = (kept + list(zip(with_temp["seq"].astype(int), with_temp["temperature"].astype(float))))
+                kept = sorted(kept)[-recent:]
+                for seq, temp in zip(with_temp["seq"], with_temp["temperature"]):
+                    tag = "high" if temp > threshold else "low"
+                    old = self.last_by_tag.getValue((tag,)) if self.last_by_tag.containsKey((tag,)) else None
+                    if old is None or int(seq) > old[0]:
+                        self.last_by_tag.updateValue((tag,), (int(seq), float(temp)))
+            self.count.update((n,))
+            self.recent.clear()
+            if kept:
+                self.recent.put(kept)
+            by_tag = {k[0]: v[1] for k, v in self.last_by_tag.iterator()} if self.last_by_tag.exists() else {}
+            yield pd.DataFrame({"id": [key[0]], "cnt": [n], "recent_temperatures": [[t for _, t in kept]],
+                                "last_by_tag": [by_tag]})
+
+        def close(self) -> None:
+            pass
+
+    return stream.where(F.col("id").isNotNull()).groupBy("id").transformWithStateInPandas(
+        statefulProcessor=Profile(),
+        outputStructType="id string, cnt long, recent_temperatures array<double>, last_by_tag map<string,double>",
+        outputMode="Update", timeMode="None")

@@ -98,3 +98,18 @@ def test_pending_timers_complete_the_followups(spark, scratch):
     pending = keyed_state.pending_timer_followups(spark, f"{scratch}/ckpt")
     got = fired.unionByName(pending).collect()
     assert_same_rows(got, [(f"s{i % 3}", 1_000_010 + 400 * i, 2) for i in range(60)])
+
+
+def test_keyed_state_profile_stream_equals_batch(spark, arrivals, scratch):
+    from clickpulse.streaming.jobs import idempotent_batch_writer, latest_per_key
+
+    folder, src = arrivals
+    stream = spark.readStream.schema(READINGS).option("maxFilesPerTrigger", 1).parquet(src)
+    out = f"{scratch}/out"
+    (keyed_state.keyed_state_profile_stream(stream).writeStream.outputMode("update")
+         .option("checkpointLocation", f"{scratch}/ckpt").foreachBatch(idempotent_batch_writer(out))
+         .trigger(availableNow=True).start().awaitTermination())
+    got = latest_per_key(spark, out, "id").select("id", "cnt", "recent_temperatures", "last_by_tag")
+    expected = sensors.keyed_state_profile(spark, folder).select("id", "cnt", "recent_temperatures", "last_by_tag")
+    norm = [(r[0], r[1], r[2], r[3] or {}) for r in expected.collect()]
+    assert_same_rows(got.collect(), norm)
