@@ -15,4 +15,12 @@ The library is organised by role:
   ``(spark, tables_dir)`` returning a DataFrame.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Python tasks (pandas functions, per-task maps, state functions) are shipped
+# with their code, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session"]
