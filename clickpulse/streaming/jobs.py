@@ -144,3 +144,47 @@ def kafka_sensor_relay(spark, bootstrap_servers: str, checkpoint: str, sensor: s
     payload = accepted.where(F.col("id") == F.lit(sensor)).select(
         F.col("id").alias("key"), to_json_object("id", "temperature").alias("value"))
     return publish_kafka(payload, bootstrap_servers, target_topic, checkpoint)
+
+
+def page_request_events(lines: DataFrame, delay_ms: int = 1_000, lateness_ms: int = 60_000) -> DataFrame:
+    """Page requests parsed from an access-log stream, watermarked by delay plus lateness."""
+    from clickpulse.sources.access_log import is_page_request, parse_access_log
+
+    requests, _ = parse_access_log(lines)
+    pages = requests.where(is_page_request(F.col("method"), F.col("url")))
+    return (pages.withColumn("event_time", F.timestamp_millis("ts"))
+                 .withWatermark("event_time", f"{delay_ms + lateness_ms} milliseconds"))
+
+
+def hot_pages_stream(lines: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, n: int = 3,
+                     available_now: bool = True):
+    """Start the streaming hot-pages job: final URL counts per sliding window, ranked per window."""
+    pages = page_request_events(lines)
+    counts = (pages.groupBy(F.window("event_time", "30 minutes", "1 minute").alias("w"), "url")
+                   .agg(F.count(F.lit(1)).alias("cnt"))
+                   .select("url", F.unix_millis(F.col("w.end")).alias("window_end"), "cnt"))
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        ranked = top_n(batch, ["window_end"], [F.col("cnt").desc(), F.col("url").asc()], n)
+        sink(ranked.select("url", "window_end", "cnt", "row_num"), batch_id)
+
+    writer = counts.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(each_batch)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def too_late_page_requests(delay_ms: int = 1_000, lateness_ms: int = 60_000, size_ms: int = 1_800_000,
+                           slide_ms: int = 60_000):
+    """A transform for :func:`clickpulse.streaming.lateness.lateness_stream` keeping requests too late for all windows.
+
+    Feed it parsed requests (``m`` is the highest earlier valid time).
+    """
+    from clickpulse.operators.windows import last_window_end
+    from clickpulse.sources.access_log import is_page_request
+
+    def transform(requests: DataFrame) -> DataFrame:
+        pages = requests.where(is_page_request(F.col("method"), F.col("url")))
+        late = last_window_end(F.col("ts"), size_ms, slide_ms) + F.lit(delay_ms + lateness_ms) <= F.col("m")
+        return pages.where(F.col("m").isNotNull() & late).select("seq", "ip", "user_id", "ts", "method", "url")
+    return transform

@@ -105,3 +105,36 @@ def test_tumbling_stats_stream_sql(spark, data_root, scratch):
     stream_counts = {(r["id"], r["window_end"]): r["cnt"]
                      for r in got.groupBy("id", "window_end").agg(F.max("cnt").alias("cnt")).collect()}
     assert all(stream_counts.get(k, 0) >= c for k, c in batch.items())
+
+
+def test_hot_pages_stream_and_late_side_output(spark, data_root, scratch):
+    from clickpulse.plans import pages
+    from clickpulse.sources.access_log import parse_access_log
+    from clickpulse.sources.tables import ACCESS_LOG
+    from clickpulse.streaming import lateness
+
+    folder = os.path.join(data_root, "sf0.01")
+    lines = spark.read.parquet(f"{folder}/access_log.parquet")
+    src = f"{scratch}/src"
+    _ordered_files(spark, lines, src, parts=6)
+
+    # Late side output: exact per-row rule across micro-batches equals the batch job.
+    stream = spark.readStream.schema(ACCESS_LOG).option("maxFilesPerTrigger", 1).parquet(src)
+    requests, _ = parse_access_log(stream)
+    late_out = f"{scratch}/late"
+    lateness.lateness_stream(requests, "ts", jobs.too_late_page_requests(), jobs.idempotent_batch_writer(late_out),
+                             f"{scratch}/ckpt-late", f"{scratch}/state").awaitTermination()
+    assert_same_rows(spark.read.parquet(late_out).drop("batch_id").collect(),
+                     pages.hot_pages_late_rows(spark, folder).collect())
+
+    # Rankings: each window ranked once, over counts the watermark kept.
+    stream = spark.readStream.schema(ACCESS_LOG).option("maxFilesPerTrigger", 1).parquet(src)
+    out = f"{scratch}/rank"
+    jobs.hot_pages_stream(stream, jobs.idempotent_batch_writer(out), f"{scratch}/ckpt-rank").awaitTermination()
+    ranked = spark.read.parquet(out)
+    assert ranked.count() > 0
+    assert ranked.groupBy("window_end", "row_num").count().where("count > 1").count() == 0
+    # The stream's watermark trails the per-row rule, so it keeps at least the batch job's pairs.
+    final = {(r["window_end"], r["url"]): r["cnt"] for r in pages.page_window_counts(spark, folder).collect()}
+    streamed = {(r["window_end"], r["url"]): r["cnt"] for r in ranked.collect()}
+    assert all(c >= final.get(k, 0) for k, c in streamed.items())
