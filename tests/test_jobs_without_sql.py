@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from clickpulse.plans import behavior, sensors, user_functions
 
 
-@pytest.fixture(scope="module")
-def folder(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_root):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip("no table folder")
+    return path
 
 
 def test_approximate_visitors_within_ten_percent(spark, folder):
