@@ -53,8 +53,10 @@ def hot_items_sql(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame
     """The hot-items ranking as one SQL query over a declared view.
 
     The view declares the computed event-time column ``event_time`` and the
-    watermark base ``bound`` (highest earlier event time); the SQL expands
-    rows to their sliding windows with ``window()``, counts, and ranks with
+    watermark base ``bound`` (highest earlier event time).  The SQL first
+    counts rows per item, five-minute pane and first counted window -- so a hot
+    item's rows fold before anything is expanded -- then expands each of those
+    groups to its (at most 12) window ends, sums, and ranks with
     ``ROW_NUMBER``.  It returns the same rows as :func:`hot_items`.
     """
     log = read_table(spark, tables_dir, "user_behavior").select(
@@ -66,17 +68,30 @@ def hot_items_sql(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame
 
 
 HOT_ITEMS_SQL = """
+WITH counted AS (
+    -- A row counts in the windows ending from its first end after the bound to its pane + 1 h.
+    SELECT item_id, pane,
+           CASE WHEN bound IS NULL THEN pane + 300000
+                ELSE greatest(pane + 300000, bound - pmod(bound, 300000) + 300000) END AS first_end
+    FROM (SELECT item_id, bound, unix_millis(event_time) - pmod(unix_millis(event_time), 300000) AS pane
+          FROM user_behavior_events
+          WHERE behavior = :behavior AND event_time IS NOT NULL) rows
+),
+panes AS (
+    -- Rows of one item, pane and first end count alike: fold them before expanding.
+    SELECT item_id, pane, first_end, count(*) AS n
+    FROM counted WHERE first_end <= pane + 3600000
+    GROUP BY item_id, pane, first_end
+),
+counts AS (
+    SELECT item_id, window_end, sum(n) AS cnt
+    FROM panes LATERAL VIEW explode(sequence(first_end, pane + 3600000, 300000L)) ends AS window_end
+    GROUP BY item_id, window_end
+)
 SELECT item_id, window_end, cnt, row_num FROM (
     SELECT item_id, window_end, cnt,
            ROW_NUMBER() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id ASC) AS row_num
-    FROM (
-        SELECT item_id, unix_millis(w.end) AS window_end, count(*) AS cnt
-        FROM (SELECT item_id, bound, window(event_time, '1 hour', '5 minutes') AS w
-              FROM user_behavior_events
-              WHERE behavior = :behavior AND event_time IS NOT NULL) expanded
-        WHERE bound IS NULL OR unix_millis(w.end) > bound
-        GROUP BY item_id, unix_millis(w.end)
-    ) counts
+    FROM counts
 ) ranked
 WHERE row_num <= :n
 """
