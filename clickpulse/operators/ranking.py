@@ -21,8 +21,16 @@ def top_n(df: DataFrame, partition: Sequence[str], order: Sequence[Column], n: i
 
 
 def utc_text(epoch_ms: Column) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` of an epoch-millisecond value, in UTC."""
-    return F.date_format(F.timestamp_millis(epoch_ms), "yyyy-MM-dd HH:mm:ss")
+    """``yyyy-MM-dd HH:mm:ss`` of an epoch-millisecond value, in UTC.
+
+    Built from the day number and the second of the day, so the text does not
+    depend on the session time zone.
+    """
+    seconds = F.floor(epoch_ms / F.lit(1000)).cast("long")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(seconds / F.lit(86400)).cast("int"))
+    second_of_day = F.pmod(seconds, F.lit(86400))
+    return F.format_string("%s %02d:%02d:%02d", day.cast("string"), (second_of_day / 3600).cast("int"),
+                           F.pmod((second_of_day / 60).cast("int"), F.lit(60)), F.pmod(second_of_day, F.lit(60)))
 
 
 def ranking_report(ranked: DataFrame, key: str, label: str, window_col: str = "window_end",

@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TIME_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-TIME_FORMAT = "dd/MM/yyyy:HH:mm:ss"
+#: The time field read as UTC whatever the session time zone: an explicit offset is appended.
+TIME_FORMAT = "dd/MM/yyyy:HH:mm:ss Z"
 #: URL endings of static files that the page ranking leaves out (case-sensitive).
 STATIC_SUFFIXES = (".css", ".js", ".png", ".ico")
 
 
 def log_time_ms(text: Column) -> Column:
     """Epoch ms of ``dd/MM/yyyy:HH:mm:ss`` in UTC, null unless exactly that form and a real time."""
-    parsed = F.unix_millis(F.try_to_timestamp(text, F.lit(TIME_FORMAT)))
+    parsed = F.unix_millis(F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit(TIME_FORMAT)))
     return F.when(text.rlike(TIME_PATTERN), parsed)
 
 

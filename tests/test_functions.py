@@ -113,3 +113,20 @@ def test_reading_text_uses_plain_decimals(spark):
                    "SensorReading{id='x', timestamp=2, temperature=0.00001}",
                    "SensorReading{id='y', timestamp=3, temperature=null}",
                    "SensorReading{id='z', timestamp=4, temperature=123456789.125}"]
+
+
+def test_times_do_not_depend_on_the_session_zone(spark, data_root):
+    import os
+
+    from clickpulse.plans import pages
+
+    folder = os.path.join(data_root, "sf0.01")
+    utc_rows = pages.parse_access_log(spark, folder).collect()
+    utc_report = pages.hot_pages_report(spark, folder).collect()
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        assert pages.parse_access_log(spark, folder).collect() == utc_rows
+        assert sorted(pages.hot_pages_report(spark, folder).collect()) == sorted(utc_report)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
