@@ -92,8 +92,8 @@ def page_views_stream(log: DataFrame) -> DataFrame:
     return counts.select(F.lit("pv").alias("label"), F.unix_millis(F.col("w.end")).alias("window_end"), "cnt")
 
 
-def window_counts_with_lateness_stream(readings: DataFrame, delay: str = "1 second",
-                                       lateness: str = "500 milliseconds") -> DataFrame:
+def window_counts_with_lateness_stream(readings: DataFrame, delay_ms: int = 1_000,
+                                       lateness_ms: int = 500) -> DataFrame:
     """Per-sensor 5 s window counts that late rows keep updating (``update`` mode).
 
     Spark keeps a window's state until the watermark passes its end plus the
@@ -102,17 +102,11 @@ def window_counts_with_lateness_stream(readings: DataFrame, delay: str = "1 seco
     """
     events = (readings.where(F.col("id").isNotNull() & F.col("ts").isNotNull())
                       .withColumn("event_time", F.timestamp_millis("ts"))
-                      .withWatermark("event_time", f"{_ms(delay) + _ms(lateness)} milliseconds"))
+                      .withWatermark("event_time", f"{delay_ms + lateness_ms} milliseconds"))
     counts = events.groupBy("id", F.window("event_time", "5 seconds").alias("w")).agg(F.count(F.lit(1)).alias("cnt"))
     return counts.select("id", F.unix_millis(F.col("w.end")).alias("window_end"), "cnt")
 
 
-def _ms(interval: str) -> int:
-    amount, unit = interval.split()
-    scale = {"millisecond": 1, "milliseconds": 1, "second": 1000, "seconds": 1000, "minute": 60_000, "minutes": 60_000}
-    return int(float(amount) * scale[unit])
-
-
 def tumbling_stats_stream(readings: DataFrame, view: str = "readings_events") -> DataFrame:
     """Per-sensor 5 s window count and mean, in SQL over a view with event time and a 5 s watermark."""
     events = (readings.where(F.col("id").isNotNull() & F.col("ts").isNotNull())

@@ -138,3 +138,21 @@ def test_hot_pages_stream_and_late_side_output(spark, data_root, scratch):
     final = {(r["window_end"], r["url"]): r["cnt"] for r in pages.page_window_counts(spark, folder).collect()}
     streamed = {(r["window_end"], r["url"]): r["cnt"] for r in ranked.collect()}
     assert all(c >= final.get(k, 0) for k, c in streamed.items())
+
+
+def test_window_counts_stream_keeps_late_updates(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.01")
+    readings = spark.read.parquet(f"{folder}/readings.parquet")
+    src = f"{scratch}/src"
+    _ordered_files(spark, readings, src, parts=5)
+    stream = spark.readStream.schema(READINGS).option("maxFilesPerTrigger", 1).parquet(src)
+    out = f"{scratch}/out"
+    (jobs.window_counts_with_lateness_stream(stream).writeStream.outputMode("update")
+         .option("checkpointLocation", f"{scratch}/ckpt").foreachBatch(jobs.idempotent_batch_writer(out))
+         .trigger(availableNow=True).start().awaitTermination())
+    streamed = {(r["id"], r["window_end"]): r["cnt"]
+                for r in spark.read.parquet(out).groupBy("id", "window_end").agg(F.max("cnt").alias("cnt")).collect()}
+    batch = {(r["id"], r["window_end"]): r["cnt"] for r in sensors.window_counts_with_lateness(spark, folder).collect()}
+    # The micro-batch watermark trails the per-row rule, so the stream keeps every row the batch job keeps.
+    assert all(streamed.get(k, 0) >= c for k, c in batch.items())
+    assert sum(streamed.values()) <= readings.where("id IS NOT NULL AND ts IS NOT NULL").count()
