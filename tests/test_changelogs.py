@@ -37,3 +37,13 @@ def test_generic_changelog(spark):
     got = sorted((r["seq"], r["is_add"], r["k"], r["v"]) for r in rows)
     assert got == [(1, True, "a", 10), (2, True, "b", 1), (5, False, "a", 10), (5, True, "a", 11),
                    (9, False, "a", 11), (9, True, "a", 12)]
+
+
+def test_pruned_and_pairwise_rankings_agree(spark, data_root, monkeypatch):
+    folder = os.path.join(data_root, "sf0.01")
+    width = 1 << 15  # many small batches, so windows are touched by many of them
+    monkeypatch.setattr(behavior, "PAIRWISE_BATCHES", 1 << 30)
+    pairwise = sorted(tuple(r) for r in behavior.hot_items_retract_stream(spark, folder, batch_width=width).collect())
+    monkeypatch.setattr(behavior, "PAIRWISE_BATCHES", 0)
+    pruned = sorted(tuple(r) for r in behavior.hot_items_retract_stream(spark, folder, batch_width=width).collect())
+    assert pruned == pairwise and pruned
