@@ -182,3 +182,32 @@ def too_late_page_requests(delay_ms: int = 1_000, lateness_ms: int = 60_000, siz
         late = last_window_end(F.col("ts"), size_ms, slide_ms) + F.lit(delay_ms + lateness_ms) <= F.col("m")
         return pages.where(F.col("m").isNotNull() & late).select("seq", "ip", "user_id", "ts", "method", "url")
     return transform
+
+
+def processing_time_window_stream(readings: DataFrame, size: str = "10 seconds", slide: str | None = None) -> DataFrame:
+    """Count and temperature sum per sensor in windows of processing time (``update`` mode).
+
+    Each row is stamped with the clock when its micro-batch runs; ``slide``
+    gives sliding windows (for example ``"1 hour"`` every ``"5 minutes"``).
+    Processing-time windows have no late rows.
+    """
+    rows = readings.where(F.col("id").isNotNull()).withColumn("proc_time", F.current_timestamp())
+    window = F.window("proc_time", size, slide) if slide else F.window("proc_time", size)
+    out = rows.groupBy("id", window.alias("w")).agg(F.count(F.lit(1)).alias("cnt"),
+                                                    F.sum("temperature").alias("temperature_sum"))
+    return out.select("id", F.unix_millis(F.col("w.end")).alias("window_end"), "cnt", "temperature_sum")
+
+
+def session_window_stream(readings: DataFrame, gap: str = "1 minute", delay: str = "1 second") -> DataFrame:
+    """Per-sensor activity sessions on a stream, closed when the watermark passes them (``append`` mode).
+
+    Spark's session window spans ``[first ts, last ts + gap)``; rows exactly
+    one gap apart share a session.
+    """
+    events = (readings.where(F.col("id").isNotNull() & F.col("ts").isNotNull())
+                      .withColumn("event_time", F.timestamp_millis("ts"))
+                      .withWatermark("event_time", delay))
+    sessions = events.groupBy("id", F.session_window("event_time", gap).alias("s")).agg(
+        F.count(F.lit(1)).alias("cnt"), F.avg("temperature").alias("avg_temp"))
+    return sessions.select("id", F.unix_millis(F.col("s.start")).alias("session_start"),
+                           F.unix_millis(F.col("s.end")).alias("session_end"), "cnt", "avg_temp")

@@ -156,3 +156,37 @@ def test_window_counts_stream_keeps_late_updates(spark, data_root, scratch):
     # The micro-batch watermark trails the per-row rule, so the stream keeps every row the batch job keeps.
     assert all(streamed.get(k, 0) >= c for k, c in batch.items())
     assert sum(streamed.values()) <= readings.where("id IS NOT NULL AND ts IS NOT NULL").count()
+
+
+def test_processing_time_window_stream_counts_every_row(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.001")
+    readings = spark.read.parquet(f"{folder}/readings.parquet")
+    src = f"{scratch}/src"
+    _ordered_files(spark, readings, src, parts=2)
+    stream = spark.readStream.schema(READINGS).option("maxFilesPerTrigger", 1).parquet(src)
+    out = f"{scratch}/out"
+    (jobs.processing_time_window_stream(stream).writeStream.outputMode("update")
+         .option("checkpointLocation", f"{scratch}/ckpt").foreachBatch(jobs.idempotent_batch_writer(out))
+         .trigger(availableNow=True).start().awaitTermination())
+    written = spark.read.parquet(out)
+    final = written.groupBy("id", "window_end").agg(F.max("cnt").alias("cnt"))
+    assert final.agg(F.sum("cnt")).first()[0] == readings.where("id IS NOT NULL").count()
+
+
+def test_session_window_stream_on_ordered_rows(spark, scratch, monkeypatch):
+    # In-order rows made up for the test, closed by a far-future row of another sensor.
+    rows, ts = [], 1_000_000
+    for seq in range(300):
+        ts += [1_000, 20_000, 60_000, 61_000, 90_000][seq % 5]
+        rows.append((seq, "s" + str(seq % 2), ts, 36.0 + seq % 3))
+    rows.append((1_000, "closer", ts + 10_000_000, 36.0))
+    df = spark.createDataFrame(rows, READINGS)
+    src = f"{scratch}/src"
+    _ordered_files(spark, df, src, parts=3)
+    stream = spark.readStream.schema(READINGS).option("maxFilesPerTrigger", 1).parquet(src)
+    out = f"{scratch}/out"
+    (jobs.session_window_stream(stream).writeStream.outputMode("append").format("parquet").option("path", out)
+         .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start().awaitTermination())
+    got = spark.read.parquet(out).where("id <> 'closer'")
+    monkeypatch.setattr(sensors, "readings", lambda spark_, _dir: df.where("id <> 'closer'"))
+    assert_same_rows(got.collect(), sensors.session_window(spark, "unused").collect())
