@@ -211,3 +211,16 @@ def session_window_stream(readings: DataFrame, gap: str = "1 minute", delay: str
         F.count(F.lit(1)).alias("cnt"), F.avg("temperature").alias("avg_temp"))
     return sessions.select("id", F.unix_millis(F.col("s.start")).alias("session_start"),
                            F.unix_millis(F.col("s.end")).alias("session_end"), "cnt", "avg_temp")
+
+
+def unique_visitors_stream(log: DataFrame, size: str = "1 hour") -> DataFrame:
+    """Distinct visitors per tumbling window on a stream, as two chained aggregations (``append`` mode).
+
+    Streams have no distinct count; the first aggregation keeps one row per
+    (window, user) and emits it when the window closes, the second counts
+    those rows per window.  Neither holds a window's user set in one row.
+    """
+    views = page_view_events(log)
+    pairs = views.groupBy(F.window("event_time", size).alias("w"), "user_id").agg(F.count(F.lit(1)).alias("views"))
+    visitors = pairs.groupBy("w").agg(F.count(F.lit(1)).alias("visitors"))
+    return visitors.select(F.lit("uv").alias("label"), F.unix_millis(F.col("w.end")).alias("window_end"), "visitors")

@@ -190,3 +190,22 @@ def test_session_window_stream_on_ordered_rows(spark, scratch, monkeypatch):
     got = spark.read.parquet(out).where("id <> 'closer'")
     monkeypatch.setattr(sensors, "readings", lambda spark_, _dir: df.where("id <> 'closer'"))
     assert_same_rows(got.collect(), sensors.session_window(spark, "unused").collect())
+
+
+def test_unique_visitors_stream_chains_aggregations(spark, scratch):
+    # An in-order log made up for the test, closed by a far-future row.
+    base = 1_709_510_400
+    rows = [(i, 100 + (i * 7) % 23, 1, 1, "pv" if i % 4 else "buy", base + 41 * i) for i in range(600)]
+    rows.append((10_000, 1, 1, 1, "pv", base + 86_400 * 5))
+    log = spark.createDataFrame(rows, USER_BEHAVIOR)
+    src = f"{scratch}/src"
+    _ordered_files(spark, log, src)
+    stream = spark.readStream.schema(USER_BEHAVIOR).option("maxFilesPerTrigger", 1).parquet(src)
+    out = f"{scratch}/out"
+    (jobs.unique_visitors_stream(stream).writeStream.outputMode("append").format("parquet").option("path", out)
+         .option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True).start().awaitTermination())
+    users = {}
+    for _, user, _, _, b, ts in rows[:-1]:
+        if b == "pv":
+            users.setdefault((ts * 1000 // 3_600_000 + 1) * 3_600_000, set()).add(user)
+    assert_same_rows(spark.read.parquet(out).collect(), [("uv", e, len(u)) for e, u in users.items()])
