@@ -17,8 +17,8 @@ from clickpulse.plans import behavior, connectors, marketing, pages, resumable,
 JOBS = {
     name: getattr(module, name)
     for module, names in [
-        (behavior, ["hot_items", "hot_items_sql", "hot_items_report", "hot_items_retract_stream", "item_view_counts",
-                    "page_views", "item_window_views", "unique_visitors", "unique_visitors_cumulative",
+        (behavior, ["hot_items", "hot_items_sql", "hot_items_report", "hot_items_retract_stream", "hot_items_streamed",
+                    "item_view_counts", "page_views", "item_window_views", "unique_visitors", "unique_visitors_cumulative",
                     "unique_visitors_bitmap", "unique_visitors_approx", "unique_visitors_per_event",
                     "partition_skew_report"]),
         (pages, ["hot_pages", "hot_pages_late_rows", "hot_pages_report", "page_window_counts", "parse_access_log",

@@ -183,6 +183,41 @@ def hot_items_retract_stream(spark: SparkSession, tables_dir: str, n: int = 5,
     return retract.unionByName(insert)
 
 
+def hot_items_streamed(spark: SparkSession, tables_dir: str, n: int = 5, parts: int = 4) -> DataFrame:
+    """The hot-items ranking computed by the exact stream over the log fed in arrival order.
+
+    The log is appended to a file-stream source in ``parts`` ranges of
+    ``seq``; each micro-batch carries the highest event time and the open
+    windows' counts, ranks the windows that closed, and the windows still open
+    at the end are ranked last.  The rows equal :func:`hot_items`.
+    """
+    from clickpulse.session import scratch_path
+    from clickpulse.sources.tables import USER_BEHAVIOR
+    from clickpulse.streaming.arrivals import arrival_parts
+    from clickpulse.streaming.hot_items_exact import exact_hot_items_stream, flush_open_windows
+    from clickpulse.streaming.jobs import idempotent_batch_writer
+
+    base = scratch_path(spark, "hot-items-stream")
+    source, out, state = f"{base}/source", f"{base}/rankings", f"{base}/state"
+    log = read_table(spark, tables_dir, "user_behavior")
+    for _ in arrival_parts(log, source, parts):
+        stream = spark.readStream.schema(USER_BEHAVIOR).option("maxFilesPerTrigger", 1).parquet(source)
+        exact_hot_items_stream(stream, idempotent_batch_writer(out), f"{base}/checkpoint", state, n).awaitTermination()
+    closed = spark.read.parquet(out).drop("batch_id") if _exists(spark, out) else None
+    remaining = flush_open_windows(spark, state, n)
+    return remaining if closed is None else closed.unionByName(remaining)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    from pyspark.sql.utils import AnalysisException
+
+    try:
+        spark.read.parquet(path)
+    except AnalysisException:
+        return False
+    return True
+
+
 def hot_items_report(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """Printable ranking text of the hottest items, one row per window."""
     return ranking_report(hot_items(spark, tables_dir, n), key="item_id", label="item_id")

@@ -13,8 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.utils import AnalysisException
+
 from clickpulse.session import scratch_path
 from clickpulse.sources.tables import READINGS, read_table
+from clickpulse.streaming.arrivals import arrival_parts
 from clickpulse.streaming.jobs import idempotent_batch_writer, latest_per_key, sensor_counts_stream
 
 
@@ -33,13 +36,10 @@ def resumable_sensor_counts(spark: SparkSession, tables_dir: str, parts: int = 2
     base = scratch_path(spark, "resumable-sensor-counts")
     source, checkpoint, output = f"{base}/source", f"{base}/checkpoint", f"{base}/output"
     readings = read_table(spark, tables_dir, "readings")
-    bounds = readings.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-    lo, hi = bounds["lo"], bounds["hi"]
-    if lo is None:
-        return spark.createDataFrame([], "id string, cnt bigint")
-    step = (hi - lo) // parts + 1
-    for k in range(parts):
-        part = readings.where((F.col("seq") >= lo + k * step) & (F.col("seq") < lo + (k + 1) * step))
-        part.write.mode("append").parquet(source)
+    for _ in arrival_parts(readings, source, parts):
         run_until_caught_up(spark, source, checkpoint, output)
+    try:
+        spark.read.parquet(output)
+    except AnalysisException:
+        return spark.createDataFrame([], "id string, cnt bigint")
     return latest_per_key(spark, output, "id").select("id", F.col("cnt").cast("long").alias("cnt"))

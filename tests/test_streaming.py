@@ -209,3 +209,22 @@ def test_unique_visitors_stream_chains_aggregations(spark, scratch):
         if b == "pv":
             users.setdefault((ts * 1000 // 3_600_000 + 1) * 3_600_000, set()).add(user)
     assert_same_rows(spark.read.parquet(out).collect(), [("uv", e, len(u)) for e, u in users.items()])
+
+
+def test_exact_hot_items_stream_equals_batch(spark, data_root, scratch):
+    from clickpulse.plans import behavior
+    from clickpulse.streaming import hot_items_exact
+
+    folder = os.path.join(data_root, "sf0.01")
+    log = spark.read.parquet(f"{folder}/user_behavior.parquet")
+    src = f"{scratch}/src"
+    _ordered_files(spark, log, src, parts=6)
+    stream = spark.readStream.schema(USER_BEHAVIOR).option("maxFilesPerTrigger", 1).parquet(src)
+    out, state = f"{scratch}/out", f"{scratch}/state"
+    hot_items_exact.exact_hot_items_stream(stream, jobs.idempotent_batch_writer(out), f"{scratch}/ckpt",
+                                           state).awaitTermination()
+    emitted = spark.read.parquet(out).drop("batch_id").unionByName(hot_items_exact.flush_open_windows(spark, state))
+    assert_same_rows(emitted.collect(), behavior.hot_items(spark, folder).collect())
+    # One final ranking per window: no window is ranked by two batches.
+    assert spark.read.parquet(out).groupBy("window_end").agg(F.countDistinct("batch_id").alias("b")) \
+                .where("b > 1").count() == 0
