@@ -21,7 +21,7 @@ JOBS = {
                     "item_view_counts", "page_views", "item_window_views", "unique_visitors", "unique_visitors_cumulative",
                     "unique_visitors_bitmap", "unique_visitors_approx", "unique_visitors_per_event",
                     "partition_skew_report"]),
-        (pages, ["hot_pages", "hot_pages_late_rows", "hot_pages_report", "page_window_counts", "parse_access_log",
+        (pages, ["hot_pages", "hot_pages_streamed", "hot_pages_late_rows", "hot_pages_report", "page_window_counts", "parse_access_log",
                  "access_log_quarantine"]),
         (marketing, ["channel_counts", "marketing_json_lines"]),
         (text, ["word_count", "running_word_count", "line_length", "explode_fields"]),

@@ -1,4 +1,4 @@
-"""The hot-items ranking on a stream with the exact per-row lateness rule.
+"""Hot-items and hot-pages rankings on a stream with the exact per-row lateness rule.
 
 Each micro-batch (through ``foreachBatch``):
 
@@ -47,47 +47,81 @@ def _latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame |
     return stored.where(F.col("batch_id") == max(ids)).drop("batch_id")
 
 
-def rank_windows(counts: DataFrame, n: int = 5) -> DataFrame:
-    ranked = top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col("item_id").asc()], n)
-    return ranked.select("item_id", "window_end", "cnt", "row_num")
+def rank_windows(counts: DataFrame, n: int = 5, key: str = "item_id") -> DataFrame:
+    ranked = top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col(key).asc()], n)
+    return ranked.select(key, "window_end", "cnt", "row_num")
 
 
-def exact_hot_items_stream(log: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, state: str,
-                           n: int = 5, available_now: bool = True):
-    """Start the exact streaming hot-items job; ``sink(rankings, batch_id)`` gets each batch's final windows."""
+def exact_ranking_stream(stream: DataFrame, prepare: Callable[[DataFrame], DataFrame], key: str, size: int,
+                         slide: int, allowance: int, sink: Callable[[DataFrame, int], None], checkpoint: str,
+                         state: str, n: int, available_now: bool = True):
+    """Top ``n`` keys per sliding window on a stream, with the exact per-row lateness rule.
+
+    ``prepare(batch)`` returns ``seq``, ``key``, event time ``t`` (ms) and
+    ``counted``: every row with a time feeds the highest time ``M``, and
+    counted rows count in the windows ending after ``M - allowance``.  A window
+    is final once ``M - allowance`` reaches its end.
+    """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev_max = _latest_before(spark, f"{state}/max", batch_id)
         carried = prev_max.first()["m"] if prev_max is not None else None
-        rows = batch.select("seq", "item_id", "behavior", (F.col("ts") * F.lit(1000)).alias("t"))
-        rows = with_exact_prior_max(rows, "t", carried, name="bound")
-        views = rows.where(F.col("t").isNotNull() & (F.col("behavior") == F.lit("pv")))
-        new_counts = sliding_counts(views, ["item_id"], "t", HOUR, FIVE_MINUTES, bound="bound")
+        rows = with_exact_prior_max(prepare(batch), "t", carried, name="m")
+        rows = rows.withColumn("bound", F.col("m") - F.lit(allowance))
+        new_counts = sliding_counts(rows.where("counted"), [key], "t", size, slide, bound="bound")
         open_before = _latest_before(spark, f"{state}/open", batch_id)
         if open_before is not None:
             new_counts = new_counts.unionByName(open_before)
-        counts = new_counts.select("item_id", "window_end", F.col("cnt").cast("long").alias("cnt")) \
-                           .groupBy("item_id", "window_end").agg(F.sum("cnt").cast("long").alias("cnt"))
-        top = batch.agg(F.max(F.col("ts") * F.lit(1000)).alias("m")).first()["m"]
+        counts = new_counts.select(key, "window_end", F.col("cnt").cast("long").alias("cnt")) \
+                           .groupBy(key, "window_end").agg(F.sum("cnt").cast("long").alias("cnt"))
+        top = prepare(batch).agg(F.max("t").alias("m")).first()["m"]
         m = max(x for x in (carried, top) if x is not None) if (carried is not None or top is not None) else None
         counts = counts.persist()  # ranked, kept open and written: computed once per batch
         try:
-            closed = F.lit(m).isNotNull() & (F.col("window_end") <= F.lit(m))
-            sink(rank_windows(counts.where(closed), n), batch_id)
+            closed = F.lit(m).isNotNull() & (F.col("window_end") <= F.lit(m) - F.lit(allowance))
+            sink(rank_windows(counts.where(closed), n, key), batch_id)
             counts.where(~closed).write.mode("overwrite").parquet(f"{state}/open/batch_id={batch_id}")
         finally:
             counts.unpersist()
         spark.createDataFrame([(m,)], "m long").write.mode("overwrite").parquet(f"{state}/max/batch_id={batch_id}")
 
-    writer = log.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
-def flush_open_windows(spark: SparkSession, state: str, n: int = 5) -> DataFrame:
+def _behavior_rows(batch: DataFrame) -> DataFrame:
+    return batch.select("seq", "item_id", (F.col("ts") * F.lit(1000)).alias("t"),
+                        (F.col("ts").isNotNull() & (F.col("behavior") == F.lit("pv"))).alias("counted"))
+
+
+def exact_hot_items_stream(log: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, state: str,
+                           n: int = 5, available_now: bool = True):
+    """Start the exact streaming hot-items job; ``sink(rankings, batch_id)`` gets each batch's final windows."""
+    return exact_ranking_stream(log, _behavior_rows, "item_id", HOUR, FIVE_MINUTES, 0, sink, checkpoint, state, n,
+                                available_now)
+
+
+def _page_rows(batch: DataFrame) -> DataFrame:
+    from clickpulse.sources.access_log import is_page_request, parse_access_log
+
+    requests, _ = parse_access_log(batch)
+    return requests.select("seq", "url", F.col("ts").alias("t"),
+                           is_page_request(F.col("method"), F.col("url")).alias("counted"))
+
+
+def exact_hot_pages_stream(lines: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, state: str,
+                           n: int = 3, delay_ms: int = 1_000, lateness_ms: int = 60_000, available_now: bool = True):
+    """Start the exact streaming hot-pages job (one-second delay, one-minute lateness)."""
+    return exact_ranking_stream(lines, _page_rows, "url", 30 * 60_000, 60_000, delay_ms + lateness_ms, sink,
+                                checkpoint, state, n, available_now)
+
+
+def flush_open_windows(spark: SparkSession, state: str, n: int = 5, key: str = "item_id",
+                       key_type: str = "long") -> DataFrame:
     """Rankings of the windows still open when the input ended."""
     open_now = _latest_before(spark, f"{state}/open", 1 << 62)
     if open_now is None:
-        return spark.createDataFrame([], "item_id long, window_end long, cnt long, row_num int")
-    return rank_windows(open_now, n)
+        return spark.createDataFrame([], f"{key} {key_type}, window_end long, cnt long, row_num int")
+    return rank_windows(open_now, n, key)
