@@ -25,28 +25,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from clickpulse.operators.ranking import top_n
 from clickpulse.operators.windows import sliding_counts
 from clickpulse.streaming.lateness import with_exact_prior_max
+from clickpulse.streaming.state_folders import latest_before, write_state
 
 HOUR = 3_600_000
 FIVE_MINUTES = 300_000
 
 
-def _latest_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    """The state written by the latest batch before ``batch_id``, if any."""
-    try:
-        stored = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    ids = [r[0] for r in stored.select("batch_id").distinct().where(F.col("batch_id") < batch_id).collect()]
-    if not ids:
-        return None
-    return stored.where(F.col("batch_id") == max(ids)).drop("batch_id")
-
-
 def rank_windows(counts: DataFrame, n: int = 5, key: str = "item_id") -> DataFrame:
     ranked = top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col(key).asc()], n)
     return ranked.select(key, "window_end", "cnt", "row_num")
@@ -64,26 +52,28 @@ def exact_ranking_stream(stream: DataFrame, prepare: Callable[[DataFrame], DataF
     """
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        prev_max = _latest_before(spark, f"{state}/max", batch_id)
+        prev_max = latest_before(spark, f"{state}/max", batch_id)
         carried = prev_max.first()["m"] if prev_max is not None else None
-        rows = with_exact_prior_max(prepare(batch), "t", carried, name="m")
+        prepared = prepare(batch).persist()  # read and parsed once per batch
+        rows = with_exact_prior_max(prepared, "t", carried, name="m")
         rows = rows.withColumn("bound", F.col("m") - F.lit(allowance))
         new_counts = sliding_counts(rows.where("counted"), [key], "t", size, slide, bound="bound")
-        open_before = _latest_before(spark, f"{state}/open", batch_id)
+        open_before = latest_before(spark, f"{state}/open", batch_id)
         if open_before is not None:
             new_counts = new_counts.unionByName(open_before)
         counts = new_counts.select(key, "window_end", F.col("cnt").cast("long").alias("cnt")) \
                            .groupBy(key, "window_end").agg(F.sum("cnt").cast("long").alias("cnt"))
-        top = prepare(batch).agg(F.max("t").alias("m")).first()["m"]
+        top = prepared.agg(F.max("t").alias("m")).first()["m"]
         m = max(x for x in (carried, top) if x is not None) if (carried is not None or top is not None) else None
         counts = counts.persist()  # ranked, kept open and written: computed once per batch
         try:
             closed = F.lit(m).isNotNull() & (F.col("window_end") <= F.lit(m) - F.lit(allowance))
             sink(rank_windows(counts.where(closed), n, key), batch_id)
-            counts.where(~closed).write.mode("overwrite").parquet(f"{state}/open/batch_id={batch_id}")
+            write_state(counts.where(~closed), f"{state}/open", batch_id)
         finally:
             counts.unpersist()
-        spark.createDataFrame([(m,)], "m long").write.mode("overwrite").parquet(f"{state}/max/batch_id={batch_id}")
+            prepared.unpersist()
+        write_state(spark.createDataFrame([(m,)], "m long"), f"{state}/max", batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
     if available_now:
@@ -121,7 +111,7 @@ def exact_hot_pages_stream(lines: DataFrame, sink: Callable[[DataFrame, int], No
 def flush_open_windows(spark: SparkSession, state: str, n: int = 5, key: str = "item_id",
                        key_type: str = "long") -> DataFrame:
     """Rankings of the windows still open when the input ended."""
-    open_now = _latest_before(spark, f"{state}/open", 1 << 62)
+    open_now = latest_before(spark, f"{state}/open", 1 << 62)
     if open_now is None:
         return spark.createDataFrame([], f"{key} {key_type}, window_end long, cnt long, row_num int")
     return rank_windows(open_now, n, key)

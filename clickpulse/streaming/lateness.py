@@ -17,18 +17,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from clickpulse.operators.running import prior_max
 from clickpulse.operators.windows import tumbling_end
+from clickpulse.streaming.state_folders import latest_before, write_state
 
 
 def _carried_max(spark, state_path: str, batch_id: int):
-    try:
-        state = spark.read.parquet(state_path)
-    except AnalysisException:
-        return None
-    return state.where(F.col("batch_id") < batch_id).agg(F.max("m")).first()[0]
+    state = latest_before(spark, state_path, batch_id)
+    return state.first()["m"] if state is not None else None
 
 
 def with_exact_prior_max(batch: DataFrame, value: str, carried, name: str = "m") -> DataFrame:
@@ -48,8 +45,7 @@ def lateness_stream(stream: DataFrame, value: str, transform: Callable[[DataFram
         sink(transform(with_exact_prior_max(batch, value, carried)), batch_id)
         top = batch.agg(F.max(value).alias("m")).first()["m"]
         m = max(x for x in (carried, top) if x is not None) if (carried is not None or top is not None) else None
-        (spark.createDataFrame([(batch_id, m)], "batch_id long, m long")
-              .write.mode("overwrite").parquet(f"{state_path}/batch_id={batch_id}"))
+        write_state(spark.createDataFrame([(m,)], "m long"), state_path, batch_id)
 
     writer = stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(each_batch)
     if available_now:
