@@ -134,6 +134,17 @@ COUNT_AVERAGE_CHANGELOG = KeyedStep(_count_average_changelog,
                                     "cnt long, total double, n long", ("id", "seq", "temperature"))
 
 
+def _top_two(rows: pd.DataFrame, state, n: int = 2):
+    temps = sorted((list(state[0]) if state else []) + list(rows["temperature"].dropna().astype(float)),
+                   reverse=True)[:n]
+    ident = rows["id"].iloc[0]
+    out = pd.DataFrame({"id": [ident] * len(temps), "rank": list(range(1, len(temps) + 1)), "temperature": temps})
+    return out, (temps,)
+
+
+TOP_TWO = KeyedStep(_top_two, "id string, rank int, temperature double", "top array<double>", ("id", "seq", "temperature"))
+
+
 def timer_followups_stream(stream: DataFrame, delay_ms: int = 10, watermark_delay: str = "1 second") -> DataFrame:
     """Follow-up events from event-time timers set ``delay_ms`` after each reading.
 

@@ -113,3 +113,16 @@ def test_keyed_state_profile_stream_equals_batch(spark, arrivals, scratch):
     expected = sensors.keyed_state_profile(spark, folder).select("id", "cnt", "recent_temperatures", "last_by_tag")
     norm = [(r[0], r[1], r[2], r[3] or {}) for r in expected.collect()]
     assert_same_rows(got.collect(), norm)
+
+
+def test_top_two_stream_ends_at_batch_ranking(spark, arrivals, scratch):
+    folder, src = arrivals
+    stream = spark.readStream.schema(READINGS).option("maxFilesPerTrigger", 1).parquet(src)
+    got = _run(spark, keyed_state.run_keyed(stream.where(F.col("id").isNotNull()), keyed_state.TOP_TWO), scratch)
+    # Each micro-batch re-emits a sensor's ranking; ranked values only rise, so the last is the largest.
+    final = {}
+    for r in got.collect():
+        key = (r["id"], r["rank"])
+        final[key] = max(final.get(key, r["temperature"]), r["temperature"])
+    expected = {(r["id"], r["rank"]): r["temperature"] for r in sensors.table_agg_top2(spark, folder).collect()}
+    assert final == expected

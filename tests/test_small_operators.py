@@ -56,3 +56,14 @@ def test_user_function_registration(spark):
     udfs.register_table_function(spark, "pieces", Pieces)
     assert spark.sql("SELECT twice(21) AS x").first()["x"] == 42
     assert [r[0] for r in spark.sql("SELECT * FROM pieces('a-b')").collect()] == ["a", "b"]
+
+
+def test_latest_state_folder(spark, scratch):
+    from clickpulse.streaming.state_folders import latest_before, write_state
+
+    assert latest_before(spark, f"{scratch}/state", 5) is None
+    for n in (0, 2, 7):
+        write_state(spark.createDataFrame([(n,)], "m long"), f"{scratch}/state", n)
+    assert latest_before(spark, f"{scratch}/state", 5).first()["m"] == 2
+    assert latest_before(spark, f"{scratch}/state", 0) is None
+    assert latest_before(spark, f"{scratch}/state", 100).first()["m"] == 7
