@@ -84,3 +84,16 @@ def test_jdbc_upsert_is_idempotent(spark, data_root):
                          column_types="sensor_id VARCHAR(64)")
         got = sorted(tuple(r) for r in spark.read.jdbc(url, "SENSOR_TEMPERATURE").collect())
         assert got == expected
+
+
+def test_split_outputs_written_in_one_pass(spark, data_root, scratch):
+    folder = os.path.join(data_root, "sf0.01")
+    tagged = sensors.split_stream(spark, folder)
+    sensors.write_split_outputs(tagged, scratch)
+    high = spark.read.parquet(f"{scratch}/tag=high")
+    low = spark.read.parquet(f"{scratch}/tag=low")
+    readings = spark.read.parquet(f"{folder}/readings.parquet")
+    assert high.count() == readings.where("temperature > 37").count()
+    assert low.count() == readings.count() - high.count()
+    assert high.where("NOT (temperature > 37)").count() == 0
+    assert low.where("temperature > 37").count() == 0
