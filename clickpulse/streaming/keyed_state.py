@@ -142,7 +142,8 @@ def _top_two(rows: pd.DataFrame, state, n: int = 2):
     return out, (temps,)
 
 
-TOP_TWO = KeyedStep(_top_two, "id string, rank int, temperature double", "top array<double>", ("id", "seq", "temperature"))
+TOP_TWO = KeyedStep(_top_two, "id string, rank int, temperature double", "top array<double>",
+                    ("id", "seq", "temperature"))
 
 
 def timer_followups_stream(stream: DataFrame, delay_ms: int = 10, watermark_delay: str = "1 second") -> DataFrame:
