@@ -14,32 +14,31 @@ import sys
 
 from clickpulse.plans import behavior, connectors, marketing, pages, resumable, sensors, text, user_functions
 
-JOBS = {
-    name: getattr(module, name)
-    for module, names in [
-        (behavior, ["hot_items", "hot_items_sql", "hot_items_report", "hot_items_retract_stream", "hot_items_streamed",
-                    "item_view_counts", "page_views", "item_window_views", "unique_visitors", "unique_visitors_cumulative",
-                    "unique_visitors_bitmap", "unique_visitors_approx", "unique_visitors_per_event",
-                    "partition_skew_report"]),
-        (pages, ["hot_pages", "hot_pages_streamed", "hot_pages_late_rows", "hot_pages_report", "page_window_counts", "parse_access_log",
-                 "access_log_quarantine"]),
-        (marketing, ["channel_counts", "marketing_json_lines"]),
-        (text, ["word_count", "running_word_count", "line_length", "explode_fields"]),
-        (connectors, ["ingest_sensor_lines", "sensor_lines_quarantine", "kafka_json_ingest", "kafka_json_rejects",
-                      "sensor_json_relay", "sensor_upsert_documents", "sensor_text_messages", "sensor_index_documents"]),
-        (sensors, ["filter_threshold", "split_stream", "connect_streams", "union_high_low_all", "select_sensor_rows",
-                   "group_count_avg", "table_agg_top2", "latest_temperature_hash", "sensor_temperature_upsert",
-                   "export_sensor_csv", "running_count", "rolling_max_by", "rolling_reduce", "jump_alert",
-                   "rising_alert", "keyed_timer_followups", "keyed_state_profile", "group_stats_changelog",
-                   "event_time_watermark", "moving_stats", "sliding_count_window", "tumbling_count_window",
-                   "session_window", "late_reading_tags", "window_counts_with_lateness", "tumbling_max_by",
-                   "tumbling_max_by_late_rows", "tumbling_stats", "processing_time_window"]),
-        (user_functions, ["sensor_id_hash", "split_sensor_id", "udaf_average_temperature", "reading_map_roundtrip",
-                          "map_with_task_setup"]),
-        (resumable, ["resumable_sensor_counts"]),
-    ]
-    for name in names
+_NAMES = {
+    behavior: ["hot_items", "hot_items_sql", "hot_items_report", "hot_items_retract_stream", "hot_items_streamed",
+               "item_view_counts", "page_views", "item_window_views", "unique_visitors",
+               "unique_visitors_cumulative", "unique_visitors_bitmap", "unique_visitors_approx",
+               "unique_visitors_per_event", "partition_skew_report"],
+    pages: ["hot_pages", "hot_pages_streamed", "hot_pages_late_rows", "hot_pages_report", "page_window_counts",
+            "parse_access_log", "access_log_quarantine"],
+    marketing: ["channel_counts", "marketing_json_lines"],
+    text: ["word_count", "running_word_count", "line_length", "explode_fields"],
+    connectors: ["ingest_sensor_lines", "sensor_lines_quarantine", "kafka_json_ingest", "kafka_json_rejects",
+                 "sensor_json_relay", "sensor_upsert_documents", "sensor_text_messages",
+                 "sensor_index_documents"],
+    sensors: ["filter_threshold", "split_stream", "connect_streams", "union_high_low_all", "select_sensor_rows",
+              "group_count_avg", "table_agg_top2", "latest_temperature_hash", "sensor_temperature_upsert",
+              "export_sensor_csv", "running_count", "rolling_max_by", "rolling_reduce", "jump_alert",
+              "rising_alert", "keyed_timer_followups", "keyed_state_profile", "group_stats_changelog",
+              "event_time_watermark", "moving_stats", "sliding_count_window", "tumbling_count_window",
+              "session_window", "late_reading_tags", "window_counts_with_lateness", "tumbling_max_by",
+              "tumbling_max_by_late_rows", "tumbling_stats", "processing_time_window"],
+    user_functions: ["sensor_id_hash", "split_sensor_id", "udaf_average_temperature", "reading_map_roundtrip",
+                     "map_with_task_setup"],
+    resumable: ["resumable_sensor_counts"],
 }
+#: Every job by name.
+JOBS = {name: getattr(module, name) for module, names in _NAMES.items() for name in names}
 
 
 def main(argv: list[str] | None = None, spark=None) -> int:
