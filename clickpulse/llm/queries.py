@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import decontamination, licences, mixing, secrets, simhash
+from clickpulse.llm import decontamination, language, licences, mixing, secrets, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -48,3 +48,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of each document and the smallest id among its near duplicates."""
     found = simhash.near_duplicates(_table(spark, folder, "documents"))
     return found.select("doc_id", simhash.hex_digits(F.col("fingerprint")).alias("fingerprint"), "component_id")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of each document, learnt from two thirds of the labelled ones."""
+    documents = _table(spark, folder, "documents")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = language.learn(documents, usable=~held_out)
+    return (language.identify(documents.select("doc_id", "text", held_out.alias("held_out")), model, ("doc_id", "held_out")))
