@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import decontamination, language, licences, mixing, secrets, simhash
+from clickpulse.llm import decontamination, language, licences, mixing, neighbours, secrets, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +56,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     model = language.learn(documents, usable=~held_out)
     return (language.identify(documents.select("doc_id", "text", held_out.alias("held_out")), model, ("doc_id", "held_out")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest other vectors, by inner product, of every vector whose id is divisible by 20."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
