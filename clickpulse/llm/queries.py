@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import decontamination, language, licences, mixing, neighbours, secrets, simhash
+from clickpulse.llm import decontamination, language, licences, mixing, neighbours, passages, secrets, simhash
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +61,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest other vectors, by inner product, of every vector whose id is divisible by 20."""
     return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once passages of 35 words that occur again are removed."""
+    return passages.remove_passages(_table(spark, folder, "documents")).drop("kept")
