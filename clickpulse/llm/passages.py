@@ -51,17 +51,24 @@ def lone_word_windows(packed: list[bytes], anchors: list[int], windows: list[int
 WORDS = Symbols(WINDOW_WORDS, GRAM_WORDS, WORD_BYTES.findall, word_hashes, b" ".join)
 
 
+def _kept(words: list[bytes], removed: np.ndarray) -> bytes:
+    return b" ".join([w for w, gone in zip(words, removed.tolist()) if not gone] if removed.any() else words)
+
+
 def _digest(words: list[bytes], removed: np.ndarray) -> tuple:
-    kept = [w for w, gone in zip(words, removed.tolist()) if not gone] if removed.any() else words
-    return len(words), len(words) - len(kept), hashlib.sha256(b" ".join(kept)).hexdigest(), b" ".join(kept).decode("utf-8", "surrogatepass")
+    return len(words), int(removed.sum()), hashlib.sha256(_kept(words, removed)).hexdigest()
 
 
-def remove_passages(documents: DataFrame) -> DataFrame:
-    """``doc_id, n_words, n_removed, kept_sha256, kept`` for every row of ``documents``.
+def remove_passages(documents: DataFrame, texts: bool = True) -> DataFrame:
+    """``doc_id, n_words, n_removed, kept_sha256`` for every row of ``documents``, and ``kept`` if ``texts``.
 
     A word goes if a window of 35 consecutive words that covers it also starts
     anywhere else, in the same document or another.  ``kept`` joins the other
     words by one space.  Null and empty texts, and texts of fewer words than a
     window, lose nothing.
     """
-    return without_repeats(documents, WORDS, lone_word_windows, _digest, "n_words bigint, n_removed bigint, kept_sha256 string, kept string")
+    schema = "n_words bigint, n_removed bigint, kept_sha256 string"
+    if texts:
+        return without_repeats(documents, WORDS, lone_word_windows, lambda words, removed: (
+            *_digest(words, removed), _kept(words, removed).decode("utf-8", "surrogatepass")), f"{schema}, kept string")
+    return without_repeats(documents, WORDS, lone_word_windows, _digest, schema)

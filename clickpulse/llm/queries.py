@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import decontamination, language, licences, mixing, neighbours, passages, secrets, simhash
+from clickpulse.llm import decontamination, language, licences, mixing, neighbours, passages, secrets, simhash, substrings
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -65,4 +65,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once passages of 35 words that occur again are removed."""
-    return passages.remove_passages(_table(spark, folder, "documents")).drop("kept")
+    return passages.remove_passages(_table(spark, folder, "documents"), texts=False)
+
+
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document once strings of 400 bytes that occur again are removed."""
+    return substrings.remove_substrings(_table(spark, folder, "documents"), texts=False)
