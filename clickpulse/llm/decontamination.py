@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickpulse.llm.text import bound
+from clickpulse.llm.text import bound, marked_rows
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
@@ -77,3 +77,9 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, containment: float
             .select("doc_id", "text_hash", "item_id", F.size("shingles").alias("item_size"), held.alias("shared"))
             .withColumn("containment", F.col("shared") / F.col("item_size"))
             .where(F.col("containment") >= containment - 1e-9))
+
+
+def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that hold no benchmark item."""
+    leaks = leaked_items(documents, benchmark).select("doc_id", "text_hash", F.lit(True).alias("mark")).distinct()
+    return marked_rows(documents, leaks).where("_mark IS NULL").drop("_mark")

@@ -124,15 +124,15 @@ def learn(documents: DataFrame, usable: Column | bool = True) -> KernelModel | N
     return fit(sorted(((r["lang"], np.array(r["grams"])) for r in rows), key=lambda s: (s[0], s[1].tobytes())))
 
 
-def identify(documents: DataFrame, model: KernelModel | None, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` of ``documents`` with ``lang_pred`` and ``score``.
+def identify(documents: DataFrame, model: KernelModel | None, keep: tuple[str, ...] = ("doc_id",), prefix: str = "") -> DataFrame:
+    """The columns ``keep`` of ``documents`` with ``lang_pred`` and ``score``, their names prefixed.
 
     Only the text decides.  Null texts and texts without letters are ``und`` with
     score 0, and so is everything if there was nothing to learn from.
     """
-    rows = documents.select(*keep, F.col("text").alias("_text"))
+    kept = [F.col(f"`{name}`") for name in keep]
     if model is None:
-        return rows.select(*keep, F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return documents.select(*kept, F.lit(UNDETERMINED).alias(f"{prefix}lang_pred"), F.lit(0.0).alias(f"{prefix}score"))
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def scan(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -145,4 +145,5 @@ def identify(documents: DataFrame, model: KernelModel | None, keep: tuple[str, .
             yield pd.DataFrame({"lang_pred": names, "score": scores})
 
     judge = F.pandas_udf(scan, "lang_pred string, score double")
-    return rows.select(*keep, judge("_text").alias("_found")).select(*keep, "_found.lang_pred", "_found.score")
+    return (documents.select(*kept, judge("text").alias("_found"))
+            .select(*kept, F.col("_found.lang_pred").alias(f"{prefix}lang_pred"), F.col("_found.score").alias(f"{prefix}score")))

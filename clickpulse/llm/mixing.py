@@ -106,6 +106,12 @@ def with_copies(sized: DataFrame, plan: DataFrame, max_copies: float) -> DataFra
             .drop("whole", "rank", "slice", "cut_slice", "cut_rank", "rate"))
 
 
+def _planned(sized: DataFrame, weights: tuple[float, ...], total_ratio: float, max_copies: int) -> DataFrame:
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    targets = source_targets(cycled_weights(sizes, weights), total_ratio, max_copies)
+    return materialize(copies_plan(sized, targets, max_copies))
+
+
 def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_ratio: float = 1.5,
                 max_copies: int = 2) -> DataFrame:
     """``doc_id, source, size, draw, source_size, target, copies`` for every row of ``documents``.
@@ -114,10 +120,20 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), to
     adds no words.  A null source is a source of its own.  No rows give no rows.
     """
     sized = materialize(measured(documents))
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(cycled_weights(sizes, weights), total_ratio, max_copies)
-    plan = materialize(copies_plan(sized, targets, max_copies))
-    return with_copies(sized, plan, max_copies)
+    return with_copies(sized, _planned(sized, weights, total_ratio, max_copies), max_copies)
+
+
+def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), total_ratio: float = 1.5,
+                    max_copies: int = 2) -> DataFrame:
+    """The mix itself: the rows of ``documents``, each as often as it is taken, numbered by ``copy`` from 1.
+
+    The plan has one row per source, so texts are not shuffled.
+    """
+    plan = _planned(materialize(measured(documents)), weights, total_ratio, max_copies)
+    whole = F.struct(*[F.col(f"`{name}`") for name in documents.columns]).alias("_whole")
+    rows = documents.select(whole, F.col("source").alias("source"), word_count(F.col("text")).alias("size"), uniform(F.col("doc_id"), F.col("text")).alias("draw"))
+    taken = with_copies(rows, plan, max_copies).where("copies > 0")
+    return taken.select("_whole", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")).select("_whole.*", F.col("_copy").alias("copy"))
 
 
 def _ranked(rows: DataFrame, max_copies: float) -> DataFrame:

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import decontamination, language, licences, mixing, neighbours, passages, secrets, simhash, substrings
+from clickpulse.llm import decontamination, language, licences, mixing, neighbours, passages, pseudonyms, secrets, simhash, substrings
+
+
+#: Links pseudonyms across runs of the query; jobs on real data pass a secret key of their own.
+OPEN_KEY = b"pseudonyms of the sample tables"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -71,3 +75,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document once strings of 400 bytes that occur again are removed."""
     return substrings.remove_substrings(_table(spark, folder, "documents"), texts=False)
+
+
+def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text with personal numbers and dates replaced by pseudonyms of the same format."""
+    return pseudonyms.pseudonymise(_table(spark, folder, "documents"), OPEN_KEY)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickpulse.llm.text import marked_rows
 from clickpulse.session import materialize
 
 #: Patterns by kind, in the order that breaks ties between spans that start together.
@@ -103,3 +104,11 @@ def masked(text: Column, spans: Column, mask: str = "[SECRET]") -> Column:
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
     return F.aggregate(spans, start, step, lambda s: F.concat(F.array_join(s["out"], ""), F.substring(text, s["at"] + 1, F.length(text))))
+
+
+def mask_live_secrets(documents: DataFrame) -> DataFrame:
+    """The rows of ``documents`` with every live credential in ``text`` replaced by a mask."""
+    live = (find_secrets(documents).select("doc_id", "text_hash", F.filter("secrets", lambda s: s["live"]).alias("mark"))
+            .where(F.size("mark") > 0).dropDuplicates(["doc_id", "text_hash"]))
+    text = F.when(F.col("_mark").isNull(), F.col("text")).otherwise(masked(F.col("text"), F.col("_mark")))
+    return marked_rows(documents, live).withColumn("text", text).drop("_mark")

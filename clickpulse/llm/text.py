@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Words as runs of anything but the six ASCII white-space characters.
@@ -38,3 +38,13 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     functions that run per array element; a bound value stays outside them.
     """
     return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def marked_rows(documents: DataFrame, marks: DataFrame) -> DataFrame:
+    """All rows and columns of ``documents``, with ``_mark`` from ``marks`` where id and text agree.
+
+    ``marks`` has ``doc_id, text_hash, mark``, at most one row per pair.  Null ids match null ids.
+    """
+    names = marks.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("_own_id"), F.col("text_hash").alias("_own_hash"), F.col("mark").alias("_mark"))
+    keyed = documents.withColumns({"_own_id": F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "_own_hash": F.xxhash64("text")})
+    return keyed.join(names, ["_own_id", "_own_hash"], "left").drop("_own_id", "_own_hash")
