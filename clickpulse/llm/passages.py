@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from itertools import compress
 
 import numpy as np
 import xxhash
@@ -39,7 +40,7 @@ def window_ranks(words: list[bytes], window: int) -> np.ndarray:
     return ranks
 
 
-def lone_word_windows(packed: list[bytes], anchors: list[int], windows: list[int], copies: list[int], window: int = WINDOW_WORDS) -> list[np.ndarray]:
+def lone_word_windows(packed: list[bytes], minimisers: list[int], anchors: list[int], windows: list[int], copies: list[int], window: int = WINDOW_WORDS) -> list[np.ndarray]:
     pieces = [p.split(b" ") for p in packed]
     ranks = window_ranks([w for p in pieces for w in p], window)
     starts = np.concatenate([[0], np.cumsum([len(p) for p in pieces])])
@@ -51,12 +52,12 @@ def lone_word_windows(packed: list[bytes], anchors: list[int], windows: list[int
 WORDS = Symbols(WINDOW_WORDS, GRAM_WORDS, WORD_BYTES.findall, word_hashes, b" ".join)
 
 
-def _kept(words: list[bytes], removed: np.ndarray) -> bytes:
-    return b" ".join([w for w, gone in zip(words, removed.tolist()) if not gone] if removed.any() else words)
+def _kept(words: list[bytes], removed: np.ndarray | None) -> bytes:
+    return b" ".join(words if removed is None else list(compress(words, (~removed).tolist())))
 
 
-def _digest(words: list[bytes], removed: np.ndarray) -> tuple:
-    return len(words), int(removed.sum()), hashlib.sha256(_kept(words, removed)).hexdigest()
+def _digest(words: list[bytes], removed: np.ndarray | None) -> tuple:
+    return len(words), 0 if removed is None else int(removed.sum()), hashlib.sha256(_kept(words, removed)).hexdigest()
 
 
 def remove_passages(documents: DataFrame, texts: bool = True) -> DataFrame:

@@ -27,7 +27,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.session import materialize
@@ -97,28 +97,33 @@ def encoded(text: str | None) -> bytes:
 
 
 def cut(documents: DataFrame, symbols: Symbols) -> DataFrame:
-    """One row per piece; ``one, two`` name the text it comes from by 128 bits of hash."""
+    """One row per piece; ``id, hash`` name the row it comes from."""
     names = ["minimiser", "content", "start", "windows", "anchor"]
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for one, two, text in zip(batch["one"], batch["two"], batch["text"]):
+            found, sizes = [np.empty((5, 0), np.int64)], np.zeros(len(batch), np.int64)
+            for place, text in enumerate(batch["text"]):
                 sequence = symbols.split(encoded(text))
                 if len(sequence) >= symbols.window:
-                    for rows in pieces_of(symbols.hashes(sequence), symbols.window, symbols.gram):
-                        yield pd.DataFrame(dict(zip(names, rows)) | {"one": one, "two": two})
+                    rows = list(pieces_of(symbols.hashes(sequence), symbols.window, symbols.gram))
+                    found += rows
+                    sizes[place] = sum(r.shape[1] for r in rows)
+            yield pd.DataFrame(dict(zip(names, np.concatenate(found, axis=1)))
+                               | {name: np.repeat(batch[name].to_numpy(), sizes) for name in ("id", "hash")})
 
-    return keyed(documents).select("one", "two", "text").mapInPandas(
-        scan, "minimiser bigint, content bigint, start int, windows int, anchor int, one bigint, two bigint")
+    return keyed(documents).select("id", "hash", "text").mapInPandas(
+        scan, "minimiser bigint, content bigint, start int, windows int, anchor int, id bigint, hash bigint")
 
 
 def keyed(documents: DataFrame) -> DataFrame:
-    return documents.select("doc_id", "text", F.xxhash64("text").alias("one"), F.xxhash64(F.lit(1), "text").alias("two"))
+    """Rows with what names them: the id (-1 if null) and a hash of the text.  Rows equal in both have one result."""
+    return documents.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("id"), F.xxhash64("text").alias("hash"))
 
 
-#: Gets packed pieces with the minimiser's place in them and their number of windows, all with one
-#: minimiser, and how often each occurs; returns for each a mask of the windows that occur only once.
-Comparer = Callable[[list[bytes], list[int], list[int], list[int]], list[np.ndarray]]
+#: Gets a bucket of packed pieces with their minimisers, the minimiser's place in each, their number of
+#: windows and how often each occurs; returns for each a mask of the windows that occur only once.
+Comparer = Callable[[list[bytes], list[int], list[int], list[int], list[int]], list[np.ndarray]]
 
 
 def runs_of(mask: np.ndarray) -> np.ndarray:
@@ -126,93 +131,104 @@ def runs_of(mask: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(np.concatenate([[False], mask, [False]]).astype(np.int8)))
 
 
+def between(start: Column, end: Column) -> Column:
+    """A start and an end in one number, the end in the lower 32 bits."""
+    return F.shiftleft(start.cast("long"), 32) + end
+
+
 def lone_windows(documents: DataFrame, pieces: DataFrame, symbols: Symbols, compare: Comparer) -> DataFrame:
-    """``minimiser, content, lone``: windows that occur once, for pieces of minimisers with different pieces."""
+    """``minimiser, content, lone``: the runs of windows that occur once, for pieces of minimisers with different pieces."""
     contents = (pieces.groupBy("minimiser", "content")
-                .agg(F.count("*").alias("copies"), F.min(F.struct("one", "two", "start", "windows", "anchor")).alias("at")))
+                .agg(F.count("*").alias("copies"), F.min(F.struct("id", "hash", "start", "windows", "anchor")).alias("at")))
     kinds = pieces.groupBy("minimiser").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low != high").select("minimiser")
     wanted = materialize(contents.join(kinds, "minimiser").select("minimiser", "content", "copies", "at.*"))
-    crowded = materialize(wanted.groupBy("minimiser").count().where(F.col("count") > CROWD).select("minimiser", F.lit(True).alias("crowded")))
+    crowded = materialize(wanted.groupBy("minimiser").count().where(F.col("count") > CROWD).select("minimiser"))
     buckets = max(1, wanted.count() // BUCKET)
-    orders = (wanted.join(crowded, "minimiser", "left").groupBy("one", "two")
-              .agg(F.collect_list(F.struct("minimiser", "content", "copies", "start", "windows", "anchor", F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("orders")))
+    names = ["minimiser", "content", "copies", "start", "windows", "anchor"]
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text, orders in zip(batch["text"], batch["orders"]):
+            rows = []
+            for text, *orders in zip(batch["text"], *[batch[name] for name in names]):
                 sequence = symbols.split(encoded(text))
-                rows = [(o["minimiser"], o["content"], o["copies"], o["windows"], o["anchor"] - o["start"], o["crowded"],
-                         symbols.pack(sequence[o["start"]:o["start"] + o["windows"] + symbols.window - 1])) for o in orders]
-                yield pd.DataFrame(rows, columns=["minimiser", "content", "copies", "windows", "anchor", "crowded", "packed"])
+                rows += [(minimiser, content, copies, windows, anchor - start, symbols.pack(sequence[start:start + windows + symbols.window - 1]))
+                         for minimiser, content, copies, start, windows, anchor in zip(*[o.tolist() for o in orders])]
+            yield pd.DataFrame(rows, columns=["minimiser", "content", "copies", "windows", "anchor", "packed"])
 
-    one_each = keyed(documents).select("one", "two", "text")
-    packed = materialize(orders.join(one_each, ["one", "two"]).mapInPandas(
-        fetch, "minimiser bigint, content bigint, copies bigint, windows int, anchor int, crowded boolean, packed binary"))
+    def packed(chosen: DataFrame) -> DataFrame:
+        orders = chosen.groupBy("id", "hash").agg(F.collect_list(F.struct(*names)).alias("o")).select("id", "hash", *[F.col(f"o.{n}").alias(n) for n in names])
+        # The same columns as for the final pass over the texts, so that Spark shuffles them once for both.
+        return keyed(documents).join(orders, ["id", "hash"]).select("doc_id", "text", *names).mapInPandas(
+            fetch, "minimiser bigint, content bigint, copies bigint, windows int, anchor int, packed binary")
 
     def meet(bucket: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for minimiser, group in bucket.drop_duplicates(["minimiser", "content"]).groupby("minimiser", sort=False):
-            masks = compare(group["packed"].tolist(), group["anchor"].tolist(), group["windows"].tolist(), group["copies"].tolist())
-            found += [(minimiser, content, runs_of(mask)) for content, mask in zip(group["content"], masks) if mask.any()]
+        bucket = bucket.drop_duplicates(["minimiser", "content"]).sort_values("minimiser")
+        masks = compare(*[bucket[name].tolist() for name in ("packed", "minimiser", "anchor", "windows", "copies")])
+        found = [(minimiser, content, (runs := runs_of(mask))[::2] << 32 | runs[1::2]) for minimiser, content, mask in zip(bucket["minimiser"], bucket["content"], masks) if mask.any()]
         return pd.DataFrame(found, columns=["minimiser", "content", "lone"])
 
-    result = "minimiser bigint, content bigint, lone array<int>"
-    quiet = (packed.where("NOT crowded").groupBy(F.pmod(F.xxhash64("minimiser"), F.lit(buckets)).alias("bucket")).applyInPandas(meet, result))
+    quiet = (packed(wanted.join(crowded, "minimiser", "left_anti"))
+             .groupBy(F.pmod(F.xxhash64("minimiser"), F.lit(buckets)).alias("bucket"))
+             .applyInPandas(meet, "minimiser bigint, content bigint, lone array<bigint>"))
 
     def single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for row in batch.drop_duplicates(["minimiser", "content"]).itertuples():
+            for row in batch.itertuples():
                 sequence = symbols.split(row.packed)
                 digests = [xxhash.xxh3_128_digest(symbols.pack(sequence[i:i + symbols.window])) for i in range(row.windows)]
                 halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
                 yield pd.DataFrame({"a": halves[:, 0], "b": halves[:, 1], "copies": row.copies, "minimiser": row.minimiser, "content": row.content, "window": range(row.windows)})
 
-    counted = (packed.where("crowded").mapInPandas(single, "a bigint, b bigint, copies bigint, minimiser bigint, content bigint, window int")
+    counted = (packed(wanted.join(crowded, "minimiser")).dropDuplicates(["minimiser", "content"])
+               .mapInPandas(single, "a bigint, b bigint, copies bigint, minimiser bigint, content bigint, window int")
                .groupBy("a", "b").agg(F.sum("copies").alias("copies"), F.min(F.struct("minimiser", "content", "window")).alias("at")).where("copies = 1")
-               .groupBy("at.minimiser", "at.content").agg(F.flatten(F.collect_list(F.array(F.col("at.window"), F.col("at.window") + 1))).alias("lone")))
-    return quiet.union(counted)
+               .groupBy("at.minimiser", "at.content").agg(F.collect_list(between(F.col("at.window"), F.col("at.window") + 1)).alias("lone")))
+    return quiet.union(counted) if crowded.count() else quiet
 
 
 def repeated_windows(documents: DataFrame, symbols: Symbols, compare: Comparer) -> DataFrame:
-    """``one, two, pieces``: per text that holds repeated windows, its pieces with the windows to leave out."""
-    dealt = cut(documents, symbols).repartition("minimiser")
-    often = dealt.groupBy("minimiser").count().where("count > 1").select("minimiser")
-    # One text may stand in many documents: its pieces are counted for each, but kept once.
-    shared = materialize(dealt.join(often, "minimiser"))
+    """``id, hash, pieces, lone``: where pieces with repeated windows stand, and the windows to leave out of them.
+
+    Both are lists of runs of windows in the form of ``between``.
+    """
+    together = F.count("*").over(Window.partitionBy("minimiser"))
+    shared = materialize(cut(documents, symbols).withColumn("together", together).where("together > 1").drop("together"))
     lone = lone_windows(documents, shared, symbols, compare)
-    return (shared.select("minimiser", "content", "start", "windows", "one", "two").join(lone, ["minimiser", "content"], "left")
-            .groupBy("one", "two").agg(F.collect_set(F.struct("start", "windows", "lone")).alias("pieces")))
+    start = F.col("start")
+    alone = F.transform("lone", lambda run: run + between(start, start))
+    return (shared.select("minimiser", "content", "start", "windows", "id", "hash").join(lone, ["minimiser", "content"], "left")
+            .select("id", "hash", between(start, start + F.col("windows")).alias("piece"), alone.alias("alone"))
+            .groupBy("id", "hash").agg(F.collect_set("piece").alias("pieces"), F.flatten(F.collect_set("alone")).alias("lone")))
 
 
-def covered_symbols(size: int, window: int, pieces: object) -> np.ndarray:
+def covered_symbols(size: int, window: int, pieces: np.ndarray, lone: np.ndarray) -> np.ndarray:
     """A mask of the symbols that a repeated window covers."""
     steps = np.zeros(size + 1, np.int32)
-    for piece in pieces if pieces is not None else ():
-        start, lone = piece["start"], piece["lone"]
-        repeated = np.ones(piece["windows"], bool)
-        for a, b in zip(lone[::2], lone[1::2]) if lone is not None else ():
-            repeated[a:b] = False
-        runs = runs_of(repeated)
-        steps[start + runs[::2]] += 1
-        np.subtract.at(steps, start + runs[1::2] + window - 1, 1)
+    for runs, step in ((pieces, 1), (lone, -1)):
+        np.add.at(steps, runs >> 32, step)
+        np.add.at(steps, runs & 0xFFFFFFFF, -step)
+    runs = runs_of(steps[:-1].cumsum() > 0)
+    steps[:] = 0
+    steps[runs[::2]] += 1
+    np.subtract.at(steps, runs[1::2] + window - 1, 1)
     return steps[:-1].cumsum() > 0
 
 
 def without_repeats(documents: DataFrame, symbols: Symbols, compare: Comparer,
-                    digest: Callable[[object, np.ndarray], tuple], schema: str) -> DataFrame:
-    """``doc_id`` and what ``digest(sequence, mask of removed symbols)`` makes of each row."""
+                    digest: Callable[[object, np.ndarray | None], tuple], schema: str) -> DataFrame:
+    """``doc_id`` and what ``digest(sequence, mask of removed symbols or None)`` makes of each row."""
     found = repeated_windows(documents, symbols, compare)
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [part.split()[0] for part in schema.split(", ")]
         for batch in batches:
             rows = []
-            for text, pieces in zip(batch["text"], batch["pieces"]):
+            for text, pieces, lone in zip(batch["text"], batch["pieces"], batch["lone"]):
                 sequence = symbols.split(encoded(text))
-                rows.append(digest(sequence, covered_symbols(len(sequence), symbols.window, pieces)))
+                rows.append(digest(sequence, None if pieces is None else covered_symbols(len(sequence), symbols.window, pieces, lone)))
             out = pd.DataFrame(rows, columns=names, index=batch.index)
             out.insert(0, "doc_id", batch["doc_id"].astype("Int64"))
             yield out
 
-    return (keyed(documents).withColumn("doc_id", F.col("doc_id").cast("long")).join(found, ["one", "two"], "left")
-            .select("doc_id", "text", "pieces").mapInPandas(finish, f"doc_id bigint, {schema}"))
+    return (keyed(documents).join(found, ["id", "hash"], "left")
+            .select(F.col("doc_id").cast("long").alias("doc_id"), "text", "pieces", "lone").mapInPandas(finish, f"doc_id bigint, {schema}"))

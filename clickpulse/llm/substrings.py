@@ -90,7 +90,13 @@ def deep_shallow_order(texts: list[bytes]) -> list[int]:
     return order
 
 
-def lone_byte_windows(packed: list[bytes], anchors: list[int], windows: list[int], copies: list[int], window: int = WINDOW_BYTES) -> list[np.ndarray]:
+def lone_byte_windows(packed: list[bytes], minimisers: list[int], anchors: list[int], windows: list[int], copies: list[int], window: int = WINDOW_BYTES) -> list[np.ndarray]:
+    """Compare the pieces of each minimiser; they come sorted by it."""
+    ends = [i for i in range(1, len(packed) + 1) if i == len(packed) or minimisers[i] != minimisers[i - 1]]
+    return [mask for a, b in zip([0, *ends], ends) for mask in lone_around_minimiser(packed[a:b], anchors[a:b], windows[a:b], copies[a:b], window)]
+
+
+def lone_around_minimiser(packed: list[bytes], anchors: list[int], windows: list[int], copies: list[int], window: int) -> list[np.ndarray]:
     """A window that starts ``o`` bytes before the minimiser equals another if ``o`` bytes before and ``window - o`` after it agree."""
     count, last = len(packed), np.array(anchors)
     first, weights = last - np.array(windows) + 1, np.array(copies)
@@ -118,8 +124,10 @@ def lone_byte_windows(packed: list[bytes], anchors: list[int], windows: list[int
 BYTES = Symbols(WINDOW_BYTES, GRAM_BYTES, bytes, lambda text: _BYTE_HASHES[np.frombuffer(text, np.uint8)], bytes)
 
 
-def _digest(text: bytes, removed: np.ndarray) -> tuple:
-    kept = np.frombuffer(text, np.uint8)[~removed].tobytes() if removed.any() else text
+def _digest(text: bytes, removed: np.ndarray | None) -> tuple:
+    if removed is None:
+        return len(text), 0, 0, hashlib.sha256(text).hexdigest(), text
+    kept = np.frombuffer(text, np.uint8)[~removed].tobytes()
     return len(text), len(text) - len(kept), len(runs_of(removed)) // 2, hashlib.sha256(kept).hexdigest(), kept
 
 
