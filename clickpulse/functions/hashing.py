@@ -27,9 +27,7 @@ def java_string_hash(s: Column, factor: int = 1) -> Column:
     """
     h = F.aggregate(utf16_units(s), F.lit(0).cast("long"),
                     lambda acc, u: F.pmod(acc * F.lit(31) + u, F.lit(_TWO_32)))
-    h = F.pmod(h * F.lit(factor), F.lit(_TWO_32))
-    signed = F.when(h >= F.lit(1 << 31), h - F.lit(_TWO_32)).otherwise(h)
-    return F.when(s.isNull(), F.lit(None)).otherwise(signed).cast("int")
+    return (F.pmod(h * F.lit(factor) + F.lit(1 << 31), F.lit(_TWO_32)) - F.lit(1 << 31)).cast("int")
 
 
 def bitmap_slot(s: Column, bits: int = 29, multiplier: int = 3421) -> Column:

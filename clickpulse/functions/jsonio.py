@@ -22,10 +22,17 @@ def to_json_object(*columns: str | Column) -> Column:
 
 
 def parse_object(text: Column) -> Column:
-    """``text`` as a VARIANT when it is exactly one JSON object, else null."""
+    """``text`` as a VARIANT when it is exactly one JSON object, else null.
+
+    The parser stops after the first value and ignores what follows.  Inside an
+    array and inside an object, text after the value is an error, and no text
+    can close both and stay valid.
+    """
     v = F.try_parse_json(text)
+    alone = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull())
     is_object = F.schema_of_variant(v).startswith("OBJECT<")
-    return F.when(text.rlike(OBJECT_SHAPE) & is_object, v)
+    return F.when(text.rlike(OBJECT_SHAPE) & is_object & alone, v)
 
 
 def member_type(v: Column, name: str) -> Column:

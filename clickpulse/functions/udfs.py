@@ -16,17 +16,9 @@ from pyspark.sql import types as T
 
 #: SQL body of Java's String.hashCode() times a factor, over UTF-16 code units, as a signed int.
 JAVA_HASH_TIMES_SQL = """
-CASE WHEN s IS NULL THEN NULL ELSE CAST(
-  IF(pmod(aggregate(
-        transform(regexp_extract_all(hex(encode(s, 'UTF-16BE')), '(.{4})', 1), q -> CAST(conv(q, 16, 10) AS BIGINT)),
-        CAST(0 AS BIGINT), (acc, u) -> pmod(acc * 31 + u, 4294967296)) * factor, 4294967296) >= 2147483648,
-     pmod(aggregate(
-        transform(regexp_extract_all(hex(encode(s, 'UTF-16BE')), '(.{4})', 1), q -> CAST(conv(q, 16, 10) AS BIGINT)),
-        CAST(0 AS BIGINT), (acc, u) -> pmod(acc * 31 + u, 4294967296)) * factor, 4294967296) - 4294967296,
-     pmod(aggregate(
-        transform(regexp_extract_all(hex(encode(s, 'UTF-16BE')), '(.{4})', 1), q -> CAST(conv(q, 16, 10) AS BIGINT)),
-        CAST(0 AS BIGINT), (acc, u) -> pmod(acc * 31 + u, 4294967296)) * factor, 4294967296))
-  AS INT) END
+CAST(pmod(aggregate(
+       transform(regexp_extract_all(hex(encode(s, 'UTF-16BE')), '(.{4})', 1), q -> CAST(conv(q, 16, 10) AS BIGINT)),
+       CAST(0 AS BIGINT), (acc, u) -> pmod(acc * 31 + u, 4294967296)) * factor + 2147483648, 4294967296) - 2147483648 AS INT)
 """
 
 
@@ -40,11 +32,12 @@ def register_hash_function(spark: SparkSession, name: str = "string_hash_times")
 def register_split_function(spark: SparkSession, name: str = "split_prefix", width: int = 2) -> str:
     """Register the table function ``name(s)``: ``(prefix, suffix)`` of ``s`` at ``width`` characters.
 
-    Null input yields no row, so ``LATERAL name(col)`` is an inner lateral join.
+    It has no filter of its own, so Spark turns a lateral call into a projection.
+    Callers leave out null input in their own ``WHERE``.
     """
     spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(s STRING) "
               f"RETURNS TABLE (prefix STRING, suffix STRING) "
-              f"RETURN SELECT substring(s, 1, {width}), substring(s, {width + 1}) WHERE s IS NOT NULL")
+              f"RETURN SELECT substring(s, 1, {width}), substring(s, {width + 1})")
     return name
 
 

@@ -55,22 +55,19 @@ def chunk_of(order_col: str | Column, width: int) -> Column:
 
 
 def with_time_chunks(df: DataFrame, by: Sequence[str], t: str, target_rows: int = 1 << 20,
-                     name: str = "__time_chunk") -> DataFrame:
-    """Add ``name``: an event-time chunk per key sized to hold about ``target_rows`` rows.
+                     name: str = "__time_chunk", slot: int = 10_000) -> DataFrame:
+    """Add ``name``: an event-time chunk per key that holds about ``target_rows`` rows.
 
-    Event time is not unique, so a fixed time width bounds nothing: a key
-    that reports densely would put its whole history in one chunk.  The width
-    is chosen per key from its row count and time span (a small aggregate
-    joined back), so a busy key gets narrow chunks and a quiet one wide ones.
+    Event time is not unique, so a fixed time width bounds nothing.  Rows are
+    counted per key and ``slot`` of time, and chunks are cut where the running
+    count passes a multiple of ``target_rows``.  A stray time far from the
+    others takes up one slot and leaves the cuts between them as they are.
     """
     by = list(by)
-    stats = df.groupBy(*by).agg(F.min(t).alias("__lo"), F.max(t).alias("__hi"), F.count(F.lit(1)).alias("__n"))
-    span = F.col("__hi") - F.col("__lo") + F.lit(1)
-    width = F.greatest(F.lit(1).cast("long"), F.ceil(span * F.lit(target_rows) / F.col("__n")).cast("long"))
-    stats = stats.select(*by, "__lo", width.alias("__w"))
-    out = df.join(stats, on=by, how="inner")
-    chunk = ((F.col(t) - F.col("__lo")) / F.col("__w")).cast("long")
-    return out.withColumn(name, chunk).drop("__lo", "__w")
+    slots = df.groupBy(*by, chunk_of(t, slot).alias("__slot")).agg(F.count(F.lit(1)).alias("__n"))
+    before = F.sum("__n").over(Window.partitionBy(*by).orderBy("__slot")) - F.col("__n")
+    slots = slots.select(*by, "__slot", F.floor(before / F.lit(target_rows)).cast("long").alias(name))
+    return df.withColumn("__slot", chunk_of(t, slot)).join(slots, [*by, "__slot"]).drop("__slot")
 
 
 def running(df: DataFrame, order: str | Sequence[str], aggs: Sequence[Agg], by: Sequence[str] = (),

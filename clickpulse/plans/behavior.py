@@ -201,7 +201,7 @@ def hot_items_streamed(spark: SparkSession, tables_dir: str, n: int = 5, parts:
     source, out, state = f"{base}/source", f"{base}/rankings", f"{base}/state"
     log = read_table(spark, tables_dir, "user_behavior")
     for _ in arrival_parts(log, source, parts):
-        stream = spark.readStream.schema(USER_BEHAVIOR).option("maxFilesPerTrigger", 1).parquet(source)
+        stream = spark.readStream.schema(USER_BEHAVIOR).parquet(source)
         exact_hot_items_stream(stream, idempotent_batch_writer(out), f"{base}/checkpoint", state, n).awaitTermination()
     closed = spark.read.parquet(out).drop("batch_id") if _exists(spark, out) else None
     remaining = flush_open_windows(spark, state, n)

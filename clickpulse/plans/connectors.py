@@ -81,9 +81,14 @@ def decimal_text(x):
     decimals from the same shortest digits.
     """
     text = x.cast("string")
-    plain = F.regexp_replace(x.try_cast("decimal(38,19)").cast("string"), "0+$", "")
-    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
-    return F.when(text.contains("E") & plain.isNotNull(), plain).otherwise(text)
+    part = lambda k: F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", k)
+    digits = F.concat(part(2), F.regexp_replace(part(3), "^0$", ""))
+    power = part(4).try_cast("int")
+    whole = F.rpad(digits, power + 1, "0")
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(part(1), whole, F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(part(1), F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(text.contains("E"), F.when(power < 0, small).otherwise(large)).otherwise(text)
 
 
 def reading_text(id_col, ts_col, temp_col):

@@ -92,7 +92,7 @@ def hot_pages_streamed(spark: SparkSession, tables_dir: str, n: int = 3, parts:
     base = scratch_path(spark, "hot-pages-stream")
     source, out, state = f"{base}/source", f"{base}/rankings", f"{base}/state"
     for _ in arrival_parts(read_table(spark, tables_dir, "access_log"), source, parts):
-        stream = spark.readStream.schema(ACCESS_LOG).option("maxFilesPerTrigger", 1).parquet(source)
+        stream = spark.readStream.schema(ACCESS_LOG).parquet(source)
         exact_hot_pages_stream(stream, idempotent_batch_writer(out), f"{base}/checkpoint", state, n).awaitTermination()
     remaining = flush_open_windows(spark, state, n, key="url", key_type="string")
     try:

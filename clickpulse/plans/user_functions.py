@@ -27,7 +27,8 @@ def split_sensor_id(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings joined laterally with the table function splitting their id in two."""
     name = udfs.register_split_function(spark)
     read_table(spark, tables_dir, "readings").createOrReplaceTempView("readings_for_split")
-    return spark.sql(f"SELECT r.seq, r.id, p.prefix, p.suffix FROM readings_for_split r, LATERAL {name}(r.id) p")
+    return spark.sql(f"SELECT r.seq, r.id, p.prefix, p.suffix FROM readings_for_split r, LATERAL {name}(r.id) p "
+                     "WHERE r.id IS NOT NULL")
 
 
 def udaf_average_temperature(spark: SparkSession, tables_dir: str, salts: int = 16) -> DataFrame:

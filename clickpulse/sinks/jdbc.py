@@ -35,7 +35,10 @@ def jdbc_upsert(spark: SparkSession, rows: DataFrame, url: str, target: str, key
         writer = writer.option("createTableColumnTypes", column_types)
     writer.jdbc(url, staging, properties=props)
     jvm = spark.sparkContext._jvm
-    conn = jvm.java.sql.DriverManager.getConnection(url)
+    login = jvm.java.util.Properties()
+    for name, setting in props.items():
+        login.setProperty(name, setting)
+    conn = jvm.java.sql.DriverManager.getConnection(url, login)
     try:
         stmt = conn.createStatement()
         stmt.executeUpdate(MERGE_SQL.format(target=target, staging=staging, key=key, value=value))
