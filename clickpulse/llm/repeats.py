@@ -71,7 +71,11 @@ def run_hashes(totals: np.ndarray, inverse: np.ndarray, starts: np.ndarray | sli
 
 
 def pieces_of(hashes: np.ndarray, window: int, gram: int) -> Iterator[np.ndarray]:
-    """Rows of minimiser, content, start, windows, and the minimiser's place in the text."""
+    """Rows of minimiser, content, start, windows, the minimiser's place in the text, and times.
+
+    Text that repeats a few symbols over and over gives the same piece again and again;
+    pieces that follow an equal one are counted in ``times`` and not listed.
+    """
     for first in range(0, len(hashes) - window + 1, STRETCH):
         part = hashes[first:first + STRETCH + window - 1]
         power, inverse = powers(len(part) + 1)
@@ -89,7 +93,9 @@ def pieces_of(hashes: np.ndarray, window: int, gram: int) -> Iterator[np.ndarray
         sizes = np.diff(np.append(starts, len(least)))
         anchors = (least[starts] & np.uint64((1 << 18) - 1)).astype(np.int64)
         content = run_hashes(totals, inverse, starts, starts + sizes + window - 1) ^ sizes.astype(np.uint64)
-        yield np.stack([grams[anchors].view(np.int64), content.view(np.int64), starts + first, sizes, anchors + first])
+        rows = np.stack([grams[anchors].view(np.int64), content.view(np.int64), starts + first, sizes, anchors + first])
+        fresh = np.flatnonzero(np.concatenate([[True], (rows[:2, 1:] != rows[:2, :-1]).any(axis=0) | (sizes[1:] != sizes[:-1])]))
+        yield np.vstack([rows[:, fresh], np.diff(np.append(fresh, len(sizes)))])
 
 
 def encoded(text: str | None) -> bytes:
@@ -98,11 +104,11 @@ def encoded(text: str | None) -> bytes:
 
 def cut(documents: DataFrame, symbols: Symbols) -> DataFrame:
     """One row per piece; ``id, hash`` name the row it comes from."""
-    names = ["minimiser", "content", "start", "windows", "anchor"]
+    names = ["minimiser", "content", "start", "windows", "anchor", "times"]
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found, sizes = [np.empty((5, 0), np.int64)], np.zeros(len(batch), np.int64)
+            found, sizes = [np.empty((6, 0), np.int64)], np.zeros(len(batch), np.int64)
             for place, text in enumerate(batch["text"]):
                 sequence = symbols.split(encoded(text))
                 if len(sequence) >= symbols.window:
@@ -113,7 +119,7 @@ def cut(documents: DataFrame, symbols: Symbols) -> DataFrame:
                                | {name: np.repeat(batch[name].to_numpy(), sizes) for name in ("id", "hash")})
 
     return keyed(documents).select("id", "hash", "text").mapInPandas(
-        scan, "minimiser bigint, content bigint, start int, windows int, anchor int, id bigint, hash bigint")
+        scan, "minimiser bigint, content bigint, start int, windows int, anchor int, times int, id bigint, hash bigint")
 
 
 def keyed(documents: DataFrame) -> DataFrame:
@@ -139,7 +145,7 @@ def between(start: Column, end: Column) -> Column:
 def lone_windows(documents: DataFrame, pieces: DataFrame, symbols: Symbols, compare: Comparer) -> DataFrame:
     """``minimiser, content, lone``: the runs of windows that occur once, for pieces of minimisers with different pieces."""
     contents = (pieces.groupBy("minimiser", "content")
-                .agg(F.count("*").alias("copies"), F.min(F.struct("id", "hash", "start", "windows", "anchor")).alias("at")))
+                .agg(F.sum("times").alias("copies"), F.min(F.struct("id", "hash", "start", "windows", "anchor")).alias("at")))
     kinds = pieces.groupBy("minimiser").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low != high").select("minimiser")
     wanted = materialize(contents.join(kinds, "minimiser").select("minimiser", "content", "copies", "at.*"))
     crowded = materialize(wanted.groupBy("minimiser").count().where(F.col("count") > CROWD).select("minimiser"))
@@ -191,13 +197,13 @@ def repeated_windows(documents: DataFrame, symbols: Symbols, compare: Comparer)
 
     Both are lists of runs of windows in the form of ``between``.
     """
-    together = F.count("*").over(Window.partitionBy("minimiser"))
+    together = F.sum("times").over(Window.partitionBy("minimiser"))
     shared = materialize(cut(documents, symbols).withColumn("together", together).where("together > 1").drop("together"))
     lone = lone_windows(documents, shared, symbols, compare)
     start = F.col("start")
     alone = F.transform("lone", lambda run: run + between(start, start))
-    return (shared.select("minimiser", "content", "start", "windows", "id", "hash").join(lone, ["minimiser", "content"], "left")
-            .select("id", "hash", between(start, start + F.col("windows")).alias("piece"), alone.alias("alone"))
+    return (shared.select("minimiser", "content", "start", "windows", "times", "id", "hash").join(lone, ["minimiser", "content"], "left")
+            .select("id", "hash", between(start, start + F.col("windows") * F.col("times")).alias("piece"), alone.alias("alone"))
             .groupBy("id", "hash").agg(F.collect_set("piece").alias("pieces"), F.flatten(F.collect_set("alone")).alias("lone")))
 
 
