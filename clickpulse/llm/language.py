@@ -133,13 +133,12 @@ def identify(documents: DataFrame, model: KernelModel | None, keep: tuple[str, .
     kept = [F.col(f"`{name}`") for name in keep]
     if model is None:
         return documents.select(*kept, F.lit(UNDETERMINED).alias(f"{prefix}lang_pred"), F.lit(0.0).alias(f"{prefix}score"))
-    shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def scan(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             names, scores = [], []
             for i in range(0, len(batch), ROWS_PER_PRODUCT):
-                some, marks = shared.value.predict(batch.iloc[i:i + ROWS_PER_PRODUCT].tolist())
+                some, marks = model.predict(batch.iloc[i:i + ROWS_PER_PRODUCT].tolist())
                 names += some
                 scores += marks.tolist()
             yield pd.DataFrame({"lang_pred": names, "score": scores})
