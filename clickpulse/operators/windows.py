@@ -24,6 +24,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpulse.session import materialize
+
+#: A table of windows up to this many rows is broadcast; a larger one is joined by shuffle.
+BROADCAST_WINDOWS = 100_000
+
 
 def floor_to(t: Column, step: int) -> Column:
     """``t`` rounded down to a multiple of ``step`` (exact on longs)."""
@@ -49,6 +54,24 @@ def first_counted_end(t: Column, slide: int, bound: Column | None) -> Column:
     return F.when(bound.isNull(), first).otherwise(F.greatest(first, after_bound))
 
 
+def in_open_windows(df: DataFrame, t: str, size: int, keep: Column, order: str = "seq") -> DataFrame:
+    """Rows where ``keep`` holds that reach their tumbling window while it is open, with ``window_end``.
+
+    A window closes when the first row with a time at or after its end arrives,
+    whether or not that row is kept.  The first arrival per window, a small
+    grouped minimum, tells when each window closes, so rows are neither
+    sorted nor shuffled.  Rows without a time are left out.
+    """
+    timed = df.where(F.col(t).isNotNull()).withColumn("window_end", tumbling_end(F.col(t), size))
+    later = Window.orderBy(F.desc("window_end")).rowsBetween(Window.unboundedPreceding, -1)  # a row per window
+    closes = materialize(timed.groupBy("window_end").agg(F.min(order).alias("__first"))
+                              .select("window_end", F.min("__first").over(later).alias("__closes")))
+    if closes.count() <= BROADCAST_WINDOWS:
+        closes = F.broadcast(closes)
+    return (timed.where(keep).join(closes, "window_end")
+                 .where(F.col("__closes").isNull() | (F.col(order) <= F.col("__closes"))).drop("__closes"))
+
+
 def tumbling_counts(df: DataFrame, keys: Sequence[str], t: str, size: int,
                     bound: str | None = None, name: str = "cnt") -> DataFrame:
     """Rows per ``keys`` and tumbling window, pairs with ``end <= bound`` dropped."""

@@ -15,7 +15,7 @@ from clickpulse.functions.hashing import bitmap_slot
 from clickpulse.operators.aggregates import salted_count
 from clickpulse.operators.ranking import ranking_report, top_n
 from clickpulse.operators.running import Agg, chunk_of, prior_max, running
-from clickpulse.operators.windows import sliding_counts, tumbling_end
+from clickpulse.operators.windows import in_open_windows, sliding_counts
 from clickpulse.session import materialize
 from clickpulse.sources.tables import read_table
 
@@ -36,6 +36,13 @@ def page_view_rows(spark: SparkSession, tables_dir: str, columns=("user_id", "it
     return log.where(F.col("t").isNotNull() & (F.col("behavior") == F.lit(PAGE_VIEW))).drop("behavior")
 
 
+def hourly_views(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """``seq``, ``t``, ``window_end`` and ``columns`` of the ``pv`` rows that arrive before their hour closes."""
+    log = read_table(spark, tables_dir, "user_behavior")
+    log = log.select("seq", *columns, "behavior", (F.col("ts") * F.lit(1000)).alias("t"))
+    return in_open_windows(log, "t", HOUR, F.col("behavior") == F.lit(PAGE_VIEW)).drop("behavior")
+
+
 def item_view_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Views of every item in every one-hour window sliding by five minutes."""
     views = page_view_rows(spark, tables_dir, columns=("item_id",))
@@ -225,9 +232,7 @@ def hot_items_report(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFr
 
 def page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counted page views per one-hour tumbling window, labelled ``pv``."""
-    views = page_view_rows(spark, tables_dir, columns=())
-    counted = views.withColumn("window_end", tumbling_end(F.col("t"), HOUR)).where(
-        F.col("bound").isNull() | (F.col("window_end") > F.col("bound")))
+    counted = hourly_views(spark, tables_dir)
     return (counted.groupBy("window_end").agg(F.count(F.lit(1)).alias("cnt"))
                    .select(F.lit("pv").alias("label"), "window_end", "cnt"))
 
@@ -238,25 +243,17 @@ def item_window_views(spark: SparkSession, tables_dir: str, salts: int = 16) ->
     A hot item is spread over ``salts`` sub-keys derived from ``seq`` (so a
     retried task salts the same way), counted, and summed back per item.
     """
-    views = page_view_rows(spark, tables_dir, columns=("item_id",))
-    counted = views.withColumn("window_end", tumbling_end(F.col("t"), HOUR)).where(
-        F.col("bound").isNull() | (F.col("window_end") > F.col("bound")))
+    counted = hourly_views(spark, tables_dir, "item_id")
     return salted_count(counted, ["item_id", "window_end"], salt_source="seq", salts=salts)
 
 
-def _counted_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    views = page_view_rows(spark, tables_dir, columns=("user_id",))
-    return views.withColumn("window_end", tumbling_end(F.col("t"), HOUR)).where(
-        F.col("bound").isNull() | (F.col("window_end") > F.col("bound")))
-
-
 def unique_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct visitors per one-hour window, labelled ``uv``.
 
     Deduplicates ``(window, user)`` first -- a partial aggregate on both
     keys -- then counts per window, so no task holds a window's user set.
     """
-    counted = _counted_hourly(spark, tables_dir)
+    counted = hourly_views(spark, tables_dir, "user_id")
     pairs = counted.select("window_end", "user_id").distinct()
     return (pairs.groupBy("window_end").agg(F.count(F.lit(1)).alias("visitors"))
                  .select(F.lit("uv").alias("label"), "window_end", "visitors"))
@@ -270,7 +267,7 @@ def unique_visitors_cumulative(spark: SparkSession, tables_dir: str) -> DataFram
     First views per user are a grouped minimum; the count up to ``s`` is a
     running count over those first views, in two levels along ``seq``.
     """
-    counted = materialize(_counted_hourly(spark, tables_dir).select("seq", "user_id", "window_end"))
+    counted = materialize(hourly_views(spark, tables_dir, "user_id").select("seq", "user_id", "window_end"))
     last_seq = counted.groupBy("window_end").agg(F.max("seq").alias("s"))
     first_seen = counted.groupBy("user_id").agg(F.min("seq").alias("seq"))
     marks = (first_seen.select("seq", F.lit(1).alias("new_user"), F.lit(None).cast("long").alias("window_end"))
@@ -288,7 +285,7 @@ def unique_visitors_bitmap(spark: SparkSession, tables_dir: str, bits: int = 29)
     The slot of a user hashes the decimal text of ``user_id``; slots are
     deduplicated per window like users are, so colliding users count once.
     """
-    counted = _counted_hourly(spark, tables_dir)
+    counted = hourly_views(spark, tables_dir, "user_id")
     slots = counted.select("window_end", bitmap_slot(F.col("user_id").cast("string"), bits).alias("slot")).distinct()
     return slots.groupBy("window_end").agg(F.count(F.lit(1)).alias("slots"))
 
@@ -299,7 +296,7 @@ def unique_visitors_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.
     The sketch is merged across tasks, so the shuffle carries one sketch per
     window and task, whatever the number of users.
     """
-    counted = _counted_hourly(spark, tables_dir)
+    counted = hourly_views(spark, tables_dir, "user_id")
     return counted.groupBy("window_end").agg(
         F.approx_count_distinct("user_id", rsd).cast("double").alias("visitors_estimate"))
 
@@ -311,7 +308,7 @@ def unique_visitors_per_event(spark: SparkSession, tables_dir: str) -> DataFrame
     that window; the figure is the running sum of those marks per window
     along ``seq``, computed in two levels so a busy hour is split.
     """
-    counted = materialize(_counted_hourly(spark, tables_dir).select("seq", "user_id", "window_end"))
+    counted = materialize(hourly_views(spark, tables_dir, "user_id").select("seq", "user_id", "window_end"))
     first = counted.groupBy("window_end", "user_id").agg(F.min("seq").alias("__first"))
     marked = materialize(counted.join(first, ["window_end", "user_id"])
                                 .select("seq", "window_end", (F.col("seq") == F.col("__first")).cast("int").alias("__new")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators.ranking import ranking_report, top_n
 from clickpulse.operators.running import Agg, chunk_of, preceding_frame, prior_max, running
-from clickpulse.operators.windows import sliding_counts, window_pairs
+from clickpulse.operators.windows import in_open_windows, sliding_counts, tumbling_end, window_pairs
 from tests.compare import assert_same_rows
 
 
@@ -145,3 +145,14 @@ def test_session_and_moving_frames_with_small_chunks(spark, monkeypatch):
         expected_sessions.append((key, start, last + 60_000, n, sum(temps) / len(temps) if temps else None))
     assert_same_rows(sessions, expected_sessions)
     assert len(moving) == len(rows)  # times only grow, so nothing is behind the watermark
+
+
+def test_open_windows_match_the_bound_of_every_row(spark, monkeypatch):
+    rows = [(seq, k, v) for seq, k, v in _random_rows(seed=3)]
+    df = spark.createDataFrame(rows, "seq long, k string, t long")
+    bounded = prior_max(df, "t", name="bound").where("t IS NOT NULL AND k = 'a'").withColumn("window_end", tumbling_end(F.col("t"), 20))
+    expected = bounded.where("bound IS NULL OR window_end > bound").select("seq", "window_end").collect()
+    assert 0 < len(expected) < bounded.count()
+    for most in (0, 100):
+        monkeypatch.setattr("clickpulse.operators.windows.BROADCAST_WINDOWS", most)
+        assert_same_rows(in_open_windows(df, "t", 20, F.col("k") == "a").select("seq", "window_end").collect(), expected)
