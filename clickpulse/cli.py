@@ -2,7 +2,9 @@
 
     python -m clickpulse.cli hot_items /data/tables /data/out/hot_items
     spark-submit clickpulse/cli.py channel_counts /data/tables /data/out/channels --format json
+    python -m clickpulse.cli append_sensor_csv /data/tables /data/out/sensor_csv
 
+Exports such as the last one fix their own format and ignore ``--format``.
 The session comes from the launcher (``spark-submit``) or, with ``--master``,
 is created here with the library's settings.
 """
@@ -13,6 +15,7 @@ import argparse
 import sys
 
 from clickpulse.plans import behavior, connectors, marketing, pages, resumable, sensors, text, user_functions
+from clickpulse.plans.exports import EXPORTS
 
 _NAMES = {
     behavior: ["hot_items", "hot_items_sql", "hot_items_report", "hot_items_retract_stream", "hot_items_streamed",
@@ -43,7 +46,7 @@ JOBS = {name: getattr(module, name) for module, names in _NAMES.items() for name
 
 def main(argv: list[str] | None = None, spark=None) -> int:
     parser = argparse.ArgumentParser(description="Run a clickpulse job and write its result.")
-    parser.add_argument("job", choices=sorted(JOBS))
+    parser.add_argument("job", choices=sorted(JOBS | EXPORTS))
     parser.add_argument("tables_dir", help="folder holding <table>.parquet inputs")
     parser.add_argument("out", help="output folder")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
@@ -54,6 +57,9 @@ def main(argv: list[str] | None = None, spark=None) -> int:
         from clickpulse.session import get_session
 
         spark = get_session(args.master)
+    if args.job in EXPORTS:
+        EXPORTS[args.job](spark, args.tables_dir, args.out)
+        return 0
     result = JOBS[args.job](spark, args.tables_dir)
     writer = result.write.mode("overwrite")
     if args.format == "csv":
