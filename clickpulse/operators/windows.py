@@ -6,7 +6,7 @@ Windows are half-open ``[end - size, end)`` with ``end`` a multiple of
 Lateness is expressed per row as a ``bound`` column: a ``(row, window)``
 pair counts only when ``window_end > bound`` (a null bound counts every
 pair).  The jobs derive the bound from the highest earlier event time, see
-:func:`clickpulse.operators.running.prior_max`.
+:func:`with_arrival_bound`.
 
 Sliding counts do not explode every row into all of its windows: with a one
 hour window sliding every five seconds a row belongs to 720 windows.  Each row
@@ -24,10 +24,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpulse.operators.running import chunk_of
 from clickpulse.session import materialize
 
-#: A table of windows up to this many rows is broadcast; a larger one is joined by shuffle.
-BROADCAST_WINDOWS = 100_000
+#: A table of windows up to this many rows (a few numbers each) is broadcast; a larger one is joined by shuffle.
+BROADCAST_WINDOWS = 500_000
 
 
 def floor_to(t: Column, step: int) -> Column:
@@ -72,6 +73,37 @@ def in_open_windows(df: DataFrame, t: str, size: int, keep: Column, order: str =
                  .where(F.col("__closes").isNull() | (F.col(order) <= F.col("__closes"))).drop("__closes"))
 
 
+def with_arrival_bound(df: DataFrame, t: str, step: int, order: str = "seq", name: str = "bound") -> DataFrame:
+    """Add ``name``: the highest ``t`` among rows earlier in ``order``, rounded down to a multiple of ``step``.
+
+    Windows that slide by ``step`` end at multiples of it, so the rounded bound
+    leaves the same windows open as the exact one.  It only rises when the first
+    row of a later step arrives.  These few arrivals, grouped by stretches of
+    ``order``, form a small table in which each row finds its bound, so rows are
+    neither sorted nor shuffled.  Rows without a position are left out.
+    """
+    df = df.where(F.col(order).isNotNull())
+    firsts = df.where(F.col(t).isNotNull()).groupBy(floor_to(F.col(t), step).alias("floor")).agg(F.min(order).alias("at"))
+    higher = Window.orderBy(F.desc("floor")).rowsBetween(Window.unboundedPreceding, -1)  # a row per step of time
+    rises = materialize(firsts.withColumn("until", F.min("at").over(higher)).where("until IS NULL OR at < until"))
+    count, low, high = rises.agg(F.count(F.lit(1)), F.min("at"), F.max("at")).first()
+    if not count:
+        return df.withColumn(name, F.lit(None).cast("long"))
+
+    def stretch(position: Column) -> Column:
+        inside = F.greatest(F.least(position, F.lit(high)), F.lit(low))
+        return chunk_of(inside - F.lit(low), (high - low) // count + 1)
+
+    table = (rises.select("at", "floor", F.explode(F.sequence(stretch(F.col("at")), stretch(F.coalesce("until", F.lit(high))))).alias("__stretch"))
+                  .groupBy("__stretch").agg(F.collect_list(F.struct("at", "floor")).alias("__rises")))
+    if count <= BROADCAST_WINDOWS:
+        table = F.broadcast(table)
+    earlier = F.filter("__rises", lambda rise: rise["at"] < F.col(order))
+    return (df.withColumn("__stretch", stretch(F.col(order))).join(table, "__stretch")
+              .withColumn(name, F.array_max(F.transform(earlier, lambda rise: rise["floor"])))
+              .drop("__stretch", "__rises"))
+
+
 def tumbling_counts(df: DataFrame, keys: Sequence[str], t: str, size: int,
                     bound: str | None = None, name: str = "cnt") -> DataFrame:
     """Rows per ``keys`` and tumbling window, pairs with ``end <= bound`` dropped."""

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from clickpulse.functions.hashing import bitmap_slot
 from clickpulse.operators.aggregates import salted_count
 from clickpulse.operators.ranking import ranking_report, top_n
-from clickpulse.operators.running import Agg, chunk_of, prior_max, running
-from clickpulse.operators.windows import in_open_windows, sliding_counts
+from clickpulse.operators.running import Agg, chunk_of, running
+from clickpulse.operators.windows import in_open_windows, sliding_counts, with_arrival_bound
 from clickpulse.session import materialize
 from clickpulse.sources.tables import read_table
 
@@ -27,12 +27,13 @@ PAGE_VIEW = "pv"
 def page_view_rows(spark: SparkSession, tables_dir: str, columns=("user_id", "item_id")) -> DataFrame:
     """``pv`` rows with event time ``t`` (ms) and lateness bound ``bound``.
 
-    ``bound`` is the highest event time among earlier arrivals; only rows
-    whose behaviour is exactly ``pv`` and that have a time are returned.
+    ``bound`` is the highest event time among earlier arrivals, rounded down
+    to the slide of five minutes; only rows whose behaviour is exactly ``pv``
+    and that have a time are returned.
     """
     log = read_table(spark, tables_dir, "user_behavior")
     log = log.select("seq", *columns, "behavior", (F.col("ts") * F.lit(1000)).alias("t"))
-    log = prior_max(log, "t", order="seq", name="bound")
+    log = with_arrival_bound(log, "t", FIVE_MINUTES)
     return log.where(F.col("t").isNotNull() & (F.col("behavior") == F.lit(PAGE_VIEW))).drop("behavior")
 
 
@@ -68,7 +69,7 @@ def hot_items_sql(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame
     """
     log = read_table(spark, tables_dir, "user_behavior").select(
         "seq", "item_id", "behavior", (F.col("ts") * F.lit(1000)).alias("t"))
-    log = prior_max(log, "t", order="seq", name="bound")
+    log = with_arrival_bound(log, "t", FIVE_MINUTES)
     log.select("item_id", "behavior", "bound", F.timestamp_millis("t").alias("event_time")) \
        .createOrReplaceTempView("user_behavior_events")
     return spark.sql(HOT_ITEMS_SQL, args={"n": n, "behavior": PAGE_VIEW})
@@ -104,43 +105,6 @@ WHERE row_num <= :n
 """
 
 
-#: Touched batches per window up to which rankings pair every batch with every item state.
-PAIRWISE_BATCHES = 16
-
-
-def _rankings_pairwise(states: DataFrame, touched: DataFrame, n: int) -> DataFrame:
-    """Top ``n`` per (window, touched batch), joining each batch with the states valid at it."""
-    at_batch = touched.join(states, "window_end").where(
-        (F.col("valid_from") <= F.col("batch")) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("batch"))))
-    return top_n(at_batch, ["window_end", "batch"], [F.col("cnt").desc(), F.col("item_id").asc()], n)
-
-
-def _rankings_pruned(states: DataFrame, touched: DataFrame, n: int) -> DataFrame:
-    """Top ``n`` per (window, touched batch), expanding each state only where it can rank.
-
-    Counts only grow, so an item ranks at batch ``b`` only if its key (count,
-    then lower item id) is at least the ``n``-th best key among the items
-    updated at some touched batch up to ``b``.  That running threshold is a
-    small array per window; each state scans it for the batches of its
-    validity where it passes.
-    """
-    keyed = states.withColumn("key", F.struct(F.col("cnt").alias("c"), (-F.col("item_id")).alias("i")))
-    nth = (top_n(keyed, ["window_end", "valid_from"], [F.col("cnt").desc(), F.col("item_id").asc()], n, name="__r")
-           .where(F.col("__r") == n).select("window_end", F.col("valid_from").alias("batch"), F.col("key").alias("nth")))
-    w_touch = Window.partitionBy("window_end").orderBy("batch")
-    thresholds = (touched.join(nth, ["window_end", "batch"], "left")
-                         .withColumn("theta", F.max("nth").over(w_touch.rowsBetween(Window.unboundedPreceding, 0)))
-                         .groupBy("window_end")
-                         .agg(F.array_sort(F.collect_list(F.struct("batch", "theta"))).alias("steps")))
-    candidates = keyed.join(thresholds, "window_end").select(
-        "window_end", "item_id", "cnt",
-        F.explode(F.filter("steps", lambda s: (s["batch"] >= F.col("valid_from"))
-                           & (F.col("valid_to").isNull() | (s["batch"] < F.col("valid_to")))
-                           & (s["theta"].isNull() | (s["theta"] <= F.col("key"))))).alias("s"))
-    at_batch = candidates.select("window_end", F.col("s.batch").alias("batch"), "item_id", "cnt")
-    return top_n(at_batch, ["window_end", "batch"], [F.col("cnt").desc(), F.col("item_id").asc()], n)
-
-
 def hot_items_retract_stream(spark: SparkSession, tables_dir: str, n: int = 5,
                              batch_width: int = 1 << 20) -> DataFrame:
     """Changelog of the top-``n`` ranking per sliding hour as arrivals are processed.
@@ -152,11 +116,10 @@ def hot_items_retract_stream(spark: SparkSession, tables_dir: str, n: int = 5,
     inserted.  Replaying the log per window and rank ends in :func:`hot_items`.
 
     Counts per (item, window, batch) come from the change-point sliding count.
-    When no window is touched by more than ``PAIRWISE_BATCHES`` batches, each
-    touched batch is joined with the item states valid at it (at most that
-    many rows per state); otherwise states are expanded only over the batches
-    where a running threshold lets them rank (see :func:`_rankings_pruned`).
-    Both give the same rankings.
+    Counts only grow, so an item's rank can only fall until its own count
+    changes.  An item that ranks therefore ranked in the batch of its last
+    change, among the ``n`` best of those that changed with it; only these are
+    followed through the later batches.
     """
     views = page_view_rows(spark, tables_dir, columns=("item_id",)).withColumn(
         "batch", chunk_of("seq", batch_width))
@@ -167,11 +130,11 @@ def hot_items_retract_stream(spark: SparkSession, tables_dir: str, n: int = 5,
               .withColumn("valid_to", F.lead("batch", 1).over(w_item))
               .withColumnRenamed("batch", "valid_from"))
     touched = materialize(per_batch.select("window_end", "batch").distinct())
-    widest = touched.groupBy("window_end").count().agg(F.max("count")).first()[0] or 0
-    if widest <= PAIRWISE_BATCHES:
-        ranked = _rankings_pairwise(states, touched, n)
-    else:
-        ranked = _rankings_pruned(materialize(states), touched, n)
+    best_first = [F.col("cnt").desc(), F.col("item_id").asc()]
+    able = top_n(states, ["window_end", "valid_from"], best_first, n, name="__place").drop("__place")
+    at_batch = touched.join(able, "window_end").where(
+        (F.col("valid_from") <= F.col("batch")) & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("batch"))))
+    ranked = top_n(at_batch, ["window_end", "batch"], best_first, n)
     ranked = ranked.select("window_end", "batch", "row_num", "item_id", "cnt")
     w_touch = Window.partitionBy("window_end").orderBy("batch")
     steps = touched.withColumn("prev_batch", F.lag("batch", 1).over(w_touch))

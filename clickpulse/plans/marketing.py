@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.jsonio import to_json_object
-from clickpulse.operators.running import prior_max
-from clickpulse.operators.windows import sliding_counts
+from clickpulse.operators.windows import sliding_counts, with_arrival_bound
 from clickpulse.sources.tables import read_table
 
 HOUR = 3_600_000
@@ -23,7 +22,7 @@ def channel_counts(spark: SparkSession, tables_dir: str, size: int = HOUR, slide
     the change-point form of :func:`sliding_counts`, not a per-window explode.
     """
     events = read_table(spark, tables_dir, "marketing_events").select("seq", "channel", "behavior", "ts")
-    events = prior_max(events, "ts", name="bound")
+    events = with_arrival_bound(events, "ts", slide)
     kept = events.where(~F.col("behavior").eqNullSafe(F.lit("UNINSTALL")))
     return sliding_counts(kept, ["channel", "behavior"], "ts", size, slide, bound="bound")
 

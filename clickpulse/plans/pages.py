@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from clickpulse.operators.ranking import ranking_report, top_n
-from clickpulse.operators.running import prior_max
-from clickpulse.operators.windows import last_window_end, sliding_counts
+from clickpulse.operators.windows import last_window_end, sliding_counts, with_arrival_bound
 from clickpulse.sources.access_log import is_page_request, parse_access_log as split_lines
 from clickpulse.sources.tables import read_table
 
@@ -47,13 +46,13 @@ def ingest_access_log(spark: SparkSession, tables_dir: str, out_dir: str) -> dic
 def page_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counted page requests with their lateness bound ``bound``.
 
-    ``bound = M - delay - lateness - 1 ms`` where ``M`` is the highest time of
-    earlier valid lines, so a pair counts when ``window_end > bound``.
+    ``bound`` is ``M - delay - lateness``, rounded down to the slide of a
+    minute, where ``M`` is the highest time of earlier valid lines; a pair
+    counts when ``window_end > bound``.
     """
-    requests = parse_access_log(spark, tables_dir)
-    requests = prior_max(requests, "ts", name="m")
-    pages = requests.where(is_page_request(F.col("method"), F.col("url")))
-    return pages.withColumn("bound", F.col("m") - F.lit(DELAY_MS + LATENESS_MS))
+    requests = parse_access_log(spark, tables_dir).withColumn("__due", F.col("ts") - F.lit(DELAY_MS + LATENESS_MS))
+    requests = with_arrival_bound(requests, "__due", MINUTE).drop("__due")
+    return requests.where(is_page_request(F.col("method"), F.col("url")))
 
 
 def page_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 from clickpulse.operators.changelog import changelog
+from clickpulse.operators.windows import window_pairs
 from clickpulse.plans import behavior
 
 
@@ -39,11 +41,25 @@ def test_generic_changelog(spark):
                    (9, False, "a", 11), (9, True, "a", 12)]
 
 
-def test_pruned_and_pairwise_rankings_agree(spark, data_root, monkeypatch):
-    folder = os.path.join(data_root, "sf0.01")
-    width = 1 << 15  # many small batches, so windows are touched by many of them
-    monkeypatch.setattr(behavior, "PAIRWISE_BATCHES", 1 << 30)
-    pairwise = sorted(tuple(r) for r in behavior.hot_items_retract_stream(spark, folder, batch_width=width).collect())
-    monkeypatch.setattr(behavior, "PAIRWISE_BATCHES", 0)
-    pruned = sorted(tuple(r) for r in behavior.hot_items_retract_stream(spark, folder, batch_width=width).collect())
-    assert pruned == pairwise and pruned
+def test_hot_items_changelog_holds_the_ranking_after_every_batch(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    views = behavior.page_view_rows(spark, folder, columns=("item_id",))
+    pairs = window_pairs(views, "t", behavior.HOUR, behavior.FIVE_MINUTES, bound="bound").select("seq", "item_id", "window_end").collect()
+    width = max(r["seq"] for r in pairs) // 40
+    counts, rankings = {}, {}
+    for r in sorted(pairs, key=lambda r: r["seq"]):
+        window = counts.setdefault(r["window_end"], Counter())
+        window[r["item_id"]] += 1
+        rankings[r["window_end"], r["seq"] // width] = sorted(window.items(), key=lambda x: (-x[1], x[0]))[:5]
+    log = {}
+    for r in behavior.hot_items_retract_stream(spark, folder, batch_width=width).collect():
+        log.setdefault((r["window_end"], r["batch"]), []).append(r)
+    shown = {}
+    for (window, batch), expected in sorted(rankings.items()):
+        places = shown.setdefault(window, {})
+        for r in sorted(log.get((window, batch), []), key=lambda r: r["is_add"]):
+            if r["is_add"]:
+                places[r["row_num"]] = (r["item_id"], r["cnt"])
+            else:
+                assert places.pop(r["row_num"]) == (r["item_id"], r["cnt"])
+        assert [places[k] for k in sorted(places)] == expected

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.operators.ranking import ranking_report, top_n
 from clickpulse.operators.running import Agg, chunk_of, preceding_frame, prior_max, running
-from clickpulse.operators.windows import in_open_windows, sliding_counts, tumbling_end, window_pairs
+from clickpulse.operators.windows import in_open_windows, sliding_counts, tumbling_end, window_pairs, with_arrival_bound
 from tests.compare import assert_same_rows
 
 
@@ -156,3 +156,14 @@ def test_open_windows_match_the_bound_of_every_row(spark, monkeypatch):
     for most in (0, 100):
         monkeypatch.setattr("clickpulse.operators.windows.BROADCAST_WINDOWS", most)
         assert_same_rows(in_open_windows(df, "t", 20, F.col("k") == "a").select("seq", "window_end").collect(), expected)
+
+
+def test_arrival_bound_is_the_rounded_prior_maximum(spark, monkeypatch):
+    stray = [(5_001, "a", 10_000), (20_000, "a", None), (20_001, "b", 3)]
+    for rows in (_random_rows(seed=4), _random_rows(seed=5) + stray, [(1, "a", None), (2, "b", None)]):
+        df = spark.createDataFrame([r for r in {r[0]: r for r in rows}.values()], "seq long, k string, t long")
+        for step in (1, 20):
+            expected = prior_max(df, "t", name="m").select("seq", (F.col("m") - F.pmod("m", F.lit(step))).alias("bound")).collect()
+            for most in (0, 1000):
+                monkeypatch.setattr("clickpulse.operators.windows.BROADCAST_WINDOWS", most)
+                assert_same_rows(with_arrival_bound(df, "t", step).select("seq", "bound").collect(), expected)

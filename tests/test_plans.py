@@ -35,3 +35,9 @@ def test_python_jobs_use_arrow_batches(spark, data_root, name):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan
     assert "InPandas" in plan or "ArrowAggregatePython" in plan or "ArrowEvalPython" in plan
+
+
+@pytest.mark.parametrize("name", ["hot_items", "page_views", "hot_pages", "channel_counts"])
+def test_lateness_neither_sorts_nor_shuffles_the_log(spark, data_root, name):
+    plan = cli.JOBS[name](spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "__chunk" not in plan and "hashpartitioning(__stretch" not in plan.replace("__stretch#", "__stretch").split("BroadcastExchange")[0]
