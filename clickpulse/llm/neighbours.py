@@ -2,17 +2,18 @@
 
 Each curve projects all vectors at random to a few dimensions, shifts them and
 orders them along a Hilbert curve.  Spark sorts the keys by range and numbers
-them; a query meets the vectors that stand near it on any of the curves, in
-cells of a fixed number of vectors, and the exact inner products decide.
+them; a query meets the vectors that stand near it on any of the curves, and the
+exact inner products decide.
 
 The largest inner product is made a nearest-neighbour problem first: vectors
 are scaled to at most length 1 and get one more coordinate that completes them
 to length 1, which queries leave at 0.
 
-Work and memory grow in proportion to the number of vectors, as a cell never
-does.  Data with no structure at all need more curves as they grow: at 50,000
-independent directions in 64 dimensions the defaults find well over 0.9 of the
-true neighbours.
+How far a query must look along the curves depends on the vectors.  It is measured
+on a sample of queries, whose true neighbours one pass over all vectors finds: the
+search reaches as far as the wanted share of these needs.  Where vectors lie in
+groups the reach stays small however many there are.  Where they have no structure
+it grows with the table, and so does the work per query; a cell's size is bounded.
 """
 
 from __future__ import annotations
@@ -28,8 +29,14 @@ from clickpulse.session import materialize
 
 CURVES, DIMENSIONS, DEPTH = 16, 8, 4
 
-#: Vectors in a cell; a query looks into its own cell and the two beside it.
-CELL = 1536
+#: Least and most vectors in a cell; a query looks into its own cell and as many on either side as the reach asks for.
+CELL, LARGEST_CELL = 1536, 16384
+
+#: Share of the true neighbours to find, and the number of queries it is measured on.
+RECALL, SAMPLE = 0.95, 256
+
+#: Inner products held at a time.
+PRODUCTS = 1 << 22
 
 
 def usable(vector: Column) -> Column:
@@ -133,6 +140,44 @@ def numbered_entries(vectors: DataFrame, curves: Curves) -> DataFrame:
     return run.withColumn("part", part).join(F.broadcast(before), "part").select("row", "asks", "curve", (F.col("before") + within).alias("place"))
 
 
+def best_columns(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of the ``count`` largest scores of each row, best first; ties go to the smaller column."""
+    count = min(count, scores.shape[1])
+    least = np.partition(scores, -count, axis=1)[:, -count]
+    rows, columns = np.nonzero(scores >= least[:, None])
+    order = np.lexsort((columns, -scores[rows, columns], rows))
+    rows, columns = rows[order], columns[order]
+    stays = np.arange(len(rows)) - np.searchsorted(rows, rows) < count
+    return rows[stays], columns[stays]
+
+
+def needed_reach(distinct: DataFrame, entries: DataFrame, width: int, k: int) -> int:
+    """Places along the best curve within which ``RECALL`` of the sampled queries' true neighbours stand."""
+    sample = distinct.where("asks").orderBy(F.xxhash64("row"), "row").limit(SAMPLE).select("row", "vector").toPandas()
+    if sample.empty:
+        return 0
+    asked, sought = sample["row"].to_numpy(), stacked(sample["vector"], width)
+
+    def closest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        best = pd.DataFrame({"asked": [], "row": [], "score": []}).astype({"asked": "int64", "row": "int64"})
+        for batch in batches:
+            for i in range(0, len(batch), PRODUCTS // SAMPLE):
+                some = batch.iloc[i:i + PRODUCTS // SAMPLE]
+                scores = sought @ stacked(some["vector"], width).T
+                who, which = best_columns(scores, k + 1)
+                found = pd.DataFrame({"asked": asked[who], "row": some["row"].to_numpy()[which], "score": scores[who, which]})
+                best = pd.concat([best, found]).sort_values("score", ascending=False).groupby("asked").head(k + 1)
+        yield best
+
+    turn = F.row_number().over(Window.partitionBy("asked").orderBy(F.desc("score"), "row"))
+    true = materialize(distinct.select("row", "vector").mapInPandas(closest, "asked bigint, row bigint, score double").where("asked != row")
+                       .withColumn("turn", turn).where(F.col("turn") <= k).select("asked", "row"))
+    there = entries.where("NOT asks").join(F.broadcast(true), "row").select("asked", "row", "curve", "place")
+    here = entries.where("asks").join(F.broadcast(true.select(F.col("asked").alias("row")).distinct()), "row").select(F.col("row").alias("asked"), "curve", F.col("place").alias("at"))
+    gaps = there.join(here, ["asked", "curve"]).groupBy("asked", "row").agg(F.min(F.abs(F.col("place") - F.col("at"))).alias("gap"))
+    return int(np.ceil(gaps.agg(F.percentile("gap", F.lit(RECALL))).first()[0] or 0))
+
+
 def nearest(embeddings: DataFrame, query: Column, k: int = 20, vec_id: str = "vec_id", vector: str = "embedding", curves: int = CURVES) -> DataFrame:
     """``query_id, rank, vec_id, score``: for rows where ``query`` holds, the ``k`` other rows found nearest.
 
@@ -152,11 +197,14 @@ def nearest(embeddings: DataFrame, query: Column, k: int = 20, vec_id: str = "ve
         return rows.select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), F.col("id").alias("vec_id"), F.lit(0.0).alias("score")).limit(0)
 
     entries = numbered_entries(distinct, lines)
-    cell = F.floor(F.col("place") / CELL)
+    reach = needed_reach(distinct, entries, lines.width, k)
+    size = min(max(reach, CELL), max(LARGEST_CELL, CELL))
+    aside = max(1, -(-reach // size))
+    cell = F.floor(F.col("place") / size)
     placed = entries.join(distinct.select("row", "vector", F.col("ids")[0].alias("least")), "row")
     data = placed.where("NOT asks").select("curve", cell.alias("cell"), "row", "least", "vector")
     questions = placed.where("asks").select(
-        F.col("curve").alias("line"), F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell"), F.col("row").alias("asked"), F.col("vector").alias("sought"))
+        F.col("curve").alias("line"), F.explode(F.sequence(cell - aside, cell + aside)).alias("cell"), F.col("row").alias("asked"), F.col("vector").alias("sought"))
 
     def meet(near: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         if near.empty or asking.empty:
@@ -164,12 +212,12 @@ def nearest(embeddings: DataFrame, query: Column, k: int = 20, vec_id: str = "ve
         near = near.sort_values("least")
         points, least, found = stacked(near["vector"], lines.width).T, near["least"].to_numpy(), near["row"].to_numpy()
         parts = []
-        for i in range(0, len(asking), CELL):
-            some = asking.iloc[i:i + CELL]
+        step = max(1, PRODUCTS // len(near))
+        for i in range(0, len(asking), step):
+            some = asking.iloc[i:i + step]
             scores = stacked(some["sought"], lines.width) @ points
-            best = np.argsort(-scores, axis=1, kind="stable")[:, :k + 1]
-            parts.append(pd.DataFrame({"asked": np.repeat(some["asked"].to_numpy(), best.shape[1]), "row": found[best].ravel(),
-                                       "least": least[best].ravel(), "score": np.take_along_axis(scores, best, axis=1).ravel()}))
+            who, which = best_columns(scores, k + 1)
+            parts.append(pd.DataFrame({"asked": some["asked"].to_numpy()[who], "row": found[which], "least": least[which], "score": scores[who, which]}))
         return pd.concat(parts)
 
     met = (data.groupBy("curve", "cell").cogroup(questions.groupBy("line", "cell"))

@@ -200,6 +200,17 @@ def test_nearest_vectors_match_brute_force(spark):
     assert found == expected
 
 
+def test_nearest_vectors_are_found_where_cells_hold_few_of_them(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL", 16)
+    vectors = np.random.default_rng(6).standard_normal((3000, 24))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {(r["query_id"], r["vec_id"]) for r in neighbours.nearest(rows, F.col("vec_id") % 20 == 0, k=10, curves=4).collect()}
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    true = {(i, int(j)) for i in range(0, 3000, 20) for j in np.argsort(-scores[i])[:10]}
+    assert len(found & true) >= 0.9 * len(true)
+
+
 def test_empty_tables_give_empty_results(spark, documents):
     none = documents.limit(0)
     bench = spark.createDataFrame([], "item_id long, text string")
