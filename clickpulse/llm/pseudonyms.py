@@ -4,12 +4,17 @@ A value is checked first (check digits, ranges, real calendar days).  Its free
 digits then go through a keyed Feistel permutation of exactly the numbers that
 the format allows, and what depends on them, such as a check digit, is computed
 anew.  One key turns equal values into equal pseudonyms in every document, so
-records stay linked; different values never meet.
+records stay linked; different values never meet.  Month-first dates are permuted
+among themselves, so that no pseudonym can be read as another date's.
+
+Patterns take in as much as they can.  If that fails its check, shorter values at
+the same place are tried, and the search goes on after the first group.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from datetime import date
 from hashlib import blake2b
@@ -30,14 +35,25 @@ PATTERNS = {
     "ssn": r"(?<![0-9+-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9]|-[0-9])",
     "phone": r"\+[0-9]{1,3}(?:[\x20.-]?\(?[0-9]{2,4}\)?){2,5}(?![0-9])",
     "card": r"(?<![A-Za-z0-9-])[0-9](?:[\x20-]?[0-9]){12,18}(?![A-Za-z0-9]|-[0-9])",
+    "local": r"(?<![A-Za-z0-9.+/-])(?:(?:1[\x20.-])?(?:\([2-9][0-9]{2}\)\x20?|[2-9][0-9]{2}[\x20.-])[2-9][0-9]{2}[\x20.-][0-9]{4}"
+             r"|(?:\(0[1-9][0-9]{0,3}\)|0[1-9][0-9]{0,3})[\x20/-]{1,3}[0-9]{2,8}(?:[\x20-][0-9]{2,4}){0,3})(?![A-Za-z0-9]|[.-][0-9])",
 }
 _named = {kind: f"(?P<{kind}>{pattern})" for kind, pattern in PATTERNS.items()}
-_numbers = "(?=[0-9+]|[A-Z]{2}[0-9])(?:" + "|".join(p for kind, p in _named.items() if kind != "email") + ")"
+_numbers = "(?=[0-9+(]|[A-Z]{2}[0-9])(?:" + "|".join(p for kind, p in _named.items() if kind != "email") + ")"
 NUMBERS, ANY = re.compile(_numbers), re.compile(f"{_named['email']}|{_numbers}")
+EACH = {kind: re.compile(pattern) for kind, pattern in PATTERNS.items()}
+FIRST_GROUP = re.compile(r"[^A-Za-z0-9]*[A-Za-z0-9]+")
+
+#: Sizes of the groups in which cards print their numbers, and the length of the shortest IBAN.
+CARD_GROUPS = [(4, 4, 4, 4, 3), (4, 4, 4, 4), (4, 6, 5), (4, 6, 4), *[(n,) for n in range(13, 20)]]
+SHORTEST_IBAN = 15
 
 #: Dates are moved within these years.
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
+#: Days that cannot be taken for a month.
+LATE_DAYS = [d for d in range(FIRST_DAY, LAST_DAY + 1) if date.fromordinal(d).day > 12]
+
 
 def permuted(value: int, size: int, key: bytes, purpose: str) -> int:
     """A keyed permutation of the numbers below ``size``.
@@ -96,6 +112,19 @@ def phone(text: str, key: bytes) -> str | None:
     return country + refilled(text[len(country):], str(permuted(int(number), 10 ** len(number), key, country)).zfill(len(number)))
 
 
+def local(text: str, key: bytes) -> str | None:
+    """Phone numbers without a country code: ten digits in North America, elsewhere 9 to 12 with a leading 0."""
+    digits = only_digits(text)
+    if digits[0] == "0":
+        if not 9 <= len(digits) <= 12:
+            return None
+        least = 10 ** (len(digits) - 2)
+        return refilled(text, f"0{least + permuted(int(digits) - least, 9 * least, key, 'local')}")
+    lead, area, rest = digits[:-10], int(digits[-10:-7]) - 200, int(digits[-7:]) - 2_000_000
+    area, rest = divmod(permuted(area * 8_000_000 + rest, 800 * 8_000_000, key, "local"), 8_000_000)
+    return refilled(text, f"{lead}{area + 200}{rest + 2_000_000}")
+
+
 def ssn(text: str, key: bytes) -> str | None:
     area, group, serial = map(int, text.split("-"))
     valid = [a for a in range(1, 900) if a != 666]
@@ -117,6 +146,8 @@ def ip(text: str, key: bytes) -> str | None:
 def day(text: str, key: bytes) -> str | None:
     pattern = "%Y-%m-%d" if text[4] == "-" else f"%d{text[2]}%m{text[2]}%Y"
     a, b, c = map(int, re.split(r"[./-]", text))
+    if text[2] == "/" and b > 12:
+        return month_first(a, b, c, key)
     try:
         place = (date(a, b, c) if text[4] == "-" else date(c, b, a)).toordinal()
     except ValueError:
@@ -126,6 +157,17 @@ def day(text: str, key: bytes) -> str | None:
     return date.fromordinal(FIRST_DAY + permuted(place - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, key, "date")).strftime(pattern)
 
 
+def month_first(month: int, late_day: int, year: int, key: bytes) -> str | None:
+    try:
+        place = date(year, month, late_day).toordinal()
+    except ValueError:
+        return None
+    if not FIRST_DAY <= place <= LAST_DAY:
+        return None
+    fresh = LATE_DAYS[permuted(bisect_left(LATE_DAYS, place), len(LATE_DAYS), key, "month first")]
+    return date.fromordinal(fresh).strftime("%m/%d/%Y")
+
+
 def iban(text: str, key: bytes) -> str | None:
     value = text.replace(" ", "")
     rest = lambda body, check: int("".join(str(int(c, 36)) for c in body + value[:2] + check)) % 97
@@ -153,20 +195,49 @@ def email(text: str, key: bytes) -> str | None:
 
 
 MAKERS: dict[str, Callable[[str, bytes], str | None]] = {
-    "email": email, "iban": iban, "ip": ip, "date": day, "ssn": ssn, "phone": phone, "card": card}
+    "email": email, "iban": iban, "ip": ip, "date": day, "ssn": ssn, "phone": phone, "card": card, "local": local}
 
 
-def pseudonymised(text: str, key: bytes) -> tuple[str, int]:
-    """The text with pseudonyms, and how many."""
-    count = 0
+def possible_ends(kind: str, text: str, inside: bool) -> list[int]:
+    """Where a value at the start of ``text`` may end, in order of preference.
+
+    Odd groupings of a card number count only as a whole, not ``inside`` digits that
+    failed their check: some stretch of a long row of numbers nearly always passes.
+    """
+    if kind == "card":
+        sizes = tuple(map(len, re.split(r"[\x20-]", text)))
+        return [sum(g) + len(g) - 1 for g in CARD_GROUPS if sizes[:len(g)] == g] + [len(text)] * (not inside)
+    if kind in ("iban", "phone"):
+        shorter = [i for i in range(len(text) - 1, 0, -1) if text[i] == " "]
+        return [len(text)] + [i for i in shorter if kind == "phone" or i - text.count(" ", 0, i) >= SHORTEST_IBAN]
+    return [len(text)]
+
+
+def pseudonym_at(found: re.Match, inside: bool, key: bytes) -> tuple[str, int] | None:
+    """The pseudonym for the value that starts where ``found`` does, and the value's end."""
+    kinds = list(PATTERNS)
+    for kind in kinds[kinds.index(found.lastgroup):]:
+        match = found if kind == found.lastgroup else EACH[kind].match(found.string, found.start())
+        for end in possible_ends(kind, match[0], inside) if match else ():
+            fresh = MAKERS[kind](match[0][:end], key)
+            if fresh is not None:
+                return fresh, found.start() + end
+    return None
 
-    def swap(match: re.Match) -> str:
-        nonlocal count
-        fresh = MAKERS[match.lastgroup](match[0], key)
-        count += fresh is not None
-        return match[0] if fresh is None else fresh
 
-    return (ANY if "@" in text else NUMBERS).sub(swap, text), count
+def pseudonymised(text: str, key: bytes) -> tuple[str, int]:
+    """The text with pseudonyms, and how many."""
+    pattern = ANY if "@" in text else NUMBERS
+    parts, done, at, failed, count = [], 0, 0, 0, 0
+    while found := pattern.search(text, at):
+        fresh = pseudonym_at(found, found.start() < failed, key)
+        if fresh is None:
+            at, failed = FIRST_GROUP.match(text, found.start()).end(), max(failed, found.end())
+        else:
+            parts += [text[done:found.start()], fresh[0]]
+            done = at = fresh[1]
+            count += 1
+    return "".join(parts) + text[done:], count
 
 
 def pseudonymise(documents: DataFrame, key: bytes, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
