@@ -124,21 +124,26 @@ def learn(documents: DataFrame, usable: Column | bool = True) -> KernelModel | N
     return fit(sorted(((r["lang"], np.array(r["grams"])) for r in rows), key=lambda s: (s[0], s[1].tobytes())))
 
 
+def unnamed(texts: list[str | None]) -> tuple[list[str | None], np.ndarray]:
+    """What can be said without a model: texts without letters are undetermined."""
+    return [None if any(map(str.isalpha, (t or "").lower())) else UNDETERMINED for t in texts], np.zeros(len(texts))
+
+
 def identify(documents: DataFrame, model: KernelModel | None, keep: tuple[str, ...] = ("doc_id",), prefix: str = "") -> DataFrame:
     """The columns ``keep`` of ``documents`` with ``lang_pred`` and ``score``, their names prefixed.
 
     Only the text decides.  Null texts and texts without letters are ``und`` with
-    score 0, and so is everything if there was nothing to learn from.
+    score 0.  If there was nothing to learn from, the language of all others is null.
     """
     kept = [F.col(f"`{name}`") for name in keep]
-    if model is None:
-        return documents.select(*kept, F.lit(UNDETERMINED).alias(f"{prefix}lang_pred"), F.lit(0.0).alias(f"{prefix}score"))
+
+    predict = unnamed if model is None else model.predict
 
     def scan(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
             names, scores = [], []
             for i in range(0, len(batch), ROWS_PER_PRODUCT):
-                some, marks = model.predict(batch.iloc[i:i + ROWS_PER_PRODUCT].tolist())
+                some, marks = predict(batch.iloc[i:i + ROWS_PER_PRODUCT].tolist())
                 names += some
                 scores += marks.tolist()
             yield pd.DataFrame({"lang_pred": names, "score": scores})

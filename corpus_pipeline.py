@@ -15,10 +15,14 @@ from clickpulse.session import scratch_path
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents written in some language; those without a letter go."""
+    """Keep documents written in some language: null texts and texts without a letter go.
+
+    The classifier itself rejects none: whatever language and score it gives, and
+    also if no document has a label to learn from, a text with a letter stays.
+    """
     model = language.learn(docs)
     judged = language.identify(docs, model, keep=tuple(docs.columns), prefix="_")
-    return judged.where(F.col("_lang_pred") != language.UNDETERMINED).select(*_columns(docs))
+    return judged.where(~F.col("_lang_pred").eqNullSafe(language.UNDETERMINED)).select(*_columns(docs))
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clickpulse.llm import (decontamination, language, licences, mixing, neighbours, passages, pseudonyms, repeats,
                             secrets, simhash, substrings)
 from clickpulse.llm.components import connected_components
@@ -169,6 +170,11 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert all(r["lang_pred"] == ("und" if r["doc_id"] >= 900 else r["lang"]) and 0 <= r["score"] <= 1 for r in judged)
 
 
+def test_documents_without_labels_stay_if_they_have_a_letter(spark):
+    rows = spark.createDataFrame([(1, "a clean text", None), (2, "12 !", None), (3, None, None), (4, "чистый", None)], "doc_id long, text string, lang string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.known_language(spark, rows, "").collect()) == [1, 4]
+
+
 def test_licences(spark):
     notice = licences.NOTICES["bsd"][0].upper()
     rows = spark.createDataFrame([(1, f"x {notice} y"), (2, "The MIT License, the mit license"), (3, None), (4, "GNU General Public License")], "doc_id long, text string")
