@@ -35,4 +35,42 @@ NOTICES = {
         conditions: The above copyright notice and this permission notice shall be included in all copies or
         substantial portions of the Software.""",
     ],
+    "agpl": ["GNU Affero General Public License"],
+    "boost": [
+        "Distributed under the Boost Software License, Version 1.0",
+        """Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software
+        and accompanying documentation covered by this license (the "Software") to use, reproduce, display, distribute,
+        execute, and transmit the Software, and to prepare derivative works of the Software, and to permit third-parties
+        to whom the Software is furnished to do so, all subject to the following:""",
+    ],
+    "cc": [
+        "licensed under a Creative Commons Attribution",
+        "licensed under the Creative Commons Attribution",
+        "http://creativecommons.org/licenses/by",
+        "https://creativecommons.org/licenses/by",
+        "has waived all copyright and related or neighboring rights to",
+    ],
+    "epl": ["made available under the terms of the Eclipse Public License"],
+    "isc": [
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    ],
+    "lgpl": ["GNU Lesser General Public License", "GNU Library General Public License"],
+    "mpl": [
+        "subject to the terms of the Mozilla Public License",
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+        not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+        "The contents of this file are subject to the Mozilla Public License Version 1.1",
+    ],
+    "unlicense": [
+        """This is free and unencumbered software released into the public domain. Anyone is free to copy, modify,
+        publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary,
+        for any purpose, commercial or non-commercial, and by any means.""",
+    ],
+    "zlib": [
+        """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+        held liable for any damages arising from the use of this software. Permission is granted to anyone to use this
+        software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject
+        to the following restrictions:""",
+    ],
 }

@@ -26,8 +26,8 @@ WORD_BYTES = re.compile(rb"[0-9a-z\x80-\xff]+")
 #: Shortest run worth chaining, most words that a chain may skip, and the share of a notice that states the licence.
 LEAST_RUN, MOST_SKIPPED, LEAST_COVER = 5, 12, 0.7
 
-RESULT = {"doc_id": "bigint", "n_words": "bigint", "n_base": "bigint", "first_word": "bigint", "last_word": "bigint",
-          "base_labels": "string", "labels": "string", "score": "double"}
+RESULT = ("doc_id bigint, n_words bigint, "
+          "spans array<struct<label: string, first_word: bigint, last_word: bigint, cover: double, named: boolean>>")
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -99,26 +99,27 @@ class NoticeAutomaton:
             yield len(words), size, self.ends[state]
 
 
-def covered(automaton: NoticeAutomaton, words: list[bytes]) -> dict[int, float]:
-    """Largest share of each notice that one chain of runs covers."""
-    best: dict[int, float] = {}
-    chains: dict[int, tuple[int, int, int]] = {}
+def covered(automaton: NoticeAutomaton, words: list[bytes]) -> list[tuple[int, int, int, float]]:
+    """Every chain of runs: its notice, its first and last word, and the share of the notice that it covers."""
+    found: list[list[int]] = []
+    latest: dict[int, list[int]] = {}
     familiar = bytes(map(automaton.known.__contains__, words))
     for stretch in re.finditer(rb"\x01{%d,}" % LEAST_RUN, familiar):
         for end, size, places in automaton.runs(words[stretch.start():stretch.end()]):
             end += stretch.start()
             for k, place in places.items():
-                text_end, notice_end, total = chains.get(k, (0, 0, 0))
+                _, first, text_end, notice_end, total = latest.get(k, (k, 0, 0, 0, 0))
                 fresh = min(size, place - notice_end)
-                if fresh <= 0 or end - size - text_end > MOST_SKIPPED or not total:
-                    fresh, total = size, 0
-                chains[k] = (end, place, total + fresh)
-                best[k] = max(best.get(k, 0.0), min(1.0, (total + fresh) / automaton.sizes[k]))
-    return best
+                if total and fresh > 0 and end - size - text_end <= MOST_SKIPPED:
+                    latest[k][:] = k, first, end, place, total + fresh
+                else:
+                    latest[k] = [k, end - size, end, place, size]
+                    found.append(latest[k])
+    return [(k, first, end - 1, min(1.0, total / automaton.sizes[k])) for k, first, end, _, total in found]
 
 
-def phrase_places(words: list[bytes]) -> list[tuple[int, str]]:
-    """Starts of the short names, with their labels."""
+def phrase_places(words: list[bytes]) -> list[tuple[int, int, str]]:
+    """First and last words of the short names, with their labels."""
     found, last = [], {}
     for phrase, label in PHRASES.items():
         last.setdefault(phrase[-1].encode(), []).append(([w.encode() for w in phrase], label))
@@ -126,31 +127,45 @@ def phrase_places(words: list[bytes]) -> list[tuple[int, str]]:
         at = -1
         for _ in range(words.count(word)):
             at = words.index(word, at + 1)
-            found += [(at - len(p) + 1, label) for p, label in phrases if at >= len(p) - 1 and words[at - len(p) + 1:at + 1] == p]
+            found += [(at - len(p) + 1, at, label) for p, label in phrases if at >= len(p) - 1 and words[at - len(p) + 1:at + 1] == p]
     return sorted(found)
 
 
 def scan_licences(documents: DataFrame) -> DataFrame:
-    """``doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score`` per document.
+    """``doc_id, n_words, spans`` per document.
 
-    ``n_base`` counts the short names, ``score`` is the largest covered share of a
-    notice (1 where a short name stands).  A null or empty text has no words and no labels.
+    A span has a ``label``, its ``first_word`` and ``last_word`` (counted from 0) and
+    ``cover``, the share of the notice that stands there.  Short names are ``named``
+    and wholly covered.  Spans that cover little of a notice are listed too.  A null or
+    empty text has no words and no spans.
     """
     names = [(label, words_of(text)) for label, texts in NOTICES.items() for text in texts]
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton = NoticeAutomaton([words for _, words in names])
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+            sizes, spans = [], []
+            for text in batch["text"]:
                 words = words_of(text)
-                base = phrase_places(words)
-                cover = covered(automaton, words)
-                labels = {label for _, label in base}
-                more = labels | {names[k][0] for k, share in cover.items() if share >= LEAST_COVER}
-                rows.append((doc_id, len(words), len(base), base[0][0] if base else None, base[-1][0] if base else None,
-                             ",".join(sorted(labels)), ",".join(sorted(more)), 1.0 if base else max(cover.values(), default=0.0)))
-            out = pd.DataFrame(rows, columns=list(RESULT))
-            yield out.astype({"doc_id": "Int64", "first_word": "Int64", "last_word": "Int64"})
-
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(scan, ", ".join(f"{k} {v}" for k, v in RESULT.items()))
+                found = [(label, first, last, 1.0, True) for first, last, label in phrase_places(words)]
+                found += [(names[k][0], first, last, cover, False) for k, first, last, cover in covered(automaton, words)]
+                sizes.append(len(words))
+                spans.append([dict(zip(("label", "first_word", "last_word", "cover", "named"), s)) for s in sorted(found, key=lambda s: s[1:3])])
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "n_words": sizes, "spans": spans})
+
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInPandas(scan, RESULT)
+
+
+def stated_licences(scanned: DataFrame) -> DataFrame:
+    """``doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score`` from the spans of ``scan_licences``.
+
+    ``n_base`` counts the short names, and ``first_word`` and ``last_word`` are where the
+    first and the last of them start.  ``score`` is the largest covered share of a notice.
+    """
+    named = F.filter("spans", lambda s: s["named"])
+    stated = F.filter("spans", lambda s: s["cover"] >= LEAST_COVER)
+    listed = lambda spans: F.array_join(F.array_sort(F.array_distinct(spans["label"])), ",")
+    return scanned.select(
+        "doc_id", "n_words", F.size(named).cast("long").alias("n_base"), F.array_min(named["first_word"]).alias("first_word"),
+        F.array_max(named["first_word"]).alias("last_word"), listed(named).alias("base_labels"), listed(stated).alias("labels"),
+        F.coalesce(F.array_max(F.col("spans")["cover"]), F.lit(0.0)).alias("score"))

@@ -45,7 +45,7 @@ def leaked_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
     """Licence names and notices that each document states."""
-    return licences.scan_licences(_table(spark, folder, "documents"))
+    return licences.stated_licences(licences.scan_licences(_table(spark, folder, "documents")))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -178,7 +178,7 @@ def test_documents_without_labels_stay_if_they_have_a_letter(spark):
 def test_licences(spark):
     notice = licences.NOTICES["bsd"][0].upper()
     rows = spark.createDataFrame([(1, f"x {notice} y"), (2, "The MIT License, the mit license"), (3, None), (4, "GNU General Public License")], "doc_id long, text string")
-    found = {r["doc_id"]: (r["n_base"], r["first_word"], r["last_word"], r["base_labels"], r["labels"]) for r in licences.scan_licences(rows).collect()}
+    found = {r["doc_id"]: (r["n_base"], r["first_word"], r["last_word"], r["base_labels"], r["labels"]) for r in licences.stated_licences(licences.scan_licences(rows)).collect()}
     assert found == {1: (0, None, None, "", "bsd"), 2: (2, 1, 4, "mit", "mit"), 3: (0, None, None, "", ""), 4: (1, 1, 1, "gpl", "gpl")}
 
 
