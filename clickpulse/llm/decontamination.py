@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from clickpulse.llm.text import bound, marked_rows
 
 SHINGLE_WORDS = 5
+
+#: Shorter items are no phrases to look for in longer texts: clean documents hold them too.
+LEAST_PHRASE = 3
 CONTAINMENT = 0.8
 
 
@@ -42,6 +45,12 @@ def shingle_hashes(words: Column, width: int) -> Column:
         shingle_starts(w, width), lambda start: F.xxhash64(*[F.get(w, start + (k - 1)) for k in range(width)]))))
 
 
+def phrase_widths(benchmark: DataFrame, width: int) -> list[int]:
+    """Numbers of words of the items that are shorter than a shingle and still worth finding in longer texts."""
+    sizes = benchmark.select(F.size(plain_words(F.col("text"))).alias("size")).where(F.col("size").between(LEAST_PHRASE, width - 1))
+    return sorted(r["size"] for r in sizes.distinct().collect())
+
+
 def item_signatures(benchmark: DataFrame, containment: float, width: int) -> tuple[DataFrame, DataFrame]:
     """Items with their distinct shingles, and one row per item and signature hash."""
     words = plain_words(F.col("text"))
@@ -56,14 +65,21 @@ def item_signatures(benchmark: DataFrame, containment: float, width: int) -> tup
 def leaked_items(documents: DataFrame, benchmark: DataFrame, containment: float = CONTAINMENT, width: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id, text_hash, item_id, item_size, shared, containment``: a row per document and item it holds.
 
-    Items of fewer than ``width`` words are one shingle and match only a document of
-    just those words.  Null and empty texts hold nothing and are held by nothing.
+    Items of fewer than ``width`` words are found as whole phrases.  Those of one or two
+    words match only a document of just those words, as clean documents hold them too.
+    In scripts without spaces a whole clause is one word, so an item of one or two
+    clauses counts as that short.  Null and empty texts hold nothing and are held by nothing.
     Rows equal in id and text give one result.
     """
     docs = documents.select("doc_id", F.col("text"))
     items, signatures = item_signatures(benchmark, containment, width)
+    widths = [width, *phrase_widths(benchmark, width)]
+    words = plain_words(F.col("text"))
+    shown = shingle_hashes(words, width)
+    if len(widths) > 1:
+        shown = bound(words, lambda w: F.array_distinct(F.concat(*[shingle_hashes(w, n) for n in widths])))
     # The outer form keeps the optimizer from hashing each text once more to skip empty ones.
-    hashes = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), shingle_hashes(plain_words(F.col("text")), width).alias("hashes"))
+    hashes = (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), shown.alias("hashes"))
               .select("doc_id", "text_hash", F.size("hashes").alias("doc_size"), F.explode_outer("hashes").alias("hash")))
     candidates = (hashes.join(signatures, "hash")
                   .where(F.col("doc_size") >= F.col("item_size") * F.lit(containment) - 1e-9)
