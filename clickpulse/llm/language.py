@@ -108,18 +108,19 @@ def fit(samples: list[tuple[str, np.ndarray]]) -> KernelModel | None:
 def learn(documents: DataFrame, usable: Column | bool = True) -> KernelModel | None:
     """Fit a model on texts with a language.
 
-    Per language, the ``TEXTS_PER_LANGUAGE`` rows whose ids hash lowest are the sample.
+    Per language, the ``TEXTS_PER_LANGUAGE`` ids that hash lowest are the sample, each with one text.
     """
     labelled = documents.where(F.lit(usable) if isinstance(usable, bool) else usable).where("lang is not null")
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    sample = labelled.select("doc_id", "lang").withColumn("turn", turn).where(F.col("turn") <= TEXTS_PER_LANGUAGE).select("doc_id").distinct()
+    turn = F.dense_rank().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    sample = labelled.select("doc_id", "lang").withColumn("turn", turn).where(F.col("turn") <= TEXTS_PER_LANGUAGE).select("doc_id", "lang").distinct()
 
     def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"lang": batch["lang"], "grams": [np.unique(grams(t)) for t in batch["text"]]})
 
     # The sample has a bounded number of ids per language, so it may be broadcast and its n-grams collected.
-    rows = (labelled.select("doc_id", "lang", "text").join(F.broadcast(sample), "doc_id").select("lang", "text")
+    rows = (labelled.select("doc_id", "lang", "text").join(F.broadcast(sample), ["doc_id", "lang"])
+            .groupBy("doc_id", "lang").agg(F.min("text").alias("text")).select("lang", "text")
             .mapInPandas(numbered, "lang string, grams array<bigint>").where(F.size("grams") > 0).collect())
     return fit(sorted(((r["lang"], np.array(r["grams"])) for r in rows), key=lambda s: (s[0], s[1].tobytes())))
 
