@@ -12,7 +12,7 @@ A key that very many fingerprints share would pair them all.  Those
 fingerprints are linked through the values one bit away instead: two
 fingerprints differ in at most two bits exactly if they share such a value (or
 one is it), and everything around one value links to the smallest, which takes
-65 rows a fingerprint however large the group.
+65 rows a fingerprint however large the group (2,081 for a distance of three).
 """
 
 from __future__ import annotations
@@ -162,12 +162,17 @@ def close_pairs(distinct: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
 
 
 def _through_neighbours(crowd: DataFrame, distance: int) -> DataFrame:
-    """Links within a crowd: half of the distance is walked from either side to a shared value."""
-    if distance % 2:
-        raise ValueError("crowded keys need an even distance")
+    """Links within a crowd: half of the distance is walked from either side to a shared value.
+
+    For an odd distance one side walks a bit further, and only those that stand nearer
+    to the value can be what the others link to.
+    """
+    half = distance // 2
     everything = (1 << BITS) - 1
-    around = crowd.select("a", F.explode(F.transform(F.array(*[F.lit(f) for f in flips(everything, distance // 2)]), lambda f: F.col("a").bitwiseXOR(f))).alias("value"))
-    centre = around.groupBy("value").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last").select("value", "b")
+    around = crowd.select("a", F.explode(F.transform(F.array(*[F.lit(f) for f in flips(everything, distance - half)]), lambda f: F.col("a").bitwiseXOR(f))).alias("value"))
+    nearer = F.bit_count(F.col("a").bitwiseXOR(F.col("value"))) <= half
+    centre = (around.groupBy("value").agg(F.min(F.when(nearer, F.col("a"))).alias("b"), F.min("a").alias("first"), F.max("a").alias("last"))
+              .where("b IS NOT NULL AND first < last").select("value", "b"))
     return around.join(centre, "value").where("a != b").select("a", "b").distinct()
 
 
