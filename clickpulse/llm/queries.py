@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm import decontamination, language, licences, mixing, neighbours, passages, pseudonyms, secrets, simhash, substrings
+from clickpulse.llm import (decontamination, language, licences, mixing, neighbours, passages, pseudonyms, secrets, simhash,
+                            substrings, tokens, whitening)
 
 
 #: Links pseudonyms across runs of the query; jobs on real data pass a secret key of their own.
@@ -80,3 +81,20 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text with personal numbers and dates replaced by pseudonyms of the same format."""
     return pseudonyms.pseudonymise(_table(spark, folder, "documents"), OPEN_KEY)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable vector along the eight directions in which all vectors vary most, scaled to variance 1."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
+def document_tokens(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Number and digest of each document's tokens, and digest of the bytes they decode to.
+
+    ``ranks`` is the path of the rank file, by default the multilingual one of the tokenizer folder.
+    """
+    tokenizer = tokens.Tokenizer(spark, ranks or tokens.rank_file("byte_bpe_multi_50k.tiktoken"))
+    encoded = _table(spark, folder, "documents").select("doc_id", tokenizer.encode(F.col("text")).alias("ids"))
+    decoded = encoded.select("doc_id", "ids", tokenizer.decode(F.col("ids")).alias("decoded"))
+    return decoded.select("doc_id", tokens.token_count(F.col("ids")).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
