@@ -14,7 +14,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from clickpulse.plans import behavior, connectors, marketing, pages, resumable, sensors, text, user_functions
+from clickpulse.plans import (behavior, connectors, daily, journeys, marketing, pages, resumable, sensors, text, user_functions,
+                              visits)
 from clickpulse.plans.exports import EXPORTS
 
 _NAMES = {
@@ -25,6 +26,9 @@ _NAMES = {
     pages: ["hot_pages", "hot_pages_streamed", "hot_pages_late_rows", "hot_pages_report", "page_window_counts",
             "parse_access_log", "access_log_quarantine"],
     marketing: ["channel_counts", "marketing_json_lines"],
+    journeys: ["purchase_attribution", "channel_funnel", "abandoned_carts", "visitor_retention", "click_flood_alert"],
+    visits: ["web_sessions", "page_flow"],
+    daily: ["behavior_daily_table"],
     text: ["word_count", "running_word_count", "line_length", "explode_fields"],
     connectors: ["ingest_sensor_lines", "sensor_lines_quarantine", "kafka_json_ingest", "kafka_json_rejects",
                  "sensor_json_relay", "sensor_upsert_documents", "sensor_text_messages",

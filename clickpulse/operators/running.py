@@ -23,6 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickpulse.session import materialize
+
 #: Width of an order chunk, in units of the order column.  With unique
 #: arrival positions a chunk holds at most this many rows.
 DEFAULT_CHUNK_WIDTH = 1 << 22
@@ -55,19 +57,21 @@ def chunk_of(order_col: str | Column, width: int) -> Column:
 
 
 def with_time_chunks(df: DataFrame, by: Sequence[str], t: str, target_rows: int = 1 << 20,
-                     name: str = "__time_chunk", slot: int = 10_000) -> DataFrame:
-    """Add ``name``: an event-time chunk per key that holds about ``target_rows`` rows.
+                     name: str = "__time_chunk", order: str | Sequence[str] = "seq", rows: int | None = None) -> DataFrame:
+    """Add ``name``: chunks of about ``target_rows`` rows along ``by``, ``t`` and ``order``.
+
+    Event time is not unique: a time width bounds nothing, and one busy second
+    of one key may hold any number of rows.  Spark therefore cuts the rows by
+    sampled ranges of all these columns, of which ``order`` (one or several) is unique.  A chunk
+    may hold several keys; within a key its number never falls along ``t`` and
+    ``order``.  ``rows`` is the number of rows or an upper bound, if known.
 
-    Event time is not unique, so a fixed time width bounds nothing.  Rows are
-    counted per key and ``slot`` of time, and chunks are cut where the running
-    count passes a multiple of ``target_rows``.  A stray time far from the
-    others takes up one slot and leaves the cuts between them as they are.
+    The ranges may come out differently in another run, so the result is
+    written once and read from there.
     """
-    by = list(by)
-    slots = df.groupBy(*by, chunk_of(t, slot).alias("__slot")).agg(F.count(F.lit(1)).alias("__n"))
-    before = F.sum("__n").over(Window.partitionBy(*by).orderBy("__slot")) - F.col("__n")
-    slots = slots.select(*by, "__slot", F.floor(before / F.lit(target_rows)).cast("long").alias(name))
-    return df.withColumn("__slot", chunk_of(t, slot)).join(slots, [*by, "__slot"]).drop("__slot")
+    rows = df.count() if rows is None else rows
+    cut = df.repartitionByRange(max(1, -(-rows // target_rows)), *by, t, *([order] if isinstance(order, str) else order))
+    return materialize(cut.withColumn(name, F.spark_partition_id().cast("long")))
 
 
 def running(df: DataFrame, order: str | Sequence[str], aggs: Sequence[Agg], by: Sequence[str] = (),

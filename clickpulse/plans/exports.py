@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.plans import connectors, marketing, pages, sensors
+from clickpulse.plans import connectors, daily, marketing, pages, sensors
 from clickpulse.sinks.files import append_csv
 
 
@@ -32,5 +32,6 @@ EXPORTS = {
     "write_dropped_readings": write_dropped_readings,
     "write_sensor_lines": connectors.write_sensor_lines,
     "write_access_log": pages.ingest_access_log,
+    "load_behavior_tables": daily.load_behavior_tables,
     "write_marketing_json_lines": marketing.export_marketing_json_lines,
 }

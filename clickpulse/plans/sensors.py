@@ -9,11 +9,13 @@ than others is still split over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.operators.changelog import changelog
 from clickpulse.operators.ranking import top_n
 from clickpulse.operators.running import Agg, chunk_of, preceding_frame, prior_max, running, with_time_chunks
+from clickpulse.operators.sessions import sessions
 from clickpulse.operators.windows import floor_to, tumbling_end
 from clickpulse.session import materialize
 from clickpulse.sources.tables import read_table
@@ -23,8 +25,6 @@ HIGH, LOW = "high", "low"
 FIVE_SECONDS = 5_000
 #: Rows per event-time chunk when a sensor's rows are split by time.
 ROWS_PER_CHUNK = 1 << 20
-#: Type for sums that must not depend on summation order (temperatures have few decimals).
-EXACT_SUM = "decimal(30,8)"
 
 
 def readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -241,22 +241,13 @@ def group_stats_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     After each row the sensor's result is ``cnt`` and ``avg_temp`` so far;
     the row emits a retraction of the previous result (unless it is the
-    sensor's first) and the new result.
+    sensor's first) and the new result.  The retraction carries the very number
+    that was added before, not one summed up again.
     """
-    # Sums are exact decimals, so chunked partial sums equal a sequential sum.
-    rows = known_sensor(readings(spark, tables_dir)).select(
-        "seq", "id", "temperature", F.col("temperature").cast(EXACT_SUM).alias("__t"))
-    aggs = [Agg("cnt", "count", F.lit(1)), Agg("s", "sum", "__t"), Agg("n", "count", "temperature"),
-            Agg("p_cnt", "count", F.lit(1), inclusive=False), Agg("p_s", "sum", "__t", inclusive=False),
-            Agg("p_n", "count", "temperature", inclusive=False)]
-    stats = running(rows, "seq", aggs, by=["id"])
-    new = F.struct(F.lit(True).alias("is_add"), F.col("cnt").cast("long").alias("cnt"),
-                   (F.col("s").cast("double") / F.nullif(F.col("n"), F.lit(0))).alias("avg_temp"))
-    old = F.struct(F.lit(False).alias("is_add"), F.col("p_cnt").cast("long").alias("cnt"),
-                   (F.col("p_s").cast("double") / F.nullif(F.col("p_n"), F.lit(0))).alias("avg_temp"))
-    changes = F.when(F.col("p_cnt") > 0, F.array(old, new)).otherwise(F.array(new))
-    return (stats.select("seq", "id", F.explode(changes).alias("c"))
-                 .select("seq", "c.is_add", "id", "c.cnt", "c.avg_temp"))
+    rows = known_sensor(readings(spark, tables_dir)).select("seq", "id", "temperature")
+    stats = running(rows, "seq", [Agg("cnt", "count", F.lit(1)), Agg("s", "sum", "temperature"), Agg("n", "count", "temperature")], by=["id"])
+    results = stats.select("seq", "id", F.col("cnt").cast("long").alias("cnt"), (F.col("s") / F.nullif(F.col("n"), F.lit(0))).alias("avg_temp"))
+    return changelog(materialize(results), ["id"], "seq", ["cnt", "avg_temp"]).select("seq", "is_add", "id", "cnt", "avg_temp")
 
 
 def event_time_watermark(spark: SparkSession, tables_dir: str, delay_ms: int = 1_000) -> DataFrame:
@@ -271,9 +262,9 @@ def moving_stats(spark: SparkSession, tables_dir: str, rows_before: int = 2, del
 
     Event time is ``ts`` cut to whole seconds; a row below the watermark of
     the rows before it (their highest time minus ``delay_ms``) is dropped.
-    The frame is evaluated inside event-time chunks, sized per sensor by its
-    row count, with the last rows of the previous chunks carried in, so a busy
-    sensor does not land in one task.
+    The frame is evaluated inside chunks of equal size along event time, with the
+    last rows of the previous chunks carried in, so neither a busy sensor nor a
+    busy second lands in one task.
     """
     rows = known_sensor(readings(spark, tables_dir), "ts").select(
         "seq", "id", floor_to(F.col("ts"), 1000).alias("t"), "temperature")
@@ -283,7 +274,7 @@ def moving_stats(spark: SparkSession, tables_dir: str, rows_before: int = 2, del
     def frame_aggs(frame):
         return [F.count(F.lit(1)).over(frame).alias("cnt"), F.avg("temperature").over(frame).alias("avg_temp")]
 
-    kept = materialize(with_time_chunks(kept, ["id"], "t", ROWS_PER_CHUNK, name="__tc"))
+    kept = with_time_chunks(kept, ["id"], "t", ROWS_PER_CHUNK, name="__tc", rows=readings(spark, tables_dir).count())
     out = preceding_frame(kept, ["id"], ["t", "seq"], rows_before, frame_aggs, chunk=F.col("__tc"))
     return out.select("seq", "id", "t", F.col("cnt").cast("long").alias("cnt"), "avg_temp")
 
@@ -316,31 +307,12 @@ def tumbling_count_window(spark: SparkSession, tables_dir: str, size: int = 10)
 
 
 def session_window(spark: SparkSession, tables_dir: str, gap_ms: int = 60_000) -> DataFrame:
-    """Per-sensor sessions: a gap of more than ``gap_ms`` between readings starts a new one.
-
-    Sessions are found inside event-time chunks first (a window per sensor
-    and chunk, chunks sized per sensor by its row count), reduced to one row
-    each, and the per-chunk sessions are then merged across chunk edges -- a
-    second pass over sessions, not rows.
-    """
-    rows = known_sensor(readings(spark, tables_dir), "ts").select("seq", "id", "ts", "temperature")
-    rows = with_time_chunks(rows, ["id"], "ts", ROWS_PER_CHUNK, name="__c")
-    w1 = Window.partitionBy("id", "__c").orderBy("ts", "seq")
-    local = (rows.withColumn("__gap", F.col("ts") - F.lag("ts", 1).over(w1))
-                 .withColumn("__new", F.when(F.col("__gap").isNull() | (F.col("__gap") > gap_ms), 1).otherwise(0))
-                 .withColumn("__s", F.sum("__new").over(w1.rowsBetween(Window.unboundedPreceding, 0)))
-                 .groupBy("id", "__c", "__s").agg(
-                     F.min("ts").alias("start"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("cnt"),
-                     F.sum("temperature").alias("tsum"), F.count("temperature").alias("tn")))
-    w2 = Window.partitionBy("id").orderBy("start", "__c")
-    merged = (local.withColumn("__prev", F.max("last").over(w2.rowsBetween(Window.unboundedPreceding, -1)))
-                   .withColumn("__new", F.when(F.col("__prev").isNull() | (F.col("start") - F.col("__prev") > gap_ms), 1)
-                               .otherwise(0))
-                   .withColumn("__sid", F.sum("__new").over(w2.rowsBetween(Window.unboundedPreceding, 0))))
-    return merged.groupBy("id", "__sid").agg(
-        F.min("start").alias("session_start"), (F.max("last") + F.lit(gap_ms)).alias("session_end"),
-        F.sum("cnt").cast("long").alias("cnt"), (F.sum("tsum") / F.nullif(F.sum("tn"), F.lit(0))).alias("avg_temp"),
-    ).select("id", "session_start", "session_end", "cnt", "avg_temp")
+    """Per-sensor sessions: a gap of more than ``gap_ms`` between readings starts a new one."""
+    rows = known_sensor(readings(spark, tables_dir), "ts")
+    found = sessions(rows, ["id"], "ts", gap_ms, [Agg("cnt", "count", F.lit(1)), Agg("total", "sum", "temperature"), Agg("n", "count", "temperature")],
+                     target_rows=ROWS_PER_CHUNK)
+    return found.select("id", F.col("first_t").alias("session_start"), (F.col("last_t") + gap_ms).alias("session_end"), "cnt",
+                        (F.col("total") / F.nullif(F.col("n"), F.lit(0))).alias("avg_temp"))
 
 
 # --- event-time windows with lateness ------------------------------------------------

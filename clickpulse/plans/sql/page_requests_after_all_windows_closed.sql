@@ -1,8 +1,8 @@
 -- Page requests whose last window (ending at the minute floor + 30 min) had closed on arrival.
 WITH parsed AS (
-    SELECT seq, line, string_split(line, ' ') AS f,
-           CASE WHEN regexp_full_match(string_split(line, ' ')[4], '[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}')
-                THEN epoch_ms(try_strptime(string_split(line, ' ')[4], '%d/%m/%Y:%H:%M:%S')) END AS ts
+    SELECT seq, line, string_split(rtrim(line, ' '), ' ') AS f,
+           CASE WHEN regexp_full_match(string_split(rtrim(line, ' '), ' ')[4], '[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN epoch_ms(try_strptime(string_split(rtrim(line, ' '), ' ')[4], '%d/%m/%Y:%H:%M:%S')) END AS ts
     FROM access_log
 ),
 valid AS (

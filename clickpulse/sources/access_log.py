@@ -1,8 +1,8 @@
 """Parse raw web-server access-log lines into typed request rows.
 
 A line is ``ip user - dd/MM/yyyy:HH:mm:ss +0000 METHOD url`` split on single
-spaces with nothing trimmed.  It is valid when it has at least seven fields
-and field 3 is a real calendar time in UTC; fields 2 and 4 are ignored.
+spaces.  Empty fields at its end are dropped, others stay, and nothing else is
+trimmed.  It is valid when at least seven fields remain and field 3 is a real calendar time in UTC; fields 2 and 4 are ignored.
 Everything is native column expressions, so parsing stays in generated code.
 """
 
@@ -26,7 +26,7 @@ def log_time_ms(text: Column) -> Column:
 
 def with_parsed_fields(lines: DataFrame, line: str = "line") -> DataFrame:
     """Add ``ip, user_id, ts, method, url`` and ``valid`` to every line."""
-    parts = F.split(F.col(line), " ", -1)
+    parts = F.split(F.rtrim(F.col(line)), " ", -1)
     ts = log_time_ms(F.get(parts, 3))
     valid = (F.size(parts) >= 7) & ts.isNotNull()
     return lines.select(
