@@ -16,8 +16,12 @@ from clickpulse.operators.aggregates import salted_count
 from clickpulse.operators.ranking import ranking_report, top_n
 from clickpulse.operators.running import Agg, chunk_of, running
 from clickpulse.operators.windows import in_open_windows, sliding_counts, with_arrival_bound
-from clickpulse.session import materialize
+from clickpulse.session import materialize, scratch_path
 from clickpulse.sources.tables import read_table
+from clickpulse.streaming.arrivals import StoredArrivals
+from clickpulse.streaming.hot_items_exact import exact_hot_items_stream, flush_open_windows
+from clickpulse.streaming.jobs import idempotent_batch_writer
+from clickpulse.streaming.state_folders import latest_before, write_state
 
 HOUR = 3_600_000
 FIVE_MINUTES = 300_000
@@ -154,38 +158,19 @@ def hot_items_retract_stream(spark: SparkSession, tables_dir: str, n: int = 5,
 
 
 def hot_items_streamed(spark: SparkSession, tables_dir: str, n: int = 5, parts: int = 4) -> DataFrame:
-    """The hot-items ranking computed by the exact stream over the log fed in arrival order.
+    """The hot-items ranking computed by the exact stream over the log in arrival order.
 
-    The log is appended to a file-stream source in ``parts`` ranges of
-    ``seq``; each micro-batch carries the highest event time and the open
-    windows' counts, ranks the windows that closed, and the windows still open
-    at the end are ranked last.  The rows equal :func:`hot_items`.
+    The stream takes the log in ``parts`` ranges of ``seq``; each micro-batch
+    carries the highest event time and the open windows' counts, ranks the windows
+    that closed, and the windows still open at the end are ranked last.  The rows
+    equal :func:`hot_items`.
     """
-    from clickpulse.session import scratch_path
-    from clickpulse.sources.tables import USER_BEHAVIOR
-    from clickpulse.streaming.arrivals import arrival_parts
-    from clickpulse.streaming.hot_items_exact import exact_hot_items_stream, flush_open_windows
-    from clickpulse.streaming.jobs import idempotent_batch_writer
-
     base = scratch_path(spark, "hot-items-stream")
-    source, out, state = f"{base}/source", f"{base}/rankings", f"{base}/state"
-    log = read_table(spark, tables_dir, "user_behavior")
-    for _ in arrival_parts(log, source, parts):
-        stream = spark.readStream.schema(USER_BEHAVIOR).parquet(source)
-        exact_hot_items_stream(stream, idempotent_batch_writer(out), f"{base}/checkpoint", state, n).awaitTermination()
-    closed = spark.read.parquet(out).drop("batch_id") if _exists(spark, out) else None
-    remaining = flush_open_windows(spark, state, n)
-    return remaining if closed is None else closed.unionByName(remaining)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    from pyspark.sql.utils import AnalysisException
-
-    try:
-        spark.read.parquet(path)
-    except AnalysisException:
-        return False
-    return True
+    arrivals = StoredArrivals(read_table(spark, tables_dir, "user_behavior"), parts)
+    arrivals.run(lambda stream: exact_hot_items_stream(stream, idempotent_batch_writer(f"{base}/rankings"), f"{base}/checkpoint", f"{base}/state", n,
+                                                       rows=arrivals.rows))
+    closed = spark.read.schema("item_id long, window_end long, cnt long, row_num int").parquet(f"{base}/rankings").drop("batch_id")
+    return closed.unionByName(flush_open_windows(spark, f"{base}/state", n))
 
 
 def hot_items_report(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
@@ -193,11 +178,31 @@ def hot_items_report(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFr
     return ranking_report(hot_items(spark, tables_dir, n), key="item_id", label="item_id")
 
 
-def page_views(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counted page views per one-hour tumbling window, labelled ``pv``."""
-    counted = hourly_views(spark, tables_dir)
-    return (counted.groupBy("window_end").agg(F.count(F.lit(1)).alias("cnt"))
-                   .select(F.lit("pv").alias("label"), "window_end", "cnt"))
+def page_views(spark: SparkSession, tables_dir: str, parts: int = 2) -> DataFrame:
+    """Counted page views per one-hour tumbling window, labelled ``pv``, from a stream over the log.
+
+    The watermark has no delay and moves with every row: a window closes when the
+    first row at or after its end arrives.  Each micro-batch takes a range of
+    ``seq``, starts from the highest time before it and writes the views that it
+    counts, so a replayed batch overwrites itself.
+    """
+    base = scratch_path(spark, "page-views-stream")
+    log = read_table(spark, tables_dir, "user_behavior").select("seq", "behavior", (F.col("ts") * F.lit(1000)).alias("t"))
+    arrivals = StoredArrivals(log, parts)
+    write = idempotent_batch_writer(f"{base}/views")
+
+    def count(batch: DataFrame, number: int) -> None:
+        rows, before = arrivals.rows(batch), latest_before(spark, f"{base}/watermark", number)
+        watermark = before.first()["t"] if before else None
+        views = in_open_windows(rows, "t", HOUR, F.col("behavior") == F.lit(PAGE_VIEW))
+        views = views if watermark is None else views.where(F.col("window_end") > watermark)
+        write(views.groupBy("window_end").agg(F.count(F.lit(1)).alias("cnt")), number)
+        write_state(rows.agg(F.greatest(F.max("t"), F.lit(watermark).cast("long")).alias("t")), f"{base}/watermark", number)
+
+    arrivals.run(lambda stream: stream.writeStream.foreachBatch(count).option("checkpointLocation", f"{base}/checkpoint")
+                                      .trigger(availableNow=True).start())
+    views = spark.read.schema("window_end long, cnt long").parquet(f"{base}/views")
+    return views.groupBy("window_end").agg(F.sum("cnt").alias("cnt")).select(F.lit("pv").alias("label"), "window_end", "cnt")
 
 
 def item_window_views(spark: SparkSession, tables_dir: str, salts: int = 16) -> DataFrame:

@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from clickpulse.operators.ranking import ranking_report, top_n
 from clickpulse.operators.windows import last_window_end, sliding_counts, with_arrival_bound
+from clickpulse.session import scratch_path
 from clickpulse.sources.access_log import is_page_request, parse_access_log as split_lines
 from clickpulse.sources.tables import read_table
+from clickpulse.streaming.arrivals import StoredArrivals
+from clickpulse.streaming.hot_items_exact import exact_hot_pages_stream, flush_open_windows
+from clickpulse.streaming.jobs import idempotent_batch_writer
 
 MINUTE = 60_000
 WINDOW = 30 * MINUTE
@@ -75,30 +78,19 @@ def hot_pages_late_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hot_pages_streamed(spark: SparkSession, tables_dir: str, n: int = 3, parts: int = 4) -> DataFrame:
-    """The hot-pages ranking computed by the exact stream over the log lines fed in arrival order.
+    """The hot-pages ranking computed by the exact stream over the log lines in arrival order.
 
     The rows equal :func:`hot_pages`: each micro-batch carries the highest
     valid time and the open windows' counts, ranks windows whose end plus
     delay and lateness the highest time has reached, and the windows still
     open at the end are ranked last.
     """
-    from clickpulse.session import scratch_path
-    from clickpulse.sources.tables import ACCESS_LOG
-    from clickpulse.streaming.arrivals import arrival_parts
-    from clickpulse.streaming.hot_items_exact import exact_hot_pages_stream, flush_open_windows
-    from clickpulse.streaming.jobs import idempotent_batch_writer
-
     base = scratch_path(spark, "hot-pages-stream")
-    source, out, state = f"{base}/source", f"{base}/rankings", f"{base}/state"
-    for _ in arrival_parts(read_table(spark, tables_dir, "access_log"), source, parts):
-        stream = spark.readStream.schema(ACCESS_LOG).parquet(source)
-        exact_hot_pages_stream(stream, idempotent_batch_writer(out), f"{base}/checkpoint", state, n).awaitTermination()
-    remaining = flush_open_windows(spark, state, n, key="url", key_type="string")
-    try:
-        closed = spark.read.parquet(out).drop("batch_id")
-    except AnalysisException:
-        return remaining
-    return closed.unionByName(remaining)
+    arrivals = StoredArrivals(read_table(spark, tables_dir, "access_log"), parts)
+    arrivals.run(lambda stream: exact_hot_pages_stream(stream, idempotent_batch_writer(f"{base}/rankings"), f"{base}/checkpoint", f"{base}/state", n,
+                                                       rows=arrivals.rows))
+    closed = spark.read.schema("url string, window_end long, cnt long, row_num int").parquet(f"{base}/rankings").drop("batch_id")
+    return closed.unionByName(flush_open_windows(spark, f"{base}/state", n, key="url", key_type="string"))
 
 
 def hot_pages_report(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:

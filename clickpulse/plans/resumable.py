@@ -1,45 +1,34 @@
 """A streaming job that is stopped and restarted without loss or double counting.
 
-The readings are fed to a file-stream source in two parts.  The count per
-sensor is a stateful aggregation whose progress and state live in a
-checkpoint; the first run processes the first part and stops, the second run
-restarts from the same checkpoint after the rest has arrived.  Each
-micro-batch's updates are written to their own folder, so a replayed batch
-overwrites itself and the final table equals one uninterrupted run.
+The stream reads the stored readings range by range in arrival order and is
+started anew for each range.  Its checkpoint tells which ranges are done.  Each
+micro-batch writes the counts of its own rows to a folder of its own, so a
+replayed batch overwrites itself, and the counts of all folders add up to those
+of one uninterrupted run.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.streaming import StreamingQuery
 
 from clickpulse.session import scratch_path
-from clickpulse.sources.tables import READINGS, read_table
-from clickpulse.streaming.arrivals import arrival_parts
-from clickpulse.streaming.jobs import idempotent_batch_writer, latest_per_key, sensor_counts_stream
-
-
-def run_until_caught_up(spark: SparkSession, source: str, checkpoint: str, output: str) -> None:
-    """Start the counting stream on ``checkpoint``, process what has arrived, stop."""
-    stream = spark.readStream.schema(READINGS).option("maxFilesPerTrigger", 4).parquet(source)
-    query = (sensor_counts_stream(stream).writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint)
-             .foreachBatch(idempotent_batch_writer(output))
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+from clickpulse.sources.tables import read_table
+from clickpulse.streaming.arrivals import StoredArrivals
+from clickpulse.streaming.jobs import idempotent_batch_writer, sensor_counts_stream
 
 
 def resumable_sensor_counts(spark: SparkSession, tables_dir: str, parts: int = 2) -> DataFrame:
     """Readings per sensor from a stream stopped and restarted ``parts - 1`` times."""
     base = scratch_path(spark, "resumable-sensor-counts")
-    source, checkpoint, output = f"{base}/source", f"{base}/checkpoint", f"{base}/output"
-    readings = read_table(spark, tables_dir, "readings")
-    for _ in arrival_parts(readings, source, parts):
-        run_until_caught_up(spark, source, checkpoint, output)
-    try:
-        spark.read.parquet(output)
-    except AnalysisException:
-        return spark.createDataFrame([], "id string, cnt bigint")
-    return latest_per_key(spark, output, "id").select("id", F.col("cnt").cast("long").alias("cnt"))
+    arrivals = StoredArrivals(read_table(spark, tables_dir, "readings").select("seq", "id"), parts)
+    write = idempotent_batch_writer(f"{base}/counts")
+
+    def start(stream: DataFrame) -> StreamingQuery:
+        counted = stream.writeStream.foreachBatch(lambda batch, number: write(sensor_counts_stream(arrivals.rows(batch)), number))
+        return counted.option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start()
+
+    arrivals.run(start)
+    counts = spark.read.schema("id string, cnt bigint").parquet(f"{base}/counts")
+    return counts.groupBy("id").agg(F.sum("cnt").alias("cnt"))

@@ -1,25 +1,37 @@
-"""Feed a stored table to a file stream as successive arrivals, in arrival order."""
+"""Stream a stored table in arrival order, reading it where it lies."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 
-def arrival_parts(table: DataFrame, folder: str, parts: int, order: str = "seq") -> Iterator[int]:
-    """Append ``table`` to ``folder`` in ``parts`` consecutive ranges of ``order``.
+class StoredArrivals:
+    """A table as a stream of ``parts`` consecutive ranges of ``order``, its arrival position.
 
-    Yields after each part is written, so a caller can run its stream on what
-    has arrived so far.  The range bounds come from one small aggregate.
+    The stream itself carries only the number of the next range, which its
+    checkpoint keeps.  Each micro-batch reads the rows of its range from the
+    table, so no copy is written and a stream that stops goes on with the range
+    it had not finished.  Rows without a position do not arrive.
     """
-    bounds = table.agg(F.min(order).alias("lo"), F.max(order).alias("hi")).first()
-    if bounds["lo"] is None:
-        return
-    lo, hi = bounds["lo"], bounds["hi"]
-    step = (hi - lo) // parts + 1
-    for k in range(parts):
-        part = table.where((F.col(order) >= lo + k * step) & (F.col(order) < lo + (k + 1) * step))
-        part.write.mode("append").parquet(folder)
-        yield k
+
+    def __init__(self, table: DataFrame, parts: int, order: str = "seq"):
+        self._table, self._order, self.parts = table, order, parts
+        self._low, high = table.agg(F.min(order), F.max(order)).first()
+        self._step = None if high is None else (high - self._low) // parts + 1
+
+    def rows(self, batch: DataFrame) -> DataFrame:
+        """The table's rows that arrive with a micro-batch of the stream."""
+        if self._step is None:
+            return self._table.limit(0)
+        start = self._low + batch.first()["value"] * self._step
+        return self._table.where((F.col(self._order) >= start) & (F.col(self._order) < start + self._step))
+
+    def run(self, start: Callable[[DataFrame], StreamingQuery]) -> None:
+        """Start a stream for each range in turn and wait for it; every start goes on from the checkpoint."""
+        for _ in range(self.parts):
+            source = self._table.sparkSession.readStream.format("rate-micro-batch")
+            start(source.option("rowsPerBatch", 1).option("numPartitions", 1).load()).awaitTermination()

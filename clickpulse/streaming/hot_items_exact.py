@@ -81,30 +81,36 @@ def exact_ranking_stream(stream: DataFrame, prepare: Callable[[DataFrame], DataF
     return writer.start()
 
 
-def _behavior_rows(batch: DataFrame) -> DataFrame:
-    return batch.select("seq", "item_id", (F.col("ts") * F.lit(1000)).alias("t"),
-                        (F.col("ts").isNotNull() & (F.col("behavior") == F.lit("pv"))).alias("counted"))
+def behavior_rows(log: DataFrame) -> DataFrame:
+    """What the ranking needs of the behaviour log."""
+    return log.select("seq", "item_id", (F.col("ts") * F.lit(1000)).alias("t"),
+                      (F.col("ts").isNotNull() & (F.col("behavior") == F.lit("pv"))).alias("counted"))
 
 
-def exact_hot_items_stream(log: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, state: str,
-                           n: int = 5, available_now: bool = True):
-    """Start the exact streaming hot-items job; ``sink(rankings, batch_id)`` gets each batch's final windows."""
-    return exact_ranking_stream(log, _behavior_rows, "item_id", HOUR, FIVE_MINUTES, 0, sink, checkpoint, state, n,
+def exact_hot_items_stream(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, state: str,
+                           n: int = 5, available_now: bool = True, rows: Callable[[DataFrame], DataFrame] = lambda batch: batch):
+    """Start the exact streaming hot-items job; ``sink(rankings, batch_id)`` gets each batch's final windows.
+
+    ``rows(batch)`` gives the log rows of a micro-batch where the stream does not carry them itself.
+    """
+    return exact_ranking_stream(stream, lambda batch: behavior_rows(rows(batch)), "item_id", HOUR, FIVE_MINUTES, 0, sink, checkpoint, state, n,
                                 available_now)
 
 
-def _page_rows(batch: DataFrame) -> DataFrame:
+def page_rows(lines: DataFrame) -> DataFrame:
+    """What the ranking needs of the access log."""
     from clickpulse.sources.access_log import is_page_request, parse_access_log
 
-    requests, _ = parse_access_log(batch)
+    requests, _ = parse_access_log(lines)
     return requests.select("seq", "url", F.col("ts").alias("t"),
                            is_page_request(F.col("method"), F.col("url")).alias("counted"))
 
 
-def exact_hot_pages_stream(lines: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, state: str,
-                           n: int = 3, delay_ms: int = 1_000, lateness_ms: int = 60_000, available_now: bool = True):
-    """Start the exact streaming hot-pages job (one-second delay, one-minute lateness)."""
-    return exact_ranking_stream(lines, _page_rows, "url", 30 * 60_000, 60_000, delay_ms + lateness_ms, sink,
+def exact_hot_pages_stream(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str, state: str,
+                           n: int = 3, delay_ms: int = 1_000, lateness_ms: int = 60_000, available_now: bool = True,
+                           rows: Callable[[DataFrame], DataFrame] = lambda batch: batch):
+    """Start the exact streaming hot-pages job (one-second delay, one-minute lateness); ``rows`` as for hot items."""
+    return exact_ranking_stream(stream, lambda batch: page_rows(rows(batch)), "url", 30 * 60_000, 60_000, delay_ms + lateness_ms, sink,
                                 checkpoint, state, n, available_now)
 
 

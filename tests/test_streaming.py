@@ -228,3 +228,24 @@ def test_exact_hot_items_stream_equals_batch(spark, data_root, scratch):
     # One final ranking per window: no window is ranked by two batches.
     assert spark.read.parquet(out).groupBy("window_end").agg(F.countDistinct("batch_id").alias("b")) \
                 .where("b > 1").count() == 0
+
+
+def test_stored_tables_arrive_in_ranges_and_go_on_after_a_stop(spark, scratch):
+    from clickpulse.streaming.arrivals import StoredArrivals
+
+    table = spark.createDataFrame([(seq, seq % 7) for seq in range(100, 400, 3)] + [(None, 1)], "seq long, v long")
+    seen = []
+
+    def start(arrivals):
+        return lambda stream: (stream.writeStream.option("checkpointLocation", f"{scratch}/ckpt").trigger(availableNow=True)
+                               .foreachBatch(lambda batch, _: seen.append([r["seq"] for r in arrivals.rows(batch).collect()])).start())
+
+    first = StoredArrivals(table, 4)
+    first.parts = 1  # stop after one range
+    first.run(start(first))
+    rest = StoredArrivals(table, 4)
+    rest.parts = 3
+    rest.run(start(rest))
+    assert [sorted(part) for part in seen] == [list(range(a, min(a + 75, 400), 3)) for a in (100, 175, 250, 325)]
+    empty = StoredArrivals(table.limit(0), 2)
+    assert empty.rows(spark.createDataFrame([(0,)], "value long")).count() == 0
