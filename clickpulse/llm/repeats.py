@@ -10,13 +10,12 @@ minimiser.
    minimiser that occurs once has no repeated window and is done with.
 2. If all pieces of a minimiser are equal, all their windows are repeated.
 3. Otherwise one of each different piece is fetched as a packed string and sent
-   to the minimiser's bucket, where a ``Comparer`` finds the windows that occur
-   only once.  How often a piece occurs travels with it, so copies cost nothing.
+   to the minimiser's bucket, where a ``Comparer`` sorts the windows and finds those
+   that occur only once.  How often a piece occurs travels with it, so copies cost
+   nothing.  Buckets hold a bounded number of pieces.  The pieces of a minimiser
+   with more of them are dealt over several buckets, which count their windows
+   like any other; what they found is added up window by window.
 4. What is left of each text is put together from its pieces.
-
-A minimiser with very many different pieces would fill one bucket.  Its windows
-are counted one by one instead, by 128 bits of hash, with partial sums before
-the shuffle.
 """
 
 from __future__ import annotations
@@ -27,7 +26,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.session import materialize
@@ -35,8 +34,8 @@ from clickpulse.session import materialize
 #: Windows of a text that are cut at a time; bounds memory for very long texts.
 STRETCH = 1 << 17
 
-#: Pieces that a bucket holds on average, and of one minimiser at most.
-BUCKET, CROWD = 4000, 4000
+#: Pieces that a bucket holds on average, and pieces of one minimiser that go to the same bucket.
+BUCKET = 4000
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _MIX = np.uint64(0xD6E8FEB86659FD93)
@@ -142,54 +141,54 @@ def between(start: Column, end: Column) -> Column:
     return F.shiftleft(start.cast("long"), 32) + end
 
 
+def window_digests(packed: bytes, windows: int, symbols: Symbols) -> np.ndarray:
+    """Two numbers for each window of a packed piece; equal ones for equal windows."""
+    sequence = symbols.split(packed)
+    digests = [xxhash.xxh3_128_digest(symbols.pack(sequence[i:i + symbols.window])) for i in range(windows)]
+    return np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
+
+
 def lone_windows(documents: DataFrame, pieces: DataFrame, symbols: Symbols, compare: Comparer) -> DataFrame:
     """``minimiser, content, lone``: the runs of windows that occur once, for pieces of minimisers with different pieces."""
-    contents = (pieces.groupBy("minimiser", "content")
-                .agg(F.sum("times").alias("copies"), F.min(F.struct("id", "hash", "start", "windows", "anchor")).alias("at")))
-    kinds = pieces.groupBy("minimiser").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low != high").select("minimiser")
-    wanted = materialize(contents.join(kinds, "minimiser").select("minimiser", "content", "copies", "at.*"))
-    crowded = materialize(wanted.groupBy("minimiser").count().where(F.col("count") > CROWD).select("minimiser"))
+    contents = materialize(pieces.groupBy("minimiser", "content")
+                           .agg(F.sum("times").alias("copies"), F.min(F.struct("id", "hash", "start", "windows", "anchor")).alias("at")))
+    kinds = contents.groupBy("minimiser").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
+    parts = F.ceil(F.col("kinds") / BUCKET)
+    wanted = materialize(contents.join(kinds, "minimiser").select("minimiser", "content", "copies", "at.*", F.when(parts > 1, F.pmod("content", parts)).otherwise(-1).alias("part")))
     buckets = max(1, wanted.count() // BUCKET)
-    names = ["minimiser", "content", "copies", "start", "windows", "anchor"]
+    names = ["minimiser", "content", "copies", "part", "start", "windows", "anchor"]
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for text, *orders in zip(batch["text"], *[batch[name] for name in names]):
                 sequence = symbols.split(encoded(text))
-                rows += [(minimiser, content, copies, windows, anchor - start, symbols.pack(sequence[start:start + windows + symbols.window - 1]))
-                         for minimiser, content, copies, start, windows, anchor in zip(*[o.tolist() for o in orders])]
-            yield pd.DataFrame(rows, columns=["minimiser", "content", "copies", "windows", "anchor", "packed"])
-
-    def packed(chosen: DataFrame) -> DataFrame:
-        orders = chosen.groupBy("id", "hash").agg(F.collect_list(F.struct(*names)).alias("o")).select("id", "hash", *[F.col(f"o.{n}").alias(n) for n in names])
-        # The same columns as for the final pass over the texts, so that Spark shuffles them once for both.
-        return keyed(documents).join(orders, ["id", "hash"]).select("doc_id", "text", *names).mapInPandas(
-            fetch, "minimiser bigint, content bigint, copies bigint, windows int, anchor int, packed binary")
+                rows += [(minimiser, content, copies, part, windows, anchor - start, symbols.pack(sequence[start:start + windows + symbols.window - 1]))
+                         for minimiser, content, copies, part, start, windows, anchor in zip(*[o.tolist() for o in orders])]
+            yield pd.DataFrame(rows, columns=["minimiser", "content", "copies", "part", "windows", "anchor", "packed"])
 
     def meet(bucket: pd.DataFrame) -> pd.DataFrame:
+        """Runs of lone windows; of minimisers in several buckets, every different window by itself."""
         bucket = bucket.drop_duplicates(["minimiser", "content"]).sort_values("minimiser")
         masks = compare(*[bucket[name].tolist() for name in ("packed", "minimiser", "anchor", "windows", "copies")])
-        found = [(minimiser, content, (runs := runs_of(mask))[::2] << 32 | runs[1::2]) for minimiser, content, mask in zip(bucket["minimiser"], bucket["content"], masks) if mask.any()]
-        return pd.DataFrame(found, columns=["minimiser", "content", "lone"])
-
-    quiet = (packed(wanted.join(crowded, "minimiser", "left_anti"))
-             .groupBy(F.pmod(F.xxhash64("minimiser"), F.lit(buckets)).alias("bucket"))
-             .applyInPandas(meet, "minimiser bigint, content bigint, lone array<bigint>"))
-
-    def single(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for row in batch.itertuples():
-                sequence = symbols.split(row.packed)
-                digests = [xxhash.xxh3_128_digest(symbols.pack(sequence[i:i + symbols.window])) for i in range(row.windows)]
-                halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2)
-                yield pd.DataFrame({"a": halves[:, 0], "b": halves[:, 1], "copies": row.copies, "minimiser": row.minimiser, "content": row.content, "window": range(row.windows)})
-
-    counted = (packed(wanted.join(crowded, "minimiser")).dropDuplicates(["minimiser", "content"])
-               .mapInPandas(single, "a bigint, b bigint, copies bigint, minimiser bigint, content bigint, window int")
-               .groupBy("a", "b").agg(F.sum("copies").alias("copies"), F.min(F.struct("minimiser", "content", "window")).alias("at")).where("copies = 1")
-               .groupBy("at.minimiser", "at.content").agg(F.collect_list(between(F.col("at.window"), F.col("at.window") + 1)).alias("lone")))
-    return quiet.union(counted) if crowded.count() else quiet
+        found = []
+        for minimiser, content, part, packed, windows, mask in zip(*[bucket[name] for name in ("minimiser", "content", "part", "packed", "windows")], masks):
+            if part < 0:
+                runs = runs_of(mask)
+                rows = np.stack([runs[::2], runs[1::2], np.full(len(runs) // 2, content), runs[::2], np.ones(len(runs) // 2, np.int64)])
+            else:
+                rows = np.stack([places := np.arange(windows), places + 1, *window_digests(packed, windows, symbols).T, np.where(mask, 1, 2)])
+            found.append(pd.DataFrame({"minimiser": minimiser, "content": content} | dict(zip(["start", "end", "a", "b", "times"], rows))))
+        return pd.concat(found).drop_duplicates(["minimiser", "a", "b"])
+
+    orders = wanted.groupBy("id", "hash").agg(F.collect_list(F.struct(*names)).alias("o"))
+    # The same columns as for the final pass over the texts, so that Spark shuffles them once for both.
+    return (keyed(documents).join(orders.select("id", "hash", *[F.col(f"o.{n}").alias(n) for n in names]), ["id", "hash"]).select("doc_id", "text", *names)
+            .mapInPandas(fetch, "minimiser bigint, content bigint, copies bigint, part bigint, windows int, anchor int, packed binary")
+            .groupBy(F.pmod(F.xxhash64("minimiser", "part"), F.lit(buckets)).alias("bucket"))
+            .applyInPandas(meet, "minimiser bigint, content bigint, start bigint, end bigint, a bigint, b bigint, times bigint")
+            .groupBy("minimiser", "a", "b").agg(F.sum("times").alias("times"), F.min(F.struct("content", "start", "end")).alias("at")).where("times = 1")
+            .groupBy("minimiser", "at.content").agg(F.collect_list(between(F.col("at.start"), F.col("at.end"))).alias("lone")))
 
 
 def repeated_windows(documents: DataFrame, symbols: Symbols, compare: Comparer) -> DataFrame:
@@ -197,8 +196,9 @@ def repeated_windows(documents: DataFrame, symbols: Symbols, compare: Comparer)
 
     Both are lists of runs of windows in the form of ``between``.
     """
-    together = F.sum("times").over(Window.partitionBy("minimiser"))
-    shared = materialize(cut(documents, symbols).withColumn("together", together).where("together > 1").drop("together"))
+    pieces = materialize(cut(documents, symbols))
+    again = pieces.groupBy("minimiser").agg(F.sum("times").alias("together")).where("together > 1").select("minimiser")
+    shared = materialize(pieces.join(again, "minimiser"))
     lone = lone_windows(documents, shared, symbols, compare)
     start = F.col("start")
     alone = F.transform("lone", lambda run: run + between(start, start))

@@ -24,6 +24,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Characters after which a long text is cut at the next safe place.
 PART = 1 << 16
 
+#: Rows that are converted at a time, to hold few results in memory.
+ROWS = 256
+
 #: No match of the pattern goes on from a letter or digit to a blank, a line end or a punctuation mark,
 #: nor from anything but white space to a blank or line end, whatever stands around them.
 SAFE = re.compile(r"(?<=[^\W_])(?=[ \n!-/:-@、。])|(?<=\S)(?=[ \n])")
@@ -59,7 +62,8 @@ class Tokenizer:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines.value.splitlines())}
             encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
             for batch in batches:
-                yield pd.Series([convert(encoding, value) for value in batch], dtype=object)
+                for start in range(0, len(batch), ROWS):
+                    yield pd.Series([convert(encoding, value) for value in batch.iloc[start:start + ROWS]], dtype=object)
 
         return converted(source)
 

@@ -58,9 +58,9 @@ def without_repeated(sequences: list, window: int) -> list[tuple]:
     return result
 
 
-@pytest.mark.parametrize("crowd", [4000, 1])
-def test_repeated_passages_and_strings_go(documents, monkeypatch, crowd):
-    monkeypatch.setattr(repeats, "CROWD", crowd)
+@pytest.mark.parametrize("bucket", [4000, 3, 1])
+def test_repeated_passages_and_strings_go(documents, monkeypatch, bucket):
+    monkeypatch.setattr(repeats, "BUCKET", bucket)
     all_texts = [r["text"] for r in documents.select("text").collect()]
     words = [words_of(t) for t in all_texts]
     expected = sorted((len(w), int(g.sum()), " ".join(x for x, y in zip(w, g) if not y)) for w, g in zip(words, without_repeated(words, 35)))
@@ -82,6 +82,22 @@ def test_long_texts_are_cut_in_stretches(spark, monkeypatch):
     assert found == {1: 200, 2: 200}
 
 
+def test_passages_just_long_enough_go(spark):
+    """Shared strings of 399 and 400 bytes and shared passages of 34 and 35 words; nothing else repeats."""
+    letters = lambda seed, size: "".join(random.Random(seed).choices("abcdefghijklmnopqrstuvwxyz", k=size))
+    words = lambda seed, size: [letters(seed * 1000 + i, 8) for i in range(size)]
+    rows = []
+    for number, (size, count) in enumerate([(399, 34), (400, 35)]):
+        string, passage = letters(number, size), words(10 + number, count)
+        rows += [(4 * number + i, f"{'AB'[i]}{letters(100 + 9 * number + i, 700)}{'CD'[i]}{string}{'EF'[i]}{letters(200 + 9 * number + i, 700)}") for i in (0, 1)]
+        rows += [(4 * number + 2 + i, " ".join(words(20 + 9 * number + i, 60) + passage + words(40 + 9 * number + i, 60))) for i in (0, 1)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    strings = {r["doc_id"]: r["n_removed"] for r in substrings.remove_substrings(table).collect()}
+    assert {i: strings[i] for i in (0, 1, 4, 5)} == {0: 0, 1: 0, 4: 400, 5: 400}
+    found = {r["doc_id"]: r["n_removed"] for r in passages.remove_passages(table).collect()}
+    assert found == {0: 0, 1: 0, 2: 0, 3: 0, 4: 0, 5: 0, 6: 35, 7: 35}
+
+
 def test_deep_shallow_order_sorts():
     draw = random.Random(3)
     group = [b"common" * draw.randint(0, 3) + bytes(draw.choice(b"ab") for _ in range(draw.randint(0, 12))) for _ in range(300)]
