@@ -23,6 +23,9 @@ from clickpulse.session import materialize
 #: Slices of the quotient's range; one task sorts one slice of one source.
 SLICES = 1 << 16
 
+#: A plan of up to this many sources (a few numbers each) is broadcast; a larger one is joined by shuffle.
+BROADCAST_SOURCES = 100_000
+
 
 def length_preference(size: Column) -> Column:
     """Prefer longer documents gently: 1 for an empty one, one more for each doubling."""
@@ -127,10 +130,13 @@ def mixed_documents(documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1)
                     max_copies: int = 2) -> DataFrame:
     """The mix itself: the rows of ``documents``, each as often as it is taken, numbered by ``copy`` from 1.
 
-    The plan has one row per source, so texts are not shuffled.
+    A column of ``documents`` that is named ``copy`` itself is replaced.  The plan has
+    one row per source; unless there are very many sources, texts are not shuffled.
     """
     plan = _planned(materialize(measured(documents)), weights, total_ratio, max_copies)
-    whole = F.struct(*[F.col(f"`{name}`") for name in documents.columns]).alias("_whole")
+    if plan.count() <= BROADCAST_SOURCES:
+        plan = F.broadcast(plan)
+    whole = F.struct(*[F.col(f"`{name}`") for name in documents.columns if name.lower() != "copy"]).alias("_whole")
     rows = documents.select(whole, F.col("source").alias("source"), word_count(F.col("text")).alias("size"), uniform(F.col("doc_id"), F.col("text")).alias("draw"))
     taken = with_copies(rows, plan, max_copies).where("copies > 0")
     return taken.select("_whole", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_copy")).select("_whole.*", F.col("_copy").alias("copy"))

@@ -4,7 +4,8 @@ A value is checked first (check digits, ranges, real calendar days).  Its free
 digits then go through a keyed Feistel permutation of exactly the numbers that
 the format allows, and what depends on them, such as a check digit, is computed
 anew.  One key turns equal values into equal pseudonyms in every document, so
-records stay linked; different values never meet.  Month-first dates are permuted
+records stay linked; different values never meet.  A phone number is the same with
+any grouping, and in North America with or without the country code.  Month-first dates are permuted
 among themselves, so that no pseudonym can be read as another date's.
 
 Patterns take in as much as they can.  If that fails its check, shorter values at
@@ -33,7 +34,7 @@ PATTERNS = {
     "ip": r"(?<![0-9.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9]|\.[0-9])",
     "date": r"(?<![0-9./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4}|[0-9]{2}\.[0-9]{2}\.[0-9]{4})(?![0-9]|[./-][0-9])",
     "ssn": r"(?<![0-9+-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9]|-[0-9])",
-    "phone": r"\+[0-9]{1,3}(?:[\x20.-]?\(?[0-9]{2,4}\)?){2,5}(?![0-9])",
+    "phone": r"\+[0-9]{1,3}(?:[\x20.-]\(?[1-9]\)?(?=[\x20.-]))?(?:[\x20.-]?\(?[0-9]{2,4}\)?){2,5}(?![0-9])",
     "card": r"(?<![A-Za-z0-9-])[0-9](?:[\x20-]?[0-9]){12,18}(?![A-Za-z0-9]|-[0-9])",
     "local": r"(?<![A-Za-z0-9.+/-])(?:(?:1[\x20.-])?(?:\([2-9][0-9]{2}\)\x20?|[2-9][0-9]{2}[\x20.-])[2-9][0-9]{2}[\x20.-][0-9]{4}"
              r"|(?:\(0[1-9][0-9]{0,3}\)|0[1-9][0-9]{0,3})[\x20/-]{1,3}[0-9]{2,8}(?:[\x20-][0-9]{2,4}){0,3})(?![A-Za-z0-9]|[.-][0-9])",
@@ -48,6 +49,10 @@ FIRST_GROUP = re.compile(r"[^A-Za-z0-9]*[A-Za-z0-9]+")
 CARD_GROUPS = [(4, 4, 4, 4, 3), (4, 4, 4, 4), (4, 6, 5), (4, 6, 4), *[(n,) for n in range(13, 20)]]
 SHORTEST_IBAN = 15
 
+#: Country calling codes of two digits; 1 and 7 have one digit, all others three.
+TWO_DIGIT_CODES = {"20", "27", "30", "31", "32", "33", "34", "36", "39", "40", "41", "43", "44", "45", "46", "47", "48", "49", "51", "52", "53", "54",
+                   "55", "56", "57", "58", "60", "61", "62", "63", "64", "65", "66", "81", "82", "84", "86", "90", "91", "92", "93", "94", "95", "98"}
+
 #: Dates are moved within these years.
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
@@ -104,12 +109,26 @@ def card(text: str, key: bytes) -> str | None:
     return refilled(text, payload + luhn_digit(payload))
 
 
+def north_american(digits: str, key: bytes) -> str | None:
+    """Ten digits with area and exchange codes that may be dialled."""
+    if not re.fullmatch("[2-9][0-9]{2}[2-9][0-9]{6}", digits):
+        return None
+    area, rest = int(digits[:3]) - 200, int(digits[3:]) - 2_000_000
+    area, rest = divmod(permuted(area * 8_000_000 + rest, 800 * 8_000_000, key, "local"), 8_000_000)
+    return f"{area + 200}{rest + 2_000_000}"
+
+
 def phone(text: str, key: bytes) -> str | None:
-    country = re.match(r"\+[0-9]+", text)[0] if re.match(r"\+[0-9]{1,3}[^0-9]", text) else text[:2]
-    number = only_digits(text[len(country):])
+    """Numbers after a +: what follows the country code is permuted, however it is grouped."""
+    digits = only_digits(text)
+    size = 1 if digits[0] in "17" else 2 if digits[:2] in TWO_DIGIT_CODES else 3
+    country, number = digits[:size], digits[size:]
+    if country == "1":
+        fresh = north_american(number, key)
+        return fresh and refilled(text, country + fresh)
     if not 7 <= len(number) <= 14:
         return None
-    return country + refilled(text[len(country):], str(permuted(int(number), 10 ** len(number), key, country)).zfill(len(number)))
+    return refilled(text, country + str(permuted(int(number), 10 ** len(number), key, f"+{country}")).zfill(len(number)))
 
 
 def local(text: str, key: bytes) -> str | None:
@@ -120,9 +139,8 @@ def local(text: str, key: bytes) -> str | None:
             return None
         least = 10 ** (len(digits) - 2)
         return refilled(text, f"0{least + permuted(int(digits) - least, 9 * least, key, 'local')}")
-    lead, area, rest = digits[:-10], int(digits[-10:-7]) - 200, int(digits[-7:]) - 2_000_000
-    area, rest = divmod(permuted(area * 8_000_000 + rest, 800 * 8_000_000, key, "local"), 8_000_000)
-    return refilled(text, f"{lead}{area + 200}{rest + 2_000_000}")
+    fresh = north_american(digits[-10:], key)
+    return fresh and refilled(text, digits[:-10] + fresh)
 
 
 def ssn(text: str, key: bytes) -> str | None:

@@ -155,6 +155,15 @@ def test_mix_meets_its_targets(spark):
     assert sorted(mixed.select("doc_id", "copies").collect()) == sorted(mixing.mix_sources(rows.repartition(7)).select("doc_id", "copies").collect())
 
 
+def test_mixed_documents_replace_a_copy_column_and_leave_texts_in_place(spark):
+    rows = spark.createDataFrame([(i, "w " * (i % 9), f"s{i % 3}" if i % 5 else None, "old") for i in range(300)], "doc_id long, text string, source string, copy string")
+    mixed = mixing.mixed_documents(rows)
+    taken = {r["doc_id"]: r["copies"] for r in mixing.mix_sources(rows.drop("copy")).collect()}
+    assert sorted((r["doc_id"], r["copy"]) for r in mixed.collect()) == [(i, c) for i in range(300) for c in range(1, taken[i] + 1)]
+    plan = mixed._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_secrets_keep_their_places_and_examples_are_told_apart(spark):
     # Made-up credentials.
     live, example = "password = 'kq83hf7a2k'", "api_key: EXAMPLEKEY123"
