@@ -3,8 +3,13 @@
     python -m clickpulse.cli hot_items /data/tables /data/out/hot_items
     spark-submit clickpulse/cli.py channel_counts /data/tables /data/out/channels --format json
     python -m clickpulse.cli append_sensor_csv /data/tables /data/out/sensor_csv
+    python -m clickpulse.cli upsert_temperatures /data/tables jdbc:postgresql://db/shop
+    python -m clickpulse.cli write_temperature_hash /data/tables sensor_temperature --client shop_clients:key_value
 
-Exports such as the last one fix their own format and ignore ``--format``.
+Exports such as ``append_sensor_csv`` fix their own format and ignore ``--format``.
+Deliveries such as the last two take a database URL, a hash, an index or the
+message queue's servers instead of a folder; ``--client`` names a function, as
+``module:function``, that returns a client for systems Spark cannot write to.
 The session comes from the launcher (``spark-submit``) or, with ``--master``,
 is created here with the library's settings.
 """
@@ -13,9 +18,11 @@ from __future__ import annotations
 
 import argparse
 import sys
+from importlib import import_module
 
 from clickpulse.plans import (behavior, connectors, daily, journeys, marketing, pages, resumable, sensors, text, user_functions,
                               visits)
+from clickpulse.plans.deliveries import DELIVERIES
 from clickpulse.plans.exports import EXPORTS
 
 _NAMES = {
@@ -50,11 +57,12 @@ JOBS = {name: getattr(module, name) for module, names in _NAMES.items() for name
 
 def main(argv: list[str] | None = None, spark=None) -> int:
     parser = argparse.ArgumentParser(description="Run a clickpulse job and write its result.")
-    parser.add_argument("job", choices=sorted(JOBS | EXPORTS))
+    parser.add_argument("job", choices=sorted(JOBS | EXPORTS | DELIVERIES))
     parser.add_argument("tables_dir", help="folder holding <table>.parquet inputs")
-    parser.add_argument("out", help="output folder")
+    parser.add_argument("out", help="output folder, or the target of a delivery")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--master", default=None, help="create the session with this master")
+    parser.add_argument("--client", help="module:function that makes a client for a delivery")
     args = parser.parse_args(argv)
 
     if spark is None:
@@ -64,6 +72,10 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     if args.job in EXPORTS:
         EXPORTS[args.job](spark, args.tables_dir, args.out)
         return 0
+    if args.job in DELIVERIES:
+        module, _, function = (args.client or "").partition(":")
+        DELIVERIES[args.job](spark, args.tables_dir, args.out, getattr(import_module(module), function) if module else None)
+        return 0
     result = JOBS[args.job](spark, args.tables_dir)
     writer = result.write.mode("overwrite")
     if args.format == "csv":
