@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.llm.text import bound, marked_rows
+from clickpulse.session import materialize
 
 SHINGLE_WORDS = 5
 
@@ -22,6 +23,9 @@ SHINGLE_WORDS = 5
 LEAST_PHRASE = 3
 CONTAINMENT = 0.8
 
+#: Up to this many pairs of document and item (three numbers each) are broadcast; more are joined by shuffle.
+BROADCAST_CANDIDATES = 200_000
+
 
 def plain_words(text: Column) -> Column:
     """Lower-case words of letters, marks and digits; none for a null text."""
@@ -84,6 +88,9 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame, containment: float
     candidates = (hashes.join(signatures, "hash")
                   .where(F.col("doc_size") >= F.col("item_size") * F.lit(containment) - 1e-9)
                   .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "item_id").distinct())
+    candidates = materialize(candidates)
+    if candidates.count() <= BROADCAST_CANDIDATES:  # then texts stay where they are
+        candidates = F.broadcast(candidates)
     texts = docs.withColumn("text_hash", F.xxhash64("text"))
     padded = F.concat(F.lit(" "), F.array_join(plain_words(F.col("text")), " "), F.lit(" "))
     held = bound(F.col("padded"), lambda words: F.size(F.filter("shingles", lambda s: F.contains(words, F.concat(F.lit(" "), s, F.lit(" "))))))

@@ -1,7 +1,7 @@
 """Find credentials in texts and tell live ones from examples by who owns them.
 
-A credential that was copied out of a tutorial shows up under many owners; one
-that belongs to somebody stays with that owner.  Candidates are found by
+A credential that was copied out of a tutorial shows up under many owners or in a
+great many repositories; one that belongs to somebody stays in few places.  Candidates are found by
 pattern in every text, their hashes are counted corpus-wide by distinct owner
 and distinct repository, and the counts travel back to the documents.
 """
@@ -24,8 +24,8 @@ PATTERNS = {
 #: Mixed-case strings with digits that stand on their own.  They count as secrets only if few owners have them.
 LOOSE = {"bare": {"pattern": r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z_-]*+[0-9])(?=[a-z0-9_-]*+[A-Z])(?=[A-Z0-9_-]*+[a-z])[A-Za-z0-9_-]{20,}", "value": 0, "least": 20}}
 
-#: A value that more owners than this share is an example, not a live credential.
-MAX_OWNERS = 2
+#: A value that more owners share, or that stands in more repositories, is an example, not a live credential.
+MAX_OWNERS, MAX_REPOSITORIES = 2, 100
 
 
 def pattern_spans(text: Column, hits: Column, kind: str, place: int, pattern: str, value: int, least: int) -> Column:
@@ -60,7 +60,7 @@ def candidate_spans(texts: DataFrame, text: str) -> DataFrame:
 
 
 def find_secrets(documents: DataFrame, doc_id: str = "doc_id", text: str = "text", owner: str = "source",
-                 repository: str = "doc_id", max_owners: int = MAX_OWNERS) -> DataFrame:
+                 repository: str = "doc_id", max_owners: int = MAX_OWNERS, max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """``doc_id, text_hash, secrets`` for every row of ``documents``.
 
     ``secrets`` lists ``start, place, end, kind, owners, repositories, live`` in text
@@ -79,7 +79,7 @@ def find_secrets(documents: DataFrame, doc_id: str = "doc_id", text: str = "text
     spans = scanned.select("row", "owner", "repository", F.explode("spans").alias("span")).withColumn("value", F.col("span.value"))
 
     use = spans.groupBy("value").agg(F.countDistinct("owner").alias("owners"), F.countDistinct("repository").alias("repositories"))
-    live = F.col("owners") <= max_owners
+    live = (F.col("owners") <= max_owners) & (F.col("repositories") <= max_repositories)
     judged = (spans.select("row", "value", "span").join(use, "value")
               .where(live | (F.col("span.place") < len(PATTERNS)))
               .groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
