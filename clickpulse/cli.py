@@ -20,8 +20,8 @@ import argparse
 import sys
 from importlib import import_module
 
-from clickpulse.plans import (behavior, connectors, daily, journeys, marketing, pages, resumable, sensors, text, user_functions,
-                              visits)
+from clickpulse.plans import (behavior, connectors, daily, journeys, marketing, pages, resumable, sensors, shoppers, text,
+                              user_functions, visits)
 from clickpulse.plans.deliveries import DELIVERIES
 from clickpulse.plans.exports import EXPORTS
 
@@ -33,9 +33,11 @@ _NAMES = {
     pages: ["hot_pages", "hot_pages_streamed", "hot_pages_late_rows", "hot_pages_report", "page_window_counts",
             "parse_access_log", "access_log_quarantine"],
     marketing: ["channel_counts", "marketing_json_lines"],
-    journeys: ["purchase_attribution", "channel_funnel", "abandoned_carts", "visitor_retention", "click_flood_alert"],
+    journeys: ["purchase_attribution", "channel_funnel", "abandoned_carts", "visitor_retention", "click_flood_alert",
+               "category_report"],
     visits: ["web_sessions", "page_flow"],
     daily: ["behavior_daily_table"],
+    shoppers: ["bought_together", "next_day_buyers"],
     text: ["word_count", "running_word_count", "line_length", "explode_fields"],
     connectors: ["ingest_sensor_lines", "sensor_lines_quarantine", "kafka_json_ingest", "kafka_json_rejects",
                  "sensor_json_relay", "sensor_upsert_documents", "sensor_text_messages",
@@ -46,7 +48,7 @@ _NAMES = {
               "rising_alert", "keyed_timer_followups", "keyed_state_profile", "group_stats_changelog",
               "event_time_watermark", "moving_stats", "sliding_count_window", "tumbling_count_window",
               "session_window", "late_reading_tags", "window_counts_with_lateness", "tumbling_max_by",
-              "tumbling_max_by_late_rows", "tumbling_stats", "processing_time_window"],
+              "tumbling_max_by_late_rows", "tumbling_stats", "processing_time_window", "sensor_minute_series"],
     user_functions: ["sensor_id_hash", "split_sensor_id", "udaf_average_temperature", "reading_map_roundtrip",
                      "map_with_task_setup"],
     resumable: ["resumable_sensor_counts"],

@@ -77,3 +77,24 @@ def click_flood_alert(spark: SparkSession, tables_dir: str, allowed: int = 5) ->
     counts = clicks.groupBy(*group).agg(F.count(F.lit(1)).alias("clicks")).where(F.col("clicks") > allowed)
     earliest = top_n(clicks, group, [F.col("ts").asc()], allowed + 1, name="place").where(F.col("place") == allowed + 1)
     return counts.join(earliest, group).select(*group, "clicks", F.col("ts").alias("alert_ts"))
+
+
+def category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Viewers, buyers and purchases per day and category, per day, and for the whole log, told apart by ``level``.
+
+    A viewer of two days is one viewer of the log, so totals are counted afresh.
+    What is counted is made distinct within a day and category first: only those
+    few rows are repeated for the totals.
+    """
+    log = dated(read_table(spark, tables_dir, "user_behavior")).where(F.col("behavior").isin("pv", "buy"))
+    unset = F.lit(None).cast("long")
+    thing = lambda kind, item=unset, ts=unset: F.struct(F.lit(kind).alias("kind"), "user_id", item.alias("item_id"), ts.alias("ts"))
+    counted = F.when(F.col("behavior") == "pv", F.array(thing("viewer"))).otherwise(F.array(thing("buyer"), thing("purchase", F.col("item_id"), F.col("ts"))))
+    things = log.select(day_number(F.col("ts")).alias("day"), "category_id", F.explode(counted).alias("thing")).distinct()
+    level = lambda name, day, category: F.struct(F.lit(name).alias("level"), day.alias("day"), category.alias("category_id"))
+    none = F.lit(None).cast("int")
+    groups = F.array(level("category", F.col("day"), F.col("category_id")), level("day", F.col("day"), none), level("all", unset, none))
+    grouped = things.select(F.explode(groups).alias("g"), "thing").select("g.*", "thing").distinct()
+    number = lambda kind: F.count(F.when(F.col("thing.kind") == kind, 1))
+    return grouped.groupBy("level", "day", "category_id").agg(
+        number("viewer").alias("viewers"), number("buyer").alias("buyers"), number("purchase").alias("purchases"))

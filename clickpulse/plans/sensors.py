@@ -315,6 +315,20 @@ def session_window(spark: SparkSession, tables_dir: str, gap_ms: int = 60_000) -
                         (F.col("total") / F.nullif(F.col("n"), F.lit(0))).alias("avg_temp"))
 
 
+def sensor_minute_series(spark: SparkSession, tables_dir: str, step_ms: int = 60_000, reach_ms: int = 600_000) -> DataFrame:
+    """One temperature per sensor and minute mark: the latest reading at or before it and less than ten minutes old.
+
+    A sensor's readings between two marks are reduced to the latest first, which
+    then stands for the marks it reaches, so no sensor's history is sorted.
+    """
+    rows = known_sensor(readings(spark, tables_dir), "ts", "temperature")
+    next_mark = floor_to(F.col("ts") + (step_ms - 1), step_ms)
+    latest = rows.groupBy("id", next_mark.alias("mark")).agg(F.max(F.struct("ts", "seq", "temperature")).alias("r"))
+    marks = F.sequence(F.col("mark"), floor_to(F.col("r.ts") + (reach_ms - 1), step_ms), F.lit(step_ms).cast("long"))
+    series = latest.select("id", "r", F.explode(marks).alias("minute_ts")).groupBy("id", "minute_ts").agg(F.max("r").alias("r"))
+    return series.select("id", "minute_ts", "r.temperature", F.col("r.ts").alias("reading_ts"))
+
+
 # --- event-time windows with lateness ------------------------------------------------
 
 def _five_second_rows(spark: SparkSession, tables_dir: str, *required: str) -> DataFrame:
