@@ -57,12 +57,13 @@ def chunk_of(order_col: str | Column, width: int) -> Column:
 
 
 def with_time_chunks(df: DataFrame, by: Sequence[str], t: str, target_rows: int = 1 << 20,
-                     name: str = "__time_chunk", order: str | Sequence[str] = "seq", rows: int | None = None) -> DataFrame:
+                     name: str = "__time_chunk", order: str | Sequence[str] = (), rows: int | None = None) -> DataFrame:
     """Add ``name``: chunks of about ``target_rows`` rows along ``by``, ``t`` and ``order``.
 
     Event time is not unique: a time width bounds nothing, and one busy second
     of one key may hold any number of rows.  Spark therefore cuts the rows by
-    sampled ranges of all these columns, of which ``order`` (one or several) is unique.  A chunk
+    sampled ranges of all these columns.  With a unique ``order`` (one column or
+    several) any stretch can be cut, without one rows of equal time stay together.  A chunk
     may hold several keys; within a key its number never falls along ``t`` and
     ``order``.  ``rows`` is the number of rows or an upper bound, if known.
 

@@ -274,7 +274,7 @@ def moving_stats(spark: SparkSession, tables_dir: str, rows_before: int = 2, del
     def frame_aggs(frame):
         return [F.count(F.lit(1)).over(frame).alias("cnt"), F.avg("temperature").over(frame).alias("avg_temp")]
 
-    kept = with_time_chunks(kept, ["id"], "t", ROWS_PER_CHUNK, name="__tc", rows=readings(spark, tables_dir).count())
+    kept = with_time_chunks(kept, ["id"], "t", ROWS_PER_CHUNK, name="__tc", order="seq", rows=readings(spark, tables_dir).count())
     out = preceding_frame(kept, ["id"], ["t", "seq"], rows_before, frame_aggs, chunk=F.col("__tc"))
     return out.select("seq", "id", "t", F.col("cnt").cast("long").alias("cnt"), "avg_temp")
 

@@ -34,7 +34,7 @@ def web_sessions(spark: SparkSession, tables_dir: str, pause_ms: int = PAUSE_MS)
 
 def page_flow(spark: SparkSession, tables_dir: str, pause_ms: int = PAUSE_MS) -> DataFrame:
     """How often visitors go from one page to the next, and the share of the page's requests that go on so."""
-    pages = with_time_chunks(visited_pages(spark, tables_dir), ["ip"], "ts", name="part")
+    pages = with_time_chunks(visited_pages(spark, tables_dir), ["ip"], "ts", name="part", order="seq")
     before = [Agg("from_url", "last", "url", inclusive=False), Agg("from_ts", "last", "ts", inclusive=False)]
     steps = running(pages, ["ts", "seq"], before, by=["ip"], chunk=F.col("part"))
     moves = (steps.where(F.col("ts") - F.col("from_ts") <= pause_ms)

@@ -71,7 +71,7 @@ def test_sessions_across_chunks(spark, size):
 
 def test_one_busy_second_is_split(spark):
     df = spark.range(2000).selectExpr("id AS seq", "'hot' AS k", "CASE WHEN id % 10 = 0 THEN id ELSE 5 END AS t")
-    chunks = with_time_chunks(df, ["k"], "t", target_rows=100).groupBy("__time_chunk").agg(
+    chunks = with_time_chunks(df, ["k"], "t", target_rows=100, order="seq").groupBy("__time_chunk").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("t", "seq")).alias("low"), F.max(F.struct("t", "seq")).alias("high")).orderBy("__time_chunk").collect()
     assert max(c["n"] for c in chunks) <= 120
     assert all(a["high"] < b["low"] for a, b in zip(chunks, chunks[1:]))
