@@ -17,8 +17,10 @@ from clickpulse.operators.ranking import top_n
 from clickpulse.operators.running import Agg, chunk_of, preceding_frame, prior_max, running, with_time_chunks
 from clickpulse.operators.sessions import sessions
 from clickpulse.operators.windows import floor_to, tumbling_end
-from clickpulse.session import materialize
+from clickpulse.session import materialize, scratch_path
 from clickpulse.sources.tables import read_table
+from clickpulse.streaming.arrivals import StoredArrivals
+from clickpulse.streaming.state_folders import latest_before, write_state
 
 THRESHOLD = 37.0
 HIGH, LOW = "high", "low"
@@ -97,10 +99,26 @@ def select_sensor_rows(spark: SparkSession, tables_dir: str, sensor: str = "1001
 
 # --- aggregations ----------------------------------------------------------------------
 
-def group_count_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows and mean non-null temperature per sensor."""
-    rows = known_sensor(readings(spark, tables_dir))
-    return rows.groupBy("id").agg(F.count(F.lit(1)).alias("cnt"), F.avg("temperature").alias("avg_temp"))
+def group_count_avg(spark: SparkSession, tables_dir: str, parts: int = 2) -> DataFrame:
+    """Rows and mean non-null temperature per sensor, kept up to date by a stream over the readings.
+
+    Each micro-batch reduces its own readings to a row per sensor and adds these
+    to the table that the batch before it left, so the result so far can be read
+    at any time and a replayed batch overwrites itself.
+    """
+    base = scratch_path(spark, "sensor-averages")
+    arrivals = StoredArrivals(readings(spark, tables_dir).select("seq", "id", "temperature"), parts)
+
+    def update(batch: DataFrame, number: int) -> None:
+        new = known_sensor(arrivals.rows(batch)).select("id", F.lit(1).cast("long").alias("cnt"), F.col("temperature").alias("total"),
+                                                        F.col("temperature").isNotNull().cast("long").alias("measured"))
+        before = latest_before(spark, f"{base}/sums", number)
+        sums = (new if before is None else new.unionByName(before)).groupBy("id").agg(*[F.sum(c).alias(c) for c in ("cnt", "total", "measured")])
+        write_state(sums, f"{base}/sums", number)
+
+    arrivals.run(lambda stream: stream.writeStream.foreachBatch(update).option("checkpointLocation", f"{base}/checkpoint")
+                                      .trigger(availableNow=True).start())
+    return latest_before(spark, f"{base}/sums", parts).select("id", "cnt", (F.col("total") / F.nullif("measured", F.lit(0))).alias("avg_temp"))
 
 
 def table_agg_top2(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
