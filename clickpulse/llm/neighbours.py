@@ -13,7 +13,8 @@ How far a query must look along the curves depends on the vectors.  It is measur
 on a sample of queries, whose true neighbours one pass over all vectors finds: the
 search reaches as far as the wanted share of these needs.  Where vectors lie in
 groups the reach stays small however many there are.  Where they have no structure
-it grows with the table, and so does the work per query; a cell's size is bounded.
+it grows with the table, and so does the work per query.  The vectors of a cell and
+the queries that meet them at a time are bounded however far the search reaches.
 """
 
 from __future__ import annotations
@@ -32,6 +33,9 @@ CURVES, DIMENSIONS, DEPTH = 16, 8, 4
 #: Least and most vectors in a cell; a query looks into its own cell and as many on either side as the reach asks for.
 CELL, LARGEST_CELL = 1536, 16384
 
+#: Cells whose queries meet a cell's vectors in one group; the queries of further cells meet them in groups of their own.
+ASKING = 8
+
 #: Share of the true neighbours to find, and the number of queries it is measured on.
 RECALL, SAMPLE = 0.95, 256
 
@@ -186,8 +190,9 @@ def nearest(embeddings: DataFrame, query: Column, k: int = 20, vec_id: str = "ve
     null.  Equal vectors are searched once and stand for all their rows, of which
     only the ``k + 1`` smallest ids can ever be among the nearest.
     """
+    precision = "array<float>" if embeddings.select(vector).dtypes[0][1] == "array<float>" else "array<double>"  # what is stored suffices to move
     rows = embeddings.where(usable(F.col(vector)) & F.col(vec_id).isNotNull()).select(
-        F.col(vec_id).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"), F.coalesce(query, F.lit(False)).alias("asks"))
+        F.col(vec_id).cast("long").alias("id"), F.col(vector).cast(precision).alias("vector"), F.coalesce(query, F.lit(False)).alias("asks"))
     turn = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     first = rows.select("vector", "id").withColumn("turn", turn).where(F.col("turn") <= k + 1).groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     asked = rows.where("asks").select("vector").distinct().withColumn("asks", F.lit(True))
@@ -202,9 +207,11 @@ def nearest(embeddings: DataFrame, query: Column, k: int = 20, vec_id: str = "ve
     aside = max(1, -(-reach // size))
     cell = F.floor(F.col("place") / size)
     placed = entries.join(distinct.select("row", "vector", F.col("ids")[0].alias("least")), "row")
-    data = placed.where("NOT asks").select("curve", cell.alias("cell"), "row", "least", "vector")
-    questions = placed.where("asks").select(
-        F.col("curve").alias("line"), F.explode(F.sequence(cell - aside, cell + aside)).alias("cell"), F.col("row").alias("asked"), F.col("vector").alias("sought"))
+    upto = lambda last: F.explode(F.sequence(F.lit(0), F.lit(last)))
+    data = placed.where("NOT asks").select("curve", cell.alias("cell"), upto(2 * aside // ASKING).alias("part"), "row", "least", "vector")
+    questions = placed.where("asks").select("curve", cell.alias("own"), upto(2 * aside).alias("step"), "row", "vector").select(
+        F.col("curve").alias("line"), (F.col("own") + F.col("step") - aside).alias("cell"), F.floor(F.col("step") / ASKING).cast("int").alias("part"),
+        F.col("row").alias("asked"), F.col("vector").alias("sought"))
 
     def meet(near: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
         if near.empty or asking.empty:
@@ -220,7 +227,7 @@ def nearest(embeddings: DataFrame, query: Column, k: int = 20, vec_id: str = "ve
             parts.append(pd.DataFrame({"asked": some["asked"].to_numpy()[who], "row": found[which], "least": least[which], "score": scores[who, which]}))
         return pd.concat(parts)
 
-    met = (data.groupBy("curve", "cell").cogroup(questions.groupBy("line", "cell"))
+    met = (data.groupBy("curve", "cell", "part").cogroup(questions.groupBy("line", "cell", "part"))
            .applyInPandas(meet, "asked bigint, row bigint, least bigint, score double")
            .groupBy("asked", "row", "least").agg(F.max("score").alias("score")))
     best = F.row_number().over(Window.partitionBy("asked").orderBy(F.desc("score"), "least"))

@@ -242,6 +242,24 @@ def test_nearest_vectors_are_found_where_cells_hold_few_of_them(spark, monkeypat
     assert len(found & true) >= 0.9 * len(true)
 
 
+def test_a_far_search_meets_the_queries_of_many_cells_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL", 64)
+    monkeypatch.setattr(neighbours, "LARGEST_CELL", 64)
+    vectors = np.random.default_rng(8).standard_normal((2000, 24)).astype("float32")
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = []
+    for asking in (2, 1000):
+        monkeypatch.setattr(neighbours, "ASKING", asking)
+        answers = neighbours.nearest(rows, F.col("vec_id") % 20 == 0, k=10, curves=4).collect()
+        found.append({(r["query_id"], r["rank"], r["vec_id"]): r["score"] for r in answers})
+    assert found[0].keys() == found[1].keys()
+    scores = vectors.astype(float) @ vectors.astype(float).T
+    np.fill_diagonal(scores, -np.inf)
+    true = {(i, int(j)) for i in range(0, 2000, 20) for j in np.argsort(-scores[i])[:10]}
+    assert len({(q, v) for q, _, v in found[0]} & true) >= 0.9 * len(true)
+    assert all(abs(scores[q, v] - score) < 1e-10 for (q, _, v), score in found[0].items())
+
+
 def test_empty_tables_give_empty_results(spark, documents):
     none = documents.limit(0)
     bench = spark.createDataFrame([], "item_id long, text string")
