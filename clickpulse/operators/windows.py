@@ -14,7 +14,9 @@ instead adds +1 at the first window end it counts in and -1 just after the
 last; partial aggregation folds these deltas per key and end, a running sum
 over each key's (few) change points gives the count between them, and only
 the non-empty stretches are expanded to window ends.  Work grows with the
-input and with the output, not with ``size / slide`` times the input.
+input and with the output, not with ``size / slide`` times the input.  A key's
+time is cut into spans that are counted apart, so a few keys over years still
+keep many tasks busy.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ from clickpulse.session import materialize
 #: A table of windows up to this many rows (a few numbers each) is broadcast; a larger one is joined by shuffle.
 BROADCAST_WINDOWS = 500_000
 
+#: Window sizes in one span of time of :func:`sliding_counts`.
+SPAN = 24
+
 
 def floor_to(t: Column, step: int) -> Column:
     """``t`` rounded down to a multiple of ``step`` (exact on longs)."""
@@ -80,15 +85,18 @@ def with_arrival_bound(df: DataFrame, t: str, step: int, order: str = "seq", nam
     leaves the same windows open as the exact one.  It only rises when the first
     row of a later step arrives.  These few arrivals, grouped by stretches of
     ``order``, form a small table in which each row finds its bound, so rows are
-    neither sorted nor shuffled.  Rows without a position are left out.
+    neither sorted nor shuffled.  The outermost hundredths of the arrivals do not
+    decide how wide a stretch is, so a position far off the others does no harm.
+    Rows without a position are left out.
     """
     df = df.where(F.col(order).isNotNull())
     firsts = df.where(F.col(t).isNotNull()).groupBy(floor_to(F.col(t), step).alias("floor")).agg(F.min(order).alias("at"))
     higher = Window.orderBy(F.desc("floor")).rowsBetween(Window.unboundedPreceding, -1)  # a row per step of time
     rises = materialize(firsts.withColumn("until", F.min("at").over(higher)).where("until IS NULL OR at < until"))
-    count, low, high = rises.agg(F.count(F.lit(1)), F.min("at"), F.max("at")).first()
+    count, ends = rises.agg(F.count(F.lit(1)), F.percentile("at", F.array(F.lit(0.01), F.lit(0.99)))).first()
     if not count:
         return df.withColumn(name, F.lit(None).cast("long"))
+    low, high = map(int, ends)
 
     def stretch(position: Column) -> Column:
         inside = F.greatest(F.least(position, F.lit(high)), F.lit(low))
@@ -145,14 +153,17 @@ def sliding_counts(df: DataFrame, keys: Sequence[str], t: str, size: int, slide:
     first = first_counted_end(tc, slide, F.col(bound) if bound else None)
     after_last = last_window_end(tc, size, slide) + F.lit(slide)
     rows = df.select(*keys, first.alias("__a"), after_last.alias("__b")).where(F.col("__a") < F.col("__b"))
-    # Each row: +1 from its first counted end, -1 from one slide after its last end.
-    deltas = rows.select(*keys, F.explode(F.array(
-        F.struct(F.col("__a").alias("point"), F.lit(1).alias("delta")),
-        F.struct(F.col("__b").alias("point"), F.lit(-1).alias("delta")),
-    )).alias("__d")).select(*keys, "__d.point", "__d.delta")
-    changes = (deltas.groupBy(*keys, "point").agg(F.sum("delta").alias("delta"))
+    # Each row: +1 from its first counted end, -1 from one slide after its last end.  A row that
+    # reaches into the next span ends at its edge and begins there anew.
+    a, b, span = F.col("__a"), F.col("__b"), floor_to(F.col("__a"), SPAN * size)
+    edge = span + F.lit(SPAN * size)
+    change = lambda span, point, delta: F.struct(span.alias("__span"), point.alias("point"), F.lit(delta).alias("delta"))
+    here = F.array(change(span, a, 1), change(span, F.least(b, edge), -1))
+    both = F.concat(here, F.array(change(edge, edge, 1), change(edge, b, -1)))
+    deltas = rows.select(*keys, F.explode(F.when(b > edge, both).otherwise(here)).alias("__d")).select(*keys, "__d.*")
+    changes = (deltas.groupBy(*keys, "__span", "point").agg(F.sum("delta").alias("delta"))
                      .where(F.col("delta") != 0))
-    w = Window.partitionBy(*keys).orderBy("point")
+    w = Window.partitionBy(*keys, "__span").orderBy("point")
     level = (changes
              .withColumn("level", F.sum("delta").over(w.rowsBetween(Window.unboundedPreceding, 0)))
              .withColumn("next_point", F.lead("point", 1).over(w))

@@ -167,3 +167,14 @@ def test_arrival_bound_is_the_rounded_prior_maximum(spark, monkeypatch):
             for most in (0, 1000):
                 monkeypatch.setattr("clickpulse.operators.windows.BROADCAST_WINDOWS", most)
                 assert_same_rows(with_arrival_bound(df, "t", step).select("seq", "bound").collect(), expected)
+
+
+def test_arrival_bound_with_positions_far_off_the_others(spark):
+    seqs = [-(10 ** 15), *range(300), 10 ** 15, 10 ** 15 + 1]
+    rows = [(seq, (i * 7919) % 500 + i * 10) for i, seq in enumerate(seqs)]
+    highest, expected = None, []
+    for seq, t in rows:
+        expected.append((seq, highest))
+        highest = t // 10 * 10 if highest is None else max(highest, t // 10 * 10)
+    found = with_arrival_bound(spark.createDataFrame(rows, "seq long, t long"), "t", 10)
+    assert_same_rows(found.select("seq", "bound").collect(), expected)
