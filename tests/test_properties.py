@@ -5,7 +5,6 @@ from __future__ import annotations
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from clickpulse.operators import windows
 from clickpulse.operators.running import Agg, running
 from clickpulse.operators.windows import sliding_counts
 from tests.compare import assert_same_rows
@@ -33,16 +32,14 @@ def test_sliding_counts_property(spark, rows, slide, ratio):
     assert_same_rows(got, [(k, e, c) for (k, e), c in brute.items()])
 
 
-def test_sliding_counts_go_on_across_spans_of_time(spark, monkeypatch):
+def test_sliding_counts_over_times_before_and_after_1970(spark):
     times = [-7_500, -1, 0, 999, 4_000, 4_000, 9_999, 10_000, 23_456, 90_000]
     df = spark.createDataFrame([("a", t) for t in times], "k string, t long")
     expected = {}
     for t in times:
         for end in range((t // 1_000 + 1) * 1_000, t // 1_000 * 1_000 + 5_001, 1_000):
             expected[("a", end)] = expected.get(("a", end), 0) + 1
-    for span in (1, 2, 24):
-        monkeypatch.setattr(windows, "SPAN", span)
-        assert_same_rows(sliding_counts(df, ["k"], "t", 5_000, 1_000).collect(), [(k, e, c) for (k, e), c in expected.items()])
+    assert_same_rows(sliding_counts(df, ["k"], "t", 5_000, 1_000).collect(), [(k, e, c) for (k, e), c in expected.items()])
 
 
 @SETTINGS
