@@ -6,6 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+#: Rows that one task gets to sort or to make distinct.
+ROWS_PER_TASK = 1 << 21
+
+
+def spread(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Deal about ``rows`` rows by ``keys`` over enough tasks that a longer table means more tasks, not larger ones."""
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK)), *keys)
+
+
 def repartition_by(df: DataFrame, how: str, partitions: int, key: str | None = None) -> DataFrame:
     """Redistribute rows: ``random`` (round robin), ``hash`` by ``key``, or ``global`` to one task."""
     if how == "random":

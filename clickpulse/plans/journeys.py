@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.operators.matching import stage_times, with_latest_event, without_follow_up
+from clickpulse.operators.partitioning import spread
 from clickpulse.operators.ranking import top_n
 from clickpulse.operators.windows import floor_to
 from clickpulse.sources.tables import read_table
@@ -82,19 +83,27 @@ def click_flood_alert(spark: SparkSession, tables_dir: str, allowed: int = 5) ->
 def category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Viewers, buyers and purchases per day and category, per day, and for the whole log, told apart by ``level``.
 
-    A viewer of two days is one viewer of the log, so totals are counted afresh.
-    What is counted is made distinct within a day and category first: only those
-    few rows are repeated for the totals.
+    A viewer of two days is one viewer of the log, so totals are counted afresh:
+    of all rows about one person or purchase, one counts for each day and one for
+    the whole log.  No row is repeated for the totals.
     """
-    log = dated(read_table(spark, tables_dir, "user_behavior")).where(F.col("behavior").isin("pv", "buy"))
-    unset = F.lit(None).cast("long")
-    thing = lambda kind, item=unset, ts=unset: F.struct(F.lit(kind).alias("kind"), "user_id", item.alias("item_id"), ts.alias("ts"))
-    counted = F.when(F.col("behavior") == "pv", F.array(thing("viewer"))).otherwise(F.array(thing("buyer"), thing("purchase", F.col("item_id"), F.col("ts"))))
-    things = log.select(day_number(F.col("ts")).alias("day"), "category_id", F.explode(counted).alias("thing")).distinct()
-    level = lambda name, day, category: F.struct(F.lit(name).alias("level"), day.alias("day"), category.alias("category_id"))
-    none = F.lit(None).cast("int")
-    groups = F.array(level("category", F.col("day"), F.col("category_id")), level("day", F.col("day"), none), level("all", unset, none))
-    grouped = things.select(F.explode(groups).alias("g"), "thing").select("g.*", "thing").distinct()
-    number = lambda kind: F.count(F.when(F.col("thing.kind") == kind, 1))
-    return grouped.groupBy("level", "day", "category_id").agg(
-        number("viewer").alias("viewers"), number("buyer").alias("buyers"), number("purchase").alias("purchases"))
+    table = read_table(spark, tables_dir, "user_behavior")
+    rows, buy = table.count(), F.col("behavior") == "buy"
+    person, purchase = F.lit(None).cast("struct<item_id: bigint, ts: bigint>"), F.struct("item_id", "ts")
+    counted = F.explode(F.when(buy, F.array(person, purchase)).otherwise(F.array(person)))
+    log = dated(table).where(F.col("behavior").isin("pv", "buy")).select(
+        day_number(F.col("ts")).alias("day"), "category_id", "user_id", buy.alias("bought"), counted.alias("counted"))
+    thing = ["user_id", "bought", "item_id", "ts"]  # without item and time it is the person, with them a purchase
+    things = spread(log.select("day", "category_id", "user_id", "bought", "counted.*"), rows, "day", "category_id", *thing).distinct()
+    by_day = Window.partitionBy(*thing).orderBy("day")
+    things = spread(things, rows, *thing).select("*", F.row_number().over(by_day).alias("place"), F.rank().over(by_day).alias("day_place"))
+    bought, is_person = F.col("bought"), F.col("ts").isNull()
+    kinds = {"viewers": ~bought, "buyers": bought & is_person, "purchases": ~is_person}
+    levels = {"category": F.lit(True), "day": F.col("place") == F.col("day_place"), "all": F.col("place") == 1}
+    counts = things.groupBy("day", "category_id").agg(
+        *[F.count_if(kind & counts_here).alias(f"{level}_{name}") for level, counts_here in levels.items() for name, kind in kinds.items()])
+    group = lambda level, day, category: F.struct(F.lit(level).alias("level"), day.alias("day"), category.alias("category_id"),
+                                                  *[F.col(f"{level}_{name}").alias(name) for name in kinds])
+    no_day, no_category = F.lit(None).cast("long"), F.lit(None).cast("int")
+    groups = F.array(group("category", F.col("day"), F.col("category_id")), group("day", F.col("day"), no_category), group("all", no_day, no_category))
+    return counts.select(F.inline(groups)).groupBy("level", "day", "category_id").agg(*[F.sum(name).alias(name) for name in kinds])

@@ -5,14 +5,15 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from clickpulse.operators import matching
+from clickpulse.operators import matching, partitioning
 from clickpulse.operators.running import Agg, with_time_chunks
 from clickpulse.operators.sessions import sessions
-from clickpulse.plans import daily, sensors
+from clickpulse.plans import daily, journeys, sensors
 from clickpulse.sources.tables import READINGS, USER_BEHAVIOR, read_table
 from tests.compare import assert_same_rows
 
@@ -100,3 +101,25 @@ def test_changelog_of_tiny_huge_and_undefined_temperatures(spark, monkeypatch):
     assert found["huge", 2, True] == pytest.approx(2e25) and found["huge", 1, True] == 1e25
     assert found["undefined", 1, True] == 2.0 and math.isnan(found["undefined", 2, True]) and math.isnan(found["undefined", 3, True])
     assert found["none", 1, True] is None and found["none", 2, True] == 4.0
+
+
+def test_report_deals_a_longer_log_over_more_tasks(spark, monkeypatch, scratch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 100)
+    rng = random.Random(5)
+    rows = [(seq, rng.randrange(20), rng.randrange(5), rng.choice([1, 2, 3, None]), rng.choice(["pv", "pv", "buy", "PV", None]),
+             rng.choice([None, 0, *range(1, 4 * journeys.DAY_S, 40_000)])) for seq in range(3000)]
+    spark.createDataFrame(rows, USER_BEHAVIOR).write.parquet(os.path.join(scratch, "user_behavior.parquet"))
+    found: dict[tuple, tuple[set, set, set]] = {}
+    for _, user, item, category, behavior, ts in rows:
+        if ts and behavior in ("pv", "buy"):
+            day = ts // journeys.DAY_S
+            for group in (("category", day, category), ("day", day, None), ("all", None, None)):
+                viewers, buyers, purchases = found.setdefault(group, (set(), set(), set()))
+                (viewers if behavior == "pv" else buyers).add(user)
+                if behavior == "buy":
+                    purchases.add((user, item, ts))
+    report = journeys.category_report(spark, scratch)
+    assert_same_rows(report.collect(), [(*group, *map(len, things)) for group, things in found.items()])
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    tasks = [int(number) for keys, number in re.findall(r"hashpartitioning\((.*?), (\d+)\)", plan) if "user_id" in keys]
+    assert tasks and min(tasks) >= 30
